@@ -42,10 +42,15 @@ def correlation_matrix(
     names = list(names) if names is not None else cols
     kept = complete_rows(df, cols).select(*[F.col(c).cast("double").alias(f"__c{i}") for i, c in enumerate(cols)])
     vec = VectorAssembler(inputCols=[f"__c{i}" for i in range(len(cols))], outputCol="__vec").transform(kept)
-    return matrix_to_long(df.sparkSession, Correlation.corr(vec, "__vec", method).head(), names, name_type, a_col, b_col)
+    spread = kept.agg(*[(F.min(f"__c{i}") < F.max(f"__c{i}")).alias(f"__v{i}") for i in range(len(cols))]).head()
+    varying = [bool(spread[i]) for i in range(len(cols))]
+    row = Correlation.corr(vec, "__vec", method).head() if any(varying) else None
+    return matrix_to_long(df.sparkSession, row, names, name_type, a_col, b_col, varying)
 
 
-def matrix_to_long(spark, row, names, name_type, a_col, b_col) -> DataFrame:
+def matrix_to_long(spark, row, names, name_type, a_col, b_col, varying=None) -> DataFrame:
+    """A d x d correlation matrix as ``(a, b, corr)`` rows; NaN, and every entry of a column
+    listed as not varying, become NULL."""
     schema = T.StructType(
         [T.StructField(a_col, name_type, False), T.StructField(b_col, name_type, False), T.StructField("corr", T.DoubleType(), True)]
     )
@@ -58,6 +63,8 @@ def matrix_to_long(spark, row, names, name_type, a_col, b_col) -> DataFrame:
     for i in range(d):
         for j in range(d):
             v = values[i][j]
+            if varying is not None and not (varying[i] and varying[j]):
+                v = None
             rows.append((names[i], names[j], None if v is None or math.isnan(v) else float(v)))
     return spark.createDataFrame(rows, schema)
 

@@ -153,7 +153,7 @@ def _curve_areas(points: DataFrame, group_cols) -> DataFrame:
         F.when(F.col("pos") > 0, F.col("pos") * (prec0 + prec) / 2.0).otherwise(0.0).alias("__pr"),
     )
     return terms.groupBy(*group_cols).agg(
-        (F.sum("__roc") / (F.first("total_pos") * F.first("total_neg")).cast("double")).alias("__auc_roc"),
+        F.try_divide(F.sum("__roc"), (F.first("total_pos") * F.first("total_neg")).cast("double")).alias("__auc_roc"),
         F.sum("__pr").alias("__pr_sum"),
         F.first("total_pos").alias("__P"),
         F.first("total_neg").alias("__N"),

@@ -143,9 +143,10 @@ def permutation_importance(df: DataFrame, estimator, spec: FeatureSpec, key: str
 
     Per fold, the feature pipeline and ``estimator`` are fitted on the other folds and the
     held-out rows are scored by :func:`permutation_scores`; the fold ratio is baseline F1 over
-    the mean permuted F1, so 1 means no effect. Output ``(feature, mean, std)``: mean and
-    population standard deviation of the ratios over folds, by descending mean; NULL when any
-    fold's ratio is undefined (its permuted F1 is 0). Each fold's train rows are cached while
+    the mean permuted F1, so 1 means no effect (also when permuting leaves an F1 of 0 at 0).
+    Output ``(feature, mean, std)``: mean and population standard deviation of the ratios over
+    folds, by descending mean; NULL when any fold's ratio is undefined (a positive baseline
+    over a permuted F1 of 0). Each fold's train rows are cached while
     it is fitted and released afterwards; its small result is collected before the release.
     """
     spark = df.sparkSession
@@ -166,7 +167,9 @@ def permutation_importance(df: DataFrame, estimator, spec: FeatureSpec, key: str
         scores = scores.unionByName(part)
     baseline = scores.where(F.col("feature") == "baseline").select("fold", F.col("f1").alias("__base"))
     permuted = scores.where(F.col("feature") != "baseline").groupBy("fold", "feature").agg(F.avg("f1").alias("__perm"))
-    ratios = permuted.join(baseline, "fold").withColumn("__ratio", F.try_divide(F.col("__base"), F.col("__perm")))
+    # Permutation that leaves F1 unchanged has no effect: ratio 1, also when both F1 are 0.
+    ratio = F.when(F.col("__perm") == F.col("__base"), F.lit(1.0)).otherwise(F.try_divide(F.col("__base"), F.col("__perm")))
+    ratios = permuted.join(baseline, "fold").withColumn("__ratio", ratio)
     summary = ratios.groupBy("feature").agg(
         F.count("__ratio").alias("__defined"),
         F.avg("__ratio").alias("__mean"),
