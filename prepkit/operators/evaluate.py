@@ -132,14 +132,14 @@ def score_counts(df: DataFrame, score_col: str, label_col: str, group_cols=()) -
     )
 
 
-def _curve_areas(points: DataFrame, group_cols) -> DataFrame:
+def _curve_areas(points: DataFrame, group_cols, local_rows=None) -> DataFrame:
     """ROC and PR trapezoid areas from per-cut-off (pos, neg) counts in descending score order.
 
     Each cut-off's contribution needs only its own counts and the running totals before it:
     ROC adds neg * (tp_before + pos / 2), PR adds (pos / P) * (precision_before + precision) / 2,
     where the curve starts at recall 0 with the first cut-off's precision.
     """
-    cum = running_totals(points, "score", ["pos", "neg"], group_cols, descending=True)
+    cum = running_totals(points, "score", ["pos", "neg"], group_cols, descending=True, local_rows=local_rows)
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
     prec = tp / (tp + fp)
@@ -164,25 +164,28 @@ def _curve_areas(points: DataFrame, group_cols) -> DataFrame:
     )
 
 
-def curve_areas(df: DataFrame, score_col: str, label_col: str, group_cols=(), num_bins: int = 0) -> DataFrame:
+def curve_areas(df: DataFrame, score_col: str, label_col: str, group_cols=(), num_bins: int = 0,
+                local_rows: int | None = None) -> DataFrame:
     """Exact (``num_bins=0``) or down-sampled areas under the ROC and precision-recall curves.
 
     Label 1 is positive. Equal scores form one step. ``auc_roc`` is NULL when only one class is
     present and ``auc_pr`` when there is no positive. With ``num_bins`` > 0 and at least
     2 * num_bins distinct scores, consecutive distinct scores are merged into groups of
     ``distinct // num_bins`` (the down-sampling of MLlib's binary evaluator), each group taking
-    its lowest score. Output ``(group..., n, positives, auc_roc, auc_pr)``.
+    its lowest score. ``local_rows`` bounds the distinct-score count below which a plain
+    window per group is used (see ``running_totals``). Output ``(group..., n, positives,
+    auc_roc, auc_pr)``.
     """
     group_cols = list(group_cols)
     points = score_counts(df, score_col, label_col, group_cols)
     if num_bins > 0:
-        ranks = running_totals(points.withColumn("__one", F.lit(1)), "score", ["__one"], group_cols, descending=True)
+        ranks = running_totals(points.withColumn("__one", F.lit(1)), "score", ["__one"], group_cols, descending=True, local_rows=local_rows)
         grouping = F.floor(F.col("total___one") / F.lit(num_bins))
         chunk = F.when(grouping >= 2, F.floor((F.col("cum___one") - 1) / grouping)).otherwise(F.col("cum___one"))
         points = ranks.groupBy(*group_cols, chunk.alias("__chunk")).agg(
             F.min("score").alias("score"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
         ).drop("__chunk")
-    areas = _curve_areas(points, group_cols)
+    areas = _curve_areas(points, group_cols, local_rows)
     sizes = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label_col) == 1).alias("positives")
     )

@@ -29,6 +29,8 @@ from prepkit.sources.sinks import write_table
 
 # Up to this many rows, a small result table is held on the driver and joined by broadcast.
 SMALL_TABLE_ROWS = 10_000
+# Up to this many rows in total, running totals use one window per group.
+LOCAL_ROWS = 200_000
 
 
 def work_table(df: DataFrame, label: str = "work") -> DataFrame:
@@ -86,18 +88,35 @@ def running_totals(
     descending: bool = False,
     buckets: int = 200,
     accuracy: int = 10_000,
+    materialized: bool = False,
+    local_rows: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` and ``total_<c>`` for every ``c`` in ``value_cols``.
 
     ``cum_<c>`` sums ``c`` over the rows of the same group whose ``order_col`` comes at or
     before this row's (ascending, or descending when asked); ``total_<c>`` sums the whole
     group. ``order_col`` must be numeric, non-NULL and unique within a group (aggregate by it
-    first). ``buckets`` sets how many slices each group is cut into.
+    first). ``buckets`` sets how many slices each group is cut into. Pass
+    ``materialized=True`` when ``df`` was just read from storage, so it is not written again.
+
+    When the input has at most ``local_rows`` rows (default ``LOCAL_ROWS``; counted, not
+    assumed), each group is small enough for a plain window; otherwise the sliced
+    computation runs.
     """
     group_cols = list(group_cols)
     value_cols = list(value_cols)
     key = (-F.col(order_col) if descending else F.col(order_col)).cast("double")
-    base = work_table(df.withColumn("__key", key), "sorted-values")
+    base = df.withColumn("__key", key)
+    if not materialized:
+        base = work_table(base, "sorted-values")
+    if base.count() <= (LOCAL_ROWS if local_rows is None else local_rows):
+        upto = Window.partitionBy(*group_cols).orderBy("__key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*group_cols)
+        return base.select(
+            *df.columns,
+            *[F.sum(c).over(upto).alias(f"cum_{c}") for c in value_cols],
+            *[F.sum(c).over(whole).alias(f"total_{c}") for c in value_cols],
+        )
 
     probs = [i / buckets for i in range(1, buckets)]
     bounds = base.groupBy(*group_cols).agg(
@@ -134,16 +153,21 @@ def running_totals(
     )
 
 
-def value_counts(df: DataFrame, value_col: str, group_cols=()) -> DataFrame:
-    """One row per group and distinct non-missing value, with its count ``__n``."""
+def value_table(df: DataFrame, value_col: str, group_cols=()) -> DataFrame:
+    """One row per group and distinct value with its count ``__n``, written once.
+
+    Missing values (NULL, NaN) are counted in a row with ``__v`` NULL. This table holds
+    everything exact statistics need (counts, moments, quantiles, outlier counts), so the raw
+    data is read once; repeated values collapse in the map-side partial aggregation.
+    """
     group_cols = list(group_cols)
-    vals = df.select(*group_cols, missing_to_null(df, value_col).alias("__v")).where(
-        F.col("__v").isNotNull()
-    )
-    return vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__n"))
+    vals = df.select(*group_cols, missing_to_null(df, value_col).alias("__v"))
+    counts = vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__n"))
+    return work_table(counts, "value-counts")
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int = 200) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int = 200,
+                    local_rows: int | None = None) -> DataFrame:
     """Exact quantiles as observed values, per group; NULL and NaN skipped.
 
     For each ``q`` the result is the value at sorted position max(1, ceil(q * n)) among the
@@ -151,10 +175,16 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets
     one value: the group columns, ``n`` and ``quantiles`` (an array in the order of ``probs``).
     Memory per task is bounded by one slice of distinct values, not by the group size.
     """
+    return quantiles_from_values(value_table(df, value_col, group_cols), probs, group_cols, buckets, local_rows)
+
+
+def quantiles_from_values(values: DataFrame, probs, group_cols=(), buckets: int = 200,
+                          local_rows: int | None = None) -> DataFrame:
+    """:func:`exact_quantiles` from a :func:`value_table`."""
     group_cols = list(group_cols)
     probs = [float(q) for q in probs]
-    counts = value_counts(df, value_col, group_cols)
-    cum = running_totals(counts, "__v", ["__n"], group_cols, buckets=buckets)
+    present = values.where(F.col("__v").isNotNull())
+    cum = running_totals(present, "__v", ["__n"], group_cols, buckets=buckets, materialized=True, local_rows=local_rows)
     targets = F.array(*[exact_rank(q, F.col("total___n")) for q in probs])
     hit = cum.withColumn(
         "__hits",
@@ -173,6 +203,37 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets
     )
 
 
+def moments_from_values(values: DataFrame, group_cols=()) -> DataFrame:
+    """Count, mean, sample stddev (NULL below 2 values), min and max of non-missing values, and
+    the row count including missing ones, from a :func:`value_table`.
+
+    The deviation is summed around the group mean in a second pass over the (small) value
+    table, which keeps it accurate when the mean is large against the spread.
+    """
+    group_cols = list(group_cols)
+    v, n = F.col("__v"), F.col("__n")
+    first = values.groupBy(*group_cols).agg(
+        F.sum(n).alias("n_rows"),
+        F.sum(F.when(v.isNotNull(), n).otherwise(0)).alias("count"),
+        F.try_divide(F.sum(v * n), F.sum(F.when(v.isNotNull(), n))).alias("mean"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
+    first = small_table(first, label="moments")
+    spread = null_safe_join(values.where(v.isNotNull()), first.select(*group_cols, "mean"), group_cols, "inner")
+    squares = spread.groupBy(*group_cols).agg(F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))).alias("__ss"))
+    out = null_safe_join(first, small_table(squares, label="squares"), group_cols, "left")
+    return out.select(
+        *group_cols,
+        F.col("n_rows").cast("long").alias("n_rows"),
+        F.col("count").cast("long").alias("count"),
+        "mean",
+        F.when(F.col("count") >= 2, F.sqrt(F.col("__ss") / (F.col("count") - 1))).alias("stddev"),
+        "min",
+        "max",
+    )
+
+
 def approx_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), rel_error: float = 0.01) -> DataFrame:
     """Quantiles from Spark's mergeable sketch: observed values whose rank is within
     ``rel_error * n`` of the exact rank. Same output shape as :func:`exact_quantiles`."""

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.missing import is_missing, missing_to_null
 from prepkit.functions.random import uniform_draw
-from prepkit.operators.ordered import null_safe_join, quantiles, small_table
+from prepkit.operators.ordered import (
+    moments_from_values,
+    null_safe_join,
+    quantiles,
+    quantiles_from_values,
+    small_table,
+    value_table,
+)
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -92,8 +99,10 @@ def summary_stats(df: DataFrame, cols, rel_error: float = 0.01, group_cols=()) -
         accuracy = max(1, int(round(1.0 / rel_error)))
         out = long.groupBy(*keys).agg(*moments, F.percentile_approx("value", list(QUARTILES), accuracy).alias("__q"))
     else:
-        quart = quantiles(long, "value", QUARTILES, keys, 0)
-        out = null_safe_join(long.groupBy(*keys).agg(*moments), small_table(quart.select(*keys, F.col("quantiles").alias("__q"))), keys, "left")
+        # Exact: one raw pass builds the per-value counts; moments and quartiles come from them.
+        values = value_table(long, "value", keys)
+        quart = quantiles_from_values(values, QUARTILES, keys).select(*keys, F.col("quantiles").alias("__q"))
+        out = null_safe_join(moments_from_values(values, keys), small_table(quart), keys, "left")
     return out.select(
         *keys,
         "count",
@@ -118,7 +127,16 @@ def outlier_report(df: DataFrame, cols, k: float = 1.5, rel_error: float = 0.01,
     group_cols = list(group_cols)
     keys = group_cols + ["column_name"]
     long = long_values(df, cols, group_cols)
-    quart = quantiles(long, "value", QUARTILES, keys, rel_error).select(
+    if rel_error == 0:
+        # Exact: quartiles and counts both come from one table of per-value counts, so the
+        # raw rows are read once.
+        values = value_table(long, "value", keys)
+        quart = quantiles_from_values(values, QUARTILES, keys)
+        observed = values.select(*keys, F.col("__v").alias("value"), F.col("__n").alias("__w"))
+    else:
+        quart = quantiles(long, "value", QUARTILES, keys, rel_error)
+        observed = long.withColumn("__w", F.lit(1))
+    quart = quart.select(
         *keys,
         F.col("quantiles")[0].alias("q1"),
         F.col("quantiles")[1].alias("median"),
@@ -131,18 +149,19 @@ def outlier_report(df: DataFrame, cols, k: float = 1.5, rel_error: float = 0.01,
         ),
         label="fences",
     )
-    counted = null_safe_join(long, fences.select(*keys, "low_fence", "high_fence"), keys, "left")
+    counted = null_safe_join(observed, fences.select(*keys, "low_fence", "high_fence"), keys, "left")
+    w = F.col("__w")
     counts = counted.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("value").alias("n"),
-        F.count_if(F.col("value") < F.col("low_fence")).alias("n_low"),
-        F.count_if(F.col("value") > F.col("high_fence")).alias("n_high"),
+        F.sum(w).alias("n_rows"),
+        F.sum(F.when(F.col("value").isNotNull(), w).otherwise(0)).alias("n"),
+        F.sum(F.when(F.col("value") < F.col("low_fence"), w).otherwise(0)).alias("n_low"),
+        F.sum(F.when(F.col("value") > F.col("high_fence"), w).otherwise(0)).alias("n_high"),
     )
     out = null_safe_join(counts, fences, keys, "left")
     return out.select(
         *keys,
-        "n_rows",
-        "n",
+        F.col("n_rows").cast("long").alias("n_rows"),
+        F.col("n").cast("long").alias("n"),
         "q1",
         "median",
         "q3",

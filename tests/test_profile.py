@@ -103,7 +103,8 @@ def test_distribution_profile_range_rows(skewed):
     assert [r.x for r in hist] == [1.0, 34.0, 67.0]
 
 
-def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
+@pytest.mark.parametrize("local_rows", [0, None], ids=["sliced", "one-window"])
+def test_exact_quantiles_match_brute_force_with_a_hot_group(spark, local_rows):
     rnd = random.Random(5)
     rows = []
     for i in range(6000):
@@ -112,7 +113,7 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
         rows.append((g, v))
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.005, 0.25, 0.5, 0.75, 0.995, 1.0]
-    got = {r.g: (r.n, list(r.quantiles)) for r in exact_quantiles(df, "v", probs, ["g"], buckets=16).collect()}
+    got = {r.g: (r.n, list(r.quantiles)) for r in exact_quantiles(df, "v", probs, ["g"], buckets=16, local_rows=local_rows).collect()}
     groups = {}
     for g, v in rows:
         if v is not None and not math.isnan(v):
@@ -124,11 +125,12 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
         assert got[g] == (n, expected)
 
 
-def test_running_totals_match_cumulative_sums(spark):
+@pytest.mark.parametrize("local_rows", [0, None], ids=["sliced", "one-window"])
+def test_running_totals_match_cumulative_sums(spark, local_rows):
     rnd = random.Random(3)
     rows = [(rnd.choice(["x", "y"]), float(i), rnd.randint(0, 5)) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, k double, c long")
-    out = running_totals(df, "k", ["c"], ["g"], descending=True, buckets=7).collect()
+    out = running_totals(df, "k", ["c"], ["g"], descending=True, buckets=7, local_rows=local_rows).collect()
     for g in ("x", "y"):
         mine = sorted([r for r in out if r.g == g], key=lambda r: -r.k)
         total = 0
