@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.missing import is_float_type, is_missing, missing_to_null
-from prepkit.operators.ordered import null_safe_join, quantiles, small_table
+from prepkit.operators.joins import lookup_join
+from prepkit.operators.ordered import quantiles, small_table
 from prepkit.operators.profile import long_values
 
 
@@ -63,12 +64,12 @@ def impute_group_mean(df: DataFrame, cols, by) -> DataFrame:
     Means skip missing values. A NULL key is a group of its own, so no row is dropped, and a
     group with no observed value stays NULL. Filled columns become doubles; the column order
     is kept. The means are a small aggregate, joined back by broadcast when their row count is
-    small (checked), otherwise by a shuffle join where adaptive execution splits hot keys.
+    small (checked), otherwise by a shuffle join with hot groups salted.
     """
     cols = list(cols)
     by = [by] if isinstance(by, str) else list(by)
     means = df.groupBy(*by).agg(*[F.avg(missing_to_null(df, c)).alias(f"__mean{i}") for i, c in enumerate(cols)])
-    joined = null_safe_join(df, small_table(means, label="group-means"), by, "left")
+    joined = lookup_join(df, means, by, "left")
     filled = {
         c: F.when(is_missing(df, c), F.col(f"__mean{i}")).otherwise(F.col(c).cast("double"))
         for i, c in enumerate(cols)

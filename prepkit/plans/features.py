@@ -12,6 +12,7 @@ from prepkit.functions.text import digit_ratio, punctuation_ratio
 from prepkit.functions.vectors import sparse_to_dense
 from prepkit.operators import categories as CAT
 from prepkit.operators import scaling as S
+from prepkit.operators.joins import lookup_join
 from prepkit.operators.encoding import encode, feature_pipeline, named_slots, usable_rows
 from prepkit.plans.common import ACCOUNT_NUMERIC, CHURN_SPEC
 from prepkit.session import run_folder
@@ -73,7 +74,7 @@ def score_birthday_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     of the whole weeks (0..4). A missing birth date or account gives five zeros."""
     scores = read_table(spark, data_dir, "score_log").select("score_id", "account_id", "scored_at")
     births = read_table(spark, data_dir, "accounts").select("account_id", "birth_date")
-    joined = scores.join(births, "account_id", "left")
+    joined = lookup_join(scores, births, ["account_id"], "left")
     d = utc_date(F.col("scored_at"))
     return joined.select(
         "score_id",
@@ -104,10 +105,10 @@ def payment_feature_table(payments: DataFrame, accounts: DataFrame) -> DataFrame
     days from the payment date (UTC) to the account holder's next birthday.
 
     Payments meet accounts in a left join on account_id; a settlement account holding a large
-    share of payments is split across tasks by adaptive execution's skew-join handling.
+    share of payments is spread over several tasks (see ``operators.joins.lookup_join``).
     """
     births = accounts.select("account_id", "birth_date")
-    joined = payments.select("payment_id", "account_id", "paid_at", "memo").join(births, "account_id", "left")
+    joined = lookup_join(payments.select("payment_id", "account_id", "paid_at", "memo"), births, ["account_id"], "left")
     return joined.select(
         "payment_id",
         digit_ratio(F.col("memo")).alias("digit_ratio"),

@@ -1,8 +1,9 @@
 """Streaming jobs over payments and scores arriving as Parquet files.
 
 Each job reads its source with the declared schema, keeps progress (and aggregate state) in a
-checkpoint folder and writes to a table. Row-wise jobs append through the file sink, whose
-commit log makes a restart neither lose nor repeat rows. Aggregating jobs keep running totals
+checkpoint folder and writes to a table. The row-wise job writes every micro-batch to its own
+folder, replacing any earlier attempt of the same batch, so a restart neither loses nor
+repeats rows. Aggregating jobs keep running totals
 in the state store and rewrite the small result table from each micro-batch (complete mode),
 so a restart from the checkpoint ends with the same final rows. Late rows are ordinary rows:
 no watermark drops anything.
@@ -51,15 +52,34 @@ def run_payment_enrichment(payments: DataFrame, accounts: DataFrame, sink: str,
                            available_now: bool = True) -> StreamingQuery:
     """Append per-payment features (see ``payment_feature_table``) to the Parquet table ``sink``.
 
-    ``accounts`` is a static table joined by account id to every micro-batch.
+    Each micro-batch is enriched as a batch DataFrame, so the accounts lookup gets the same
+    hot-key handling as the batch job. It is written to its own folder ``batch=<id>`` with
+    overwrite, so a micro-batch replayed after a failure replaces its earlier attempt and no
+    row is lost or repeated. Read the table with :func:`read_feature_table`.
     """
-    features = payment_feature_table(payments, accounts)
-    writer = features.writeStream.format("parquet").outputMode("append").option("path", sink).option(
-        "checkpointLocation", checkpoint
-    )
+
+    def write(batch: DataFrame, epoch: int):
+        batch = batch.persist()
+        try:
+            payment_feature_table(batch, accounts).write.mode("overwrite").parquet(f"{sink}/batch={epoch}")
+        finally:
+            batch.unpersist()
+
+    writer = payments.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
+FEATURE_SCHEMA = "payment_id bigint, digit_ratio double, punct_ratio double, weeks array<int>"
+
+
+def read_feature_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The feature table written by :func:`run_payment_enrichment` (empty before any batch)."""
+    try:
+        return spark.read.schema(FEATURE_SCHEMA + ", batch bigint").parquet(sink).drop("batch")
+    except Exception:
+        return spark.createDataFrame([], FEATURE_SCHEMA)
+
+
 def _overwrite_each_batch(result: DataFrame, sink: str, checkpoint: str, finish, available_now: bool) -> StreamingQuery:
     def write(batch: DataFrame, _epoch: int):
         finish(batch).write.mode("overwrite").parquet(sink)
@@ -163,7 +183,7 @@ def stream_payment_features(spark: SparkSession, data_dir: str, out_dir: str | N
     payments = read_stream(spark, table_path(data_dir, "payments"), "payments")
     accounts = read_table(spark, data_dir, "accounts")
     _finish(run_payment_enrichment(payments, accounts, f"{folder}/features", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/features")
+    return read_feature_table(spark, f"{folder}/features")
 
 
 def stream_amount_outliers(spark: SparkSession, data_dir: str, low_fence: float | None = None,

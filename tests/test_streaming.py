@@ -23,12 +23,12 @@ def test_enrichment_restart_neither_loses_nor_repeats(spark, sf001, out_dir):
     accounts = read_table(spark, sf001, "accounts")
     _land(spark, sf001, landing, 0, 3)
     S._finish(S.run_payment_enrichment(S.read_stream(spark, landing, "payments"), accounts, sink, checkpoint))
-    first = spark.read.parquet(sink).count()
+    first = S.read_feature_table(spark, sink).count()
     _land(spark, sf001, landing, 1, 3)
     _land(spark, sf001, landing, 2, 3)
     # Restart from the same checkpoint: only the new files are processed.
     S._finish(S.run_payment_enrichment(S.read_stream(spark, landing, "payments"), accounts, sink, checkpoint))
-    got = spark.read.parquet(sink)
+    got = S.read_feature_table(spark, sink)
     expected = payment_feature_table(read_table(spark, sf001, "payments"), accounts)
     assert 0 < first < got.count()
     assert got.count() == expected.count()
@@ -61,3 +61,18 @@ def test_confusion_counts_stream(spark, sf001):
     scores = read_table(spark, sf001, "score_log").where(F.col("label").isNotNull())
     expected = {r.model_version: r["count"] for r in scores.groupBy("model_version").count().collect()}
     assert {r.model_version: r.tp + r.fp + r.fn + r.tn for r in result.collect()} == expected
+
+
+def test_replayed_batch_replaces_its_first_attempt(spark, sf001, out_dir):
+    landing = os.path.join(out_dir, "landing")
+    sink, checkpoint = os.path.join(out_dir, "features"), os.path.join(out_dir, "checkpoint")
+    accounts = read_table(spark, sf001, "accounts")
+    _land(spark, sf001, landing, 0, 2)
+    S._finish(S.run_payment_enrichment(S.read_stream(spark, landing, "payments"), accounts, sink, checkpoint))
+    once = S.read_feature_table(spark, sink).count()
+    # Forget that batch 0 was committed, as if the query had stopped before its commit.
+    commits = os.path.join(checkpoint, "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    S._finish(S.run_payment_enrichment(S.read_stream(spark, landing, "payments"), accounts, sink, checkpoint))
+    assert S.read_feature_table(spark, sink).count() == once
