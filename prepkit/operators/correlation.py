@@ -33,14 +33,18 @@ def correlation_matrix(
 ) -> DataFrame:
     """Pearson or Spearman correlation of every ordered pair of ``cols``, diagonal included.
 
-    Rows missing any column are dropped first. MLlib computes the matrix with a tree aggregate
-    (Pearson) or a distributed sort into average ranks (Spearman); only the d x d matrix
-    reaches the driver. A constant column gives NULL correlations (never NaN).
+    Rows missing any column are dropped first. Spearman is Pearson on average ranks, which
+    :func:`average_ranks` computes without sorting whole tie groups in one task. MLlib then
+    computes the Pearson matrix with a tree aggregate; only the d x d matrix reaches the
+    driver. A constant column gives NULL correlations (never NaN).
     Output ``(feature_a, feature_b, corr)``.
     """
     cols = list(cols)
     names = list(names) if names is not None else cols
     kept = complete_rows(df, cols).select(*[F.col(c).cast("double").alias(f"__c{i}") for i, c in enumerate(cols)])
+    if method == "spearman":
+        kept = average_ranks(kept, [f"__c{i}" for i in range(len(cols))])
+        method = "pearson"
     vec = VectorAssembler(inputCols=[f"__c{i}" for i in range(len(cols))], outputCol="__vec").transform(kept)
     spread = kept.agg(*[(F.min(f"__c{i}") < F.max(f"__c{i}")).alias(f"__v{i}") for i in range(len(cols))]).head()
     varying = [bool(spread[i]) for i in range(len(cols))]
@@ -48,6 +52,36 @@ def correlation_matrix(
     return matrix_to_long(df.sparkSession, row, names, name_type, a_col, b_col, varying)
 
 
+def average_ranks(df: DataFrame, cols) -> DataFrame:
+    """Replace each of ``cols`` (non-missing doubles) by its average rank: tied values share the
+    mean of the ranks they occupy.
+
+    One pass counts every (column, value); running totals over those counts give each value's
+    rank (``cum - (n - 1) / 2``), slice by slice, so a tie group of any size is one row. Each
+    column then looks its ranks up in a join that broadcasts small rank tables and salts hot
+    values in large ones.
+    """
+    from prepkit.operators.joins import lookup_join, splits_from_counts
+    from prepkit.operators.ordered import running_totals, value_table, work_table
+    from prepkit.operators.profile import long_values
+
+    cols = list(cols)
+    values = value_table(long_values(df, cols), "value", ["column_name"]).where(F.col("__v").isNotNull())
+    ranks = running_totals(values, "__v", ["__n"], ["column_name"], materialized=True)
+    ranks = work_table(
+        ranks.select("column_name", "__v", "__n", "total___n", (F.col("cum___n") - (F.col("__n") - 1) / 2.0).alias("__rank")),
+        "average-ranks",
+    )
+    out = df
+    for c in cols:
+        mine = ranks.where(F.col("column_name") == c)
+        table = mine.select(F.col("__v").alias(c), F.col("__rank").alias(f"__rank_{c}"))
+        # Exact counts per value are at hand, so hot values need no extra pass over the rows.
+        splits = splits_from_counts(mine, "__v", "__n", "total___n")
+        out = lookup_join(out, table, [c], "inner", splits=splits)
+    return out.select(*[F.col(f"__rank_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def matrix_to_long(spark, row, names, name_type, a_col, b_col, varying=None) -> DataFrame:
     """A d x d correlation matrix as ``(a, b, corr)`` rows; NaN, and every entry of a column
     listed as not varying, become NULL."""

@@ -18,7 +18,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.operators.ordered import SMALL_TABLE_ROWS, null_safe_join
+from prepkit.operators import ordered
+from prepkit.operators.ordered import null_safe_join
 
 
 def _key_hash(keys):
@@ -51,6 +52,18 @@ def hot_key_splits(big: DataFrame, keys, partitions: int | None = None, min_shar
     }
 
 
+def splits_from_counts(counts: DataFrame, key_col: str, count_col: str, total_col: str,
+                       partitions: int | None = None) -> dict[int, int]:
+    """Split counts for keys whose exact row count (from an aggregate already at hand) exceeds
+    one partition's share; keys are hashed as :func:`skew_join` hashes them."""
+    parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_partition = F.greatest(F.lit(1.0), F.col(total_col) / F.lit(float(parts)))
+    hot = counts.where(F.col(count_col) > per_partition).select(
+        F.xxhash64(F.col(key_col)).alias("h"), F.ceil(F.col(count_col) / per_partition).cast("int").alias("s")
+    )
+    return {int(r.h): int(r.s) for r in hot.collect()}
+
+
 def skew_join(big: DataFrame, lookup: DataFrame, keys, how: str = "left", partitions: int | None = None,
               splits: dict[int, int] | None = None) -> DataFrame:
     """Shuffle join of ``big`` to ``lookup`` on ``keys`` (NULL matching NULL) with hot keys
@@ -69,15 +82,19 @@ def skew_join(big: DataFrame, lookup: DataFrame, keys, how: str = "left", partit
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, keys, how: str = "left",
-                max_broadcast_rows: int = SMALL_TABLE_ROWS, partitions: int | None = None) -> DataFrame:
+                max_broadcast_rows: int | None = None, partitions: int | None = None,
+                splits: dict[int, int] | None = None) -> DataFrame:
     """Join ``big`` to ``lookup`` on ``keys`` (NULL matching NULL), hot keys handled.
 
-    The lookup is broadcast when it has at most ``max_broadcast_rows`` rows (checked by
-    fetching at most that many plus one); otherwise :func:`skew_join` salts the hot keys.
+    The lookup is broadcast when it has at most ``max_broadcast_rows`` rows (default
+    ``SMALL_TABLE_ROWS``; checked by fetching at most that many plus one); otherwise :func:`skew_join` salts the hot keys,
+    found by scanning the keys unless ``splits`` already names them.
     """
     keys = list(keys)
+    if max_broadcast_rows is None:
+        max_broadcast_rows = ordered.SMALL_TABLE_ROWS
     rows = lookup.limit(max_broadcast_rows + 1).collect()
     if len(rows) <= max_broadcast_rows:
         small = F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
         return null_safe_join(big, small, keys, how)
-    return skew_join(big, lookup, keys, how, partitions)
+    return skew_join(big, lookup, keys, how, partitions, splits)

@@ -72,3 +72,35 @@ def test_correlated_partners(spark):
     assert sorted(got["b"]) == [(1, "a"), (2, "c")]
     assert sorted(got["c"]) == [(1, "a"), (2, "b")]
     assert got["d"] == [(None, None)] and got["k"] == [(None, None)]
+
+
+def test_average_ranks_through_large_tables_and_hot_values(spark):
+    import random
+
+    from prepkit.operators import joins, ordered
+
+    rnd = random.Random(4)
+    # Half of the rows share one value of b; a has far more distinct values than a broadcast allows.
+    rows = [(float(rnd.randint(0, 50000)), 1.0 if i % 2 else float(rnd.randint(0, 9))) for i in range(30000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    small, local = ordered.SMALL_TABLE_ROWS, ordered.LOCAL_ROWS
+    seen = []
+    original = joins.skew_join
+
+    def watched(*args, **kwargs):
+        seen.append(args[5] if len(args) > 5 else kwargs.get("splits"))
+        return original(*args, **kwargs)
+
+    try:
+        ordered.SMALL_TABLE_ROWS, ordered.LOCAL_ROWS = 5, 0
+        joins.skew_join = watched
+        got = {(r.feature_a, r.feature_b): r.corr for r in C.correlation_matrix(df, ["a", "b"], "spearman").collect()}
+    finally:
+        ordered.SMALL_TABLE_ROWS, ordered.LOCAL_ROWS = small, local
+        joins.skew_join = original
+    # Both rank tables went through the salted join, and the value 1.0 of b was split.
+    assert len(seen) == 2 and any(seen)
+    import pandas as pd
+
+    expected = pd.DataFrame(rows, columns=["a", "b"]).rank().corr().loc["a", "b"]
+    assert got[("a", "b")] == pytest.approx(expected, abs=1e-9)
