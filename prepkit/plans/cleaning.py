@@ -4,7 +4,6 @@ missing values with group means."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prepkit.operators import clean as CL
 from prepkit.operators import correlation as C

@@ -242,3 +242,44 @@ def account_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = usable_rows(read_table(spark, data_dir, "accounts"), CHURN_SPEC)
     model = feature_pipeline(CHURN_SPEC, "standard").fit(accounts)
     return named_slots(spark, model, CHURN_SPEC)
+
+
+def account_payment_activity_table(payments: DataFrame) -> DataFrame:
+    """Per-account payment activity over distinct payments: counts, totals and refund share.
+
+    Payments delivered twice are identical in every column, so copies are removed with a
+    distinct over all columns (keyed by whole rows, so no account concentrates in one task)
+    before a grouped aggregate, which combines partial sums map-side for heavy accounts.
+    Amounts are summed as stored, whatever their currency; missing amounts are skipped.
+    """
+    distinct = payments.dropDuplicates()
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    return distinct.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.count(amount).alias("n_amounts"),
+        F.sum(amount).alias("total_amount"),
+        F.count_if(amount < 0).alias("n_refunds"),
+        F.try_divide(F.count_if(amount < 0).cast("double"), F.count(amount)).alias("refund_share"),
+        F.countDistinct("merchant_id").alias("n_merchants"),
+        F.min("paid_at").alias("first_paid_at"),
+        F.max("paid_at").alias("last_paid_at"),
+    )
+
+
+# Per-account activity over distinct payment rows.
+ACCOUNT_PAYMENT_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM payments),
+v AS (SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM d)
+SELECT account_id, count(*)::BIGINT AS n_payments, count(a)::BIGINT AS n_amounts, sum(a) AS total_amount,
+       count(*) FILTER (WHERE a < 0)::BIGINT AS n_refunds,
+       CASE WHEN count(a) = 0 THEN NULL ELSE count(*) FILTER (WHERE a < 0) / count(a) END AS refund_share,
+       count(DISTINCT merchant_id)::BIGINT AS n_merchants,
+       min(paid_at) AT TIME ZONE 'UTC' AS first_paid_at, max(paid_at) AT TIME ZONE 'UTC' AS last_paid_at
+FROM v GROUP BY account_id
+"""
+
+
+def account_payment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account payment counts, totals, refund share and merchant count over distinct payments,
+    candidate predictors for the churn models."""
+    return account_payment_activity_table(read_table(spark, data_dir, "payments"))

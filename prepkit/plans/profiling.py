@@ -326,3 +326,29 @@ def usage_slot_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     row = Correlation.corr(vectors, "__vec", "pearson").head() if width else None
     return C.matrix_to_long(spark, row, list(range(width)), T.IntegerType(), "slot_a", "slot_b")
+
+
+def _currency_code():
+    return F.upper(F.trim(F.col("currency")))
+
+
+# Exact payment-amount statistics per currency code, trimmed and upper-cased.
+CURRENCY_AMOUNT_SUMMARY_SQL = """
+WITH v AS (SELECT upper(trim(currency)) AS currency, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS v FROM payments)
+SELECT currency, count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+       quantile_disc(v, 0.25) AS q1, quantile_disc(v, 0.5) AS median, quantile_disc(v, 0.75) AS q3, max(v) AS max
+FROM v GROUP BY currency
+"""
+
+
+def currency_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of payment amounts per currency code.
+
+    Amounts in different currencies are not comparable, so a table-wide profile mixes scales.
+    Codes are trimmed and upper-cased first ('eur' and 'EUR ' are EUR). One raw pass builds
+    per-(currency, amount) counts; quartiles are observed values at sorted position
+    ceil(q * count).
+    """
+    payments = read_table(spark, data_dir, "payments").select(_currency_code().alias("currency"), "amount")
+    out = P.summary_stats(payments, ["amount"], rel_error=0, group_cols=["currency"])
+    return out.drop("column_name")
