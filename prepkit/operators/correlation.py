@@ -126,3 +126,8 @@ def correlated_features(corr: DataFrame, upper: float = 0.75, lower: float = -0.
     )
     features = corr.select(F.col("feature_a").alias("feature")).distinct()
     return features.join(ranked, "feature", "left").select("feature", "partner", "corr", "rank")
+
+
+def screen_correlations(df: DataFrame, cols, method: str = "spearman", upper: float = 0.75, lower: float = -0.75) -> DataFrame:
+    """Correlate ``cols`` and list each column's strongly correlated partners, ranked."""
+    return correlated_features(correlation_matrix(df, cols, method), upper, lower)

@@ -270,13 +270,15 @@ CORRELATION_SCREEN_SQL = _partners_sql(CORRELATION_SPEARMAN_SQL)
 
 def accounts_pearson_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric account column's partners with Pearson |corr| >= 0.75, ranked by strength."""
-    return C.correlated_features(accounts_pearson_matrix(spark, data_dir), 0.75, -0.75)
+    accounts = read_table(spark, data_dir, "accounts")
+    return C.screen_correlations(accounts, ACCOUNT_CORRELATED, "pearson", 0.75, -0.75)
 
 
 def accounts_correlation_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Spearman correlations of the numeric account columns, then each column's strongly
     correlated partners ranked by strength; the partner table is written."""
-    partners = C.correlated_features(accounts_spearman_matrix(spark, data_dir), 0.75, -0.75)
+    accounts = read_table(spark, data_dir, "accounts")
+    partners = C.screen_correlations(accounts, ACCOUNT_CORRELATED, "spearman", 0.75, -0.75)
     return write_table(partners, run_folder(spark, "correlation_screen", out_dir))
 
 
