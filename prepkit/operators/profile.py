@@ -195,32 +195,30 @@ def bootstrap_mean_ci(
 
     All replicates come from one pass: each row is tested against every replicate inside the
     scan stage and partial averages are combined map-side, so only groups x samples partial
-    rows are shuffled. Output ``(group..., replicates, lower, mean, upper)``.
+    rows are shuffled. Output ``(group..., replicates, lower, mean, upper)``: one row per group
+    with a value (without groups, exactly one row); bounds are NULL with no non-empty replicate.
     """
     group_cols = list(group_cols)
     value = missing_to_null(df, col)
     base = df.select(*group_cols, value.alias("__v"), *([F.col(key).alias("__key")] if key else []))
     base = base.where(F.col("__v").isNotNull())
-    reps = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("__rep"))
+    # Replicate -1 keeps every row: it marks each group as present, so a group whose
+    # replicates all came out empty still gets a row (with NULL bounds) from the same pass.
+    reps = base.select("*", F.explode(F.sequence(F.lit(-1), F.lit(samples - 1))).alias("__rep"))
     if key:
         draw = uniform_draw("subsample", seed, F.col("__rep"), F.col("__key"))
     else:
         draw = F.rand(seed)
-    kept = reps.where(draw < F.lit(fraction))
+    kept = reps.where((F.col("__rep") < 0) | (draw < F.lit(fraction)))
     means = kept.groupBy(*group_cols, "__rep").agg(F.avg("__v").alias("__mean"))
+    replicate = F.when(F.col("__rep") >= 0, F.col("__mean"))
     lo, hi = (1.0 - confidence) / 2.0, (1.0 + confidence) / 2.0
-    interval = means.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).cast("int").alias("replicates"),
-        F.percentile("__mean", F.lit(lo)).alias("lower"),
-        F.avg("__mean").alias("mean"),
-        F.percentile("__mean", F.lit(hi)).alias("upper"),
+    return means.groupBy(*group_cols).agg(
+        F.count(replicate).cast("int").alias("replicates"),
+        F.percentile(replicate, F.lit(lo)).alias("lower"),
+        F.avg(replicate).alias("mean"),
+        F.percentile(replicate, F.lit(hi)).alias("upper"),
     )
-    if not group_cols:
-        return interval
-    # A group whose replicates all came out empty still gets a row, with NULL bounds.
-    groups = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n")).drop("__n")
-    out = null_safe_join(groups, small_table(interval, label="intervals"), group_cols, "left")
-    return out.select(*group_cols, F.coalesce("replicates", F.lit(0)).alias("replicates"), "lower", "mean", "upper")
 
 
 def _range_stats(df: DataFrame, col: str, group_cols) -> DataFrame:
@@ -329,14 +327,19 @@ def distribution_profile(
     """The numbers behind a distribution plot, as one long table ``(series, label, x, y)``.
 
     * ``summary``: count, mean, stddev, min, q1, median, q3, max in ``y``.
-    * ``histogram``: labels '1'..bins, ``x`` the bin's lower edge and ``y`` its density.
-    * ``density``: labels '1'..points, the kernel density curve.
-    * ``interval``: lower, mean, upper in ``x``, only when ``confidence`` is given.
+    * ``histogram``: labels '1'..bins, ``x`` the bin's lower edge and ``y`` its density
+      (as :func:`density_histogram`).
+    * ``density``: labels '1'..points, the kernel density curve (as :func:`kernel_density`).
+    * ``interval``: lower, mean, upper in ``x``, only when ``confidence`` is given
+      (as :func:`bootstrap_mean_ci`).
     * ``range``: low and high of the display range, only when ``x_min`` or ``x_max`` is given.
 
-    The display range only crops the view; bins and grid always span the whole data.
+    The display range only crops the view; bins and grid always span the whole data. The
+    column is read twice: one aggregate gives the statistics row, and one pass spreads each
+    value over its histogram bin, every grid point and the replicates that draw it. These are
+    summed map-side, so only (series, index) partial sums are shuffled.
     """
-    stats = summary_stats(df, [col], rel_error=rel_error)
+    stats = small_table(summary_stats(df, [col], rel_error=rel_error), max_rows=1, label="profile-stats")
     labels = ["count", "mean", "stddev", "min", "q1", "median", "q3", "max"]
     summary = stats.select(
         F.inline(
@@ -353,16 +356,97 @@ def distribution_profile(
             )
         )
     )
-    hist = density_histogram(df, col, bins).select(
-        F.lit("histogram").alias("series"), F.col("bin").cast("string").alias("label"), F.col("lo").alias("x"), F.col("density").alias("y")
+    same = F.col("min") == F.col("max")
+    h = F.col("stddev") * F.pow(F.col("count").cast("double"), F.lit(-0.2))
+    shape = stats.where(F.col("count") > 0).select(
+        F.col("count").alias("__n"),
+        F.when(same, F.col("min") - 0.5).otherwise(F.col("min")).alias("__lo"),
+        F.when(same, F.col("max") + 0.5).otherwise(F.col("max")).alias("__hi"),
+        h.alias("__h"),
+        (F.col("min") - 3 * h).alias("__start"),
+        ((F.col("max") - F.col("min") + 6 * h) / F.lit(points - 1)).alias("__step"),
+    ).withColumn("__w", (F.col("__hi") - F.col("__lo")) / F.lit(bins))
+
+    base = df.select(missing_to_null(df, col).alias("__v"), *([F.col(key).alias("__key")] if key else [])).where(
+        F.col("__v").isNotNull()
     )
-    dens = kernel_density(df, col, points).select(
-        F.lit("density").alias("series"), F.col("point").cast("string").alias("label"), "x", F.col("density").alias("y")
+    spread = base.crossJoin(F.broadcast(shape))
+    entry = "struct<series:string,idx:int,w:double,c:double>"
+    v = F.col("__v")
+    hist = F.array(
+        F.struct(
+            F.lit("histogram").alias("series"),
+            F.least(F.floor((v - F.col("__lo")) / F.col("__w")) + 1, F.lit(bins)).cast("int").alias("idx"),
+            F.lit(1.0).alias("w"),
+            F.lit(1.0).alias("c"),
+        )
     )
-    parts = [summary, hist, dens]
+    valid_h = F.col("__h").isNotNull() & (F.col("__h") > 0)
+    grid = F.when(
+        valid_h,
+        F.transform(
+            F.sequence(F.lit(1), F.lit(points)),
+            lambda p: F.struct(
+                F.lit("density").alias("series"),
+                p.alias("idx"),
+                F.exp(-0.5 * F.pow((F.col("__start") + (p - 1) * F.col("__step") - v) / F.col("__h"), 2)).alias("w"),
+                F.lit(1.0).alias("c"),
+            ),
+        ),
+    ).otherwise(F.array().cast(f"array<{entry}>"))
+    parts = [hist, grid]
     if confidence is not None:
-        ci = bootstrap_mean_ci(df, col, key, fraction, samples, confidence, seed)
+        def drawn(r):
+            return (uniform_draw("subsample", seed, r, F.col("__key")) if key else F.rand(seed)) < F.lit(fraction)
+
         parts.append(
+            F.filter(
+                F.transform(
+                    F.sequence(F.lit(0), F.lit(samples - 1)),
+                    lambda r: F.struct(F.lit("interval").alias("series"), r.alias("idx"), v.alias("w"), F.when(drawn(r), 1.0).otherwise(0.0).alias("c")),
+                ),
+                lambda e: e["c"] > 0,
+            )
+        )
+    sums = spread.select(F.inline(F.concat(*parts))).groupBy("series", "idx").agg(
+        F.sum("w").alias("w"), F.sum("c").alias("c")
+    )
+    sums = small_table(sums, label="profile-sums")
+    indexes = shape.select(
+        F.inline(
+            F.concat(
+                F.transform(F.sequence(F.lit(1), F.lit(bins)), lambda b: F.struct(F.lit("histogram").alias("series"), b.alias("idx"))),
+                F.when(valid_h, F.transform(F.sequence(F.lit(1), F.lit(points)), lambda p: F.struct(F.lit("density").alias("series"), p.alias("idx")))).otherwise(
+                    F.array().cast("array<struct<series:string,idx:int>>")
+                ),
+            )
+        ),
+        "*",
+    )
+    cells = null_safe_join(indexes, sums, ["series", "idx"], "left")
+    n = F.col("__n").cast("double")
+    hist_rows = cells.where(F.col("series") == "histogram").select(
+        "series",
+        F.col("idx").cast("string").alias("label"),
+        (F.col("__lo") + (F.col("idx") - 1) * F.col("__w")).alias("x"),
+        (F.coalesce(F.col("w"), F.lit(0.0)) / (n * F.col("__w"))).alias("y"),
+    )
+    dens_rows = cells.where(F.col("series") == "density").select(
+        "series",
+        F.col("idx").cast("string").alias("label"),
+        (F.col("__start") + (F.col("idx") - 1) * F.col("__step")).alias("x"),
+        (F.coalesce(F.col("w"), F.lit(0.0)) / (n * F.col("__h") * F.lit(math.sqrt(2 * math.pi)))).alias("y"),
+    )
+    out = summary.unionByName(hist_rows).unionByName(dens_rows)
+    if confidence is not None:
+        lo, hi = (1.0 - confidence) / 2.0, (1.0 + confidence) / 2.0
+        means = sums.where(F.col("series") == "interval").select((F.col("w") / F.col("c")).alias("__mean"))
+        ci = means.agg(
+            F.percentile("__mean", F.lit(lo)).alias("lower"),
+            F.avg("__mean").alias("mean"),
+            F.percentile("__mean", F.lit(hi)).alias("upper"),
+        )
+        out = out.unionByName(
             ci.select(
                 F.inline(
                     F.array(
@@ -380,19 +464,16 @@ def distribution_profile(
             )
         )
     if x_min is not None or x_max is not None:
-        lo = F.col("min") if x_min is None else F.greatest(F.lit(float(x_min)), F.col("min"))
-        hi = F.col("max") if x_max is None else F.least(F.lit(float(x_max)), F.col("max"))
-        parts.append(
+        lo_x = F.col("min") if x_min is None else F.greatest(F.lit(float(x_min)), F.col("min"))
+        hi_x = F.col("max") if x_max is None else F.least(F.lit(float(x_max)), F.col("max"))
+        out = out.unionByName(
             stats.select(
                 F.inline(
                     F.array(
-                        F.struct(F.lit("range").alias("series"), F.lit("low").alias("label"), lo.alias("x"), F.lit(None).cast("double").alias("y")),
-                        F.struct(F.lit("range").alias("series"), F.lit("high").alias("label"), hi.alias("x"), F.lit(None).cast("double").alias("y")),
+                        F.struct(F.lit("range").alias("series"), F.lit("low").alias("label"), lo_x.alias("x"), F.lit(None).cast("double").alias("y")),
+                        F.struct(F.lit("range").alias("series"), F.lit("high").alias("label"), hi_x.alias("x"), F.lit(None).cast("double").alias("y")),
                     )
                 )
             )
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
     return out

@@ -138,3 +138,28 @@ def test_running_totals_match_cumulative_sums(spark, local_rows):
             total += r.c
             assert r.cum_c == total
         assert all(r.total_c == total for r in mine)
+
+
+def test_fused_profile_equals_the_separate_operators(spark):
+    import random
+
+    rnd = random.Random(8)
+    rows = [(i, rnd.choice([None, float("nan"), rnd.gauss(50, 20), float(rnd.randint(0, 9))])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, x double")
+    prof = P.distribution_profile(df, "x", key="id", bins=10, points=100, confidence=0.9, samples=20)
+    got = {(r.series, r.label): (r.x, r.y) for r in prof.collect()}
+    for r in P.density_histogram(df, "x", bins=10).collect():
+        assert got[("histogram", str(r.bin))] == pytest.approx((r.lo, r.density))
+    for r in P.kernel_density(df, "x", points=100).collect():
+        assert got[("density", str(r.point))] == pytest.approx((r.x, r.density), rel=1e-9)
+    ci = P.bootstrap_mean_ci(df, "x", key="id", samples=20, confidence=0.9).collect()[0]
+    assert [got[("interval", k)][0] for k in ("lower", "mean", "upper")] == pytest.approx([ci.lower, ci.mean, ci.upper])
+    assert len([k for k in got if k[0] == "summary"]) == 8
+
+
+def test_grouped_interval_lists_groups_with_empty_replicates(spark):
+    rows = [(1, "big", float(i)) for i in range(500)] + [(2, "tiny", 5.0)]
+    df = spark.createDataFrame([(i, g, x) for i, (_, g, x) in enumerate(rows)], "id long, g string, x double")
+    out = {r.g: r for r in P.bootstrap_mean_ci(df, "x", key="id", samples=5, fraction=0.01, group_cols=["g"]).collect()}
+    assert set(out) == {"big", "tiny"}
+    assert out["tiny"].replicates <= 5 and (out["tiny"].replicates > 0 or out["tiny"].lower is None)
