@@ -42,24 +42,28 @@ def correlation_matrix(
     cols = list(cols)
     names = list(names) if names is not None else cols
     kept = complete_rows(df, cols).select(*[F.col(c).cast("double").alias(f"__c{i}") for i, c in enumerate(cols)])
+    inner = [f"__c{i}" for i in range(len(cols))]
     if method == "spearman":
-        kept = average_ranks(kept, [f"__c{i}" for i in range(len(cols))])
+        kept, distinct = average_ranks(kept, inner, with_distinct=True)
+        varying = [distinct.get(c, 0) > 1 for c in inner]
         method = "pearson"
-    vec = VectorAssembler(inputCols=[f"__c{i}" for i in range(len(cols))], outputCol="__vec").transform(kept)
-    spread = kept.agg(*[(F.min(f"__c{i}") < F.max(f"__c{i}")).alias(f"__v{i}") for i in range(len(cols))]).head()
-    varying = [bool(spread[i]) for i in range(len(cols))]
+    else:
+        spread = kept.agg(*[(F.min(c) < F.max(c)).alias(c) for c in inner]).head()
+        varying = [bool(spread[c]) for c in inner]
+    vec = VectorAssembler(inputCols=inner, outputCol="__vec").transform(kept)
     row = Correlation.corr(vec, "__vec", method).head() if any(varying) else None
     return matrix_to_long(df.sparkSession, row, names, name_type, a_col, b_col, varying)
 
 
-def average_ranks(df: DataFrame, cols) -> DataFrame:
+def average_ranks(df: DataFrame, cols, with_distinct: bool = False):
     """Replace each of ``cols`` (non-missing doubles) by its average rank: tied values share the
     mean of the ranks they occupy.
 
     One pass counts every (column, value); running totals over those counts give each value's
     rank (``cum - (n - 1) / 2``), slice by slice, so a tie group of any size is one row. Each
     column then looks its ranks up in a join that broadcasts small rank tables and salts hot
-    values in large ones.
+    values in large ones. With ``with_distinct``, the number of distinct values of each
+    column is returned as well.
     """
     from prepkit.operators.joins import lookup_join, splits_from_counts
     from prepkit.operators.ordered import running_totals, value_table, work_table
@@ -79,7 +83,11 @@ def average_ranks(df: DataFrame, cols) -> DataFrame:
         # Exact counts per value are at hand, so hot values need no extra pass over the rows.
         splits = splits_from_counts(mine, "__v", "__n", "total___n")
         out = lookup_join(out, table, [c], "inner", splits=splits)
-    return out.select(*[F.col(f"__rank_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
+    ranked = out.select(*[F.col(f"__rank_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
+    if not with_distinct:
+        return ranked
+    distinct = {r.column_name: r["count"] for r in ranks.groupBy("column_name").count().collect()}
+    return ranked, distinct
 
 
 def matrix_to_long(spark, row, names, name_type, a_col, b_col, varying=None) -> DataFrame:

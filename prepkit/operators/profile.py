@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prepkit.functions.missing import is_missing, missing_to_null
 from prepkit.functions.random import uniform_draw
@@ -174,6 +175,68 @@ def outlier_report(df: DataFrame, cols, k: float = 1.5, rel_error: float = 0.01,
     )
 
 
+def quality_report(df: DataFrame, k: float = 1.5, rel_error: float = 0.01) -> DataFrame:
+    """Missing counts of every column and Tukey outlier counts of its numeric columns.
+
+    Two passes: one aggregate over a long form of every column gives row and missing counts
+    and quartile sketches of the numeric columns together; the second counts values outside
+    the fences. Output ``(column_name, n_rows, n_missing, fraction, q1, median, q3, low_fence,
+    high_fence, n_low, n_high, pct_low, pct_high)`` in table column order; the outlier columns
+    are NULL for non-numeric columns.
+    """
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(i).alias("position"),
+                is_missing(df, c).alias("missing"),
+                (missing_to_null(df, c) if c in numeric else F.lit(None).cast("double")).alias("value"),
+            )
+            for i, c in enumerate(df.columns)
+        ]
+    )
+    long = df.select(F.inline(cells))
+    accuracy = max(1, int(round(1.0 / rel_error)))
+    stats = long.groupBy("column_name", "position").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("missing").alias("n_missing"),
+        F.percentile_approx("value", list(QUARTILES), accuracy).alias("__q"),
+    )
+    iqr = F.col("__q")[2] - F.col("__q")[0]
+    stats = small_table(
+        stats.select(
+            "column_name",
+            "position",
+            F.col("n_rows").cast("long").alias("n_rows"),
+            F.col("n_missing").cast("long").alias("n_missing"),
+            F.try_divide(F.col("n_missing").cast("double"), F.col("n_rows")).alias("fraction"),
+            F.col("__q")[0].alias("q1"),
+            F.col("__q")[1].alias("median"),
+            F.col("__q")[2].alias("q3"),
+            (F.col("__q")[0] - F.lit(k) * iqr).alias("low_fence"),
+            (F.col("__q")[2] + F.lit(k) * iqr).alias("high_fence"),
+        ),
+        label="quality-stats",
+    )
+    fences = stats.where(F.col("q1").isNotNull()).select("column_name", "low_fence", "high_fence")
+    outside = null_safe_join(long.where(F.col("value").isNotNull()), fences, ["column_name"], "inner").groupBy("column_name").agg(
+        F.count_if(F.col("value") < F.col("low_fence")).alias("n_low"),
+        F.count_if(F.col("value") > F.col("high_fence")).alias("n_high"),
+    )
+    report = null_safe_join(stats, small_table(outside, label="outside"), ["column_name"], "left")
+    has_fences = F.col("q1").isNotNull()
+    n_low = F.when(has_fences, F.coalesce(F.col("n_low"), F.lit(0))).cast("long")
+    n_high = F.when(has_fences, F.coalesce(F.col("n_high"), F.lit(0))).cast("long")
+    return report.orderBy("position").select(
+        "column_name", "n_rows", "n_missing", "fraction", "q1", "median", "q3", "low_fence", "high_fence",
+        n_low.alias("n_low"),
+        n_high.alias("n_high"),
+        F.try_divide(n_low * 100.0, F.col("n_rows")).alias("pct_low"),
+        F.try_divide(n_high * 100.0, F.col("n_rows")).alias("pct_high"),
+    )
+
+
 def bootstrap_mean_ci(
     df: DataFrame,
     col: str,

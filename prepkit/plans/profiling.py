@@ -298,16 +298,10 @@ def merchant_category_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Missing-value counts of every payments column, and Tukey outlier counts (approximate
     quartiles, k = 1.5) of its numeric columns, written as one report table."""
-    payments = read_table(spark, data_dir, "payments")
-    missing = P.null_profile(payments).drop("rank")
-    outliers = P.outlier_report(payments, PAYMENT_NUMERIC, k=1.5, rel_error=0.01).drop("n_rows", "n")
-    report = null_safe_join(missing, small_table(outliers, label="outliers"), ["column_name"], "left")
-    position = F.create_map(*[x for i, c in enumerate(payments.columns) for x in (F.lit(c), F.lit(i))])
-    report = report.orderBy(position[F.col("column_name")]).select(
-        "column_name", "n_rows", "n_missing", "fraction", "q1", "median", "q3",
-        "low_fence", "high_fence", "n_low", "n_high", "pct_low", "pct_high",
+    report = P.quality_report(read_table(spark, data_dir, "payments"), k=1.5, rel_error=0.01)
+    return write_table(report, run_folder(spark, "data_quality_report", out_dir)).orderBy(
+        F.create_map(*[x for i, c in enumerate(SCHEMAS["payments"].names) for x in (F.lit(c), F.lit(i))])[F.col("column_name")]
     )
-    return write_table(report, run_folder(spark, "data_quality_report", out_dir))
 
 
 def usage_slot_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
