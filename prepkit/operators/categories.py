@@ -41,7 +41,10 @@ def one_hot(df: DataFrame, col: str, index: DataFrame, out_col: str | None = Non
     levels = small_table(levels, label="levels")
     width = index.where(F.col("column_name") == col).count() - 1
     joined = null_safe_join(df.withColumn("__level", F.col(col).cast("string")), levels, ["__level"], "left")
-    if width > 0:
+    if 0 < width <= 256:
+        # A fixed array of CASE expressions is code-generated.
+        arr = F.array(*[F.when(F.col("__index") == i, 1.0).otherwise(0.0) for i in range(width)])
+    elif width > 256:
         arr = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.when(F.col("__index") == i, 1.0).otherwise(0.0))
     else:
         arr = F.array().cast("array<double>")

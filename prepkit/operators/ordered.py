@@ -80,6 +80,23 @@ def exact_rank(q: float, n: Column) -> Column:
     return F.greatest(F.ceil(qd * n.cast("decimal(38,0)")).cast("long"), F.lit(1).cast("long"))
 
 
+def count_below(sorted_array: Column, value: Column, size: int) -> Column:
+    """How many of the first ``size`` elements of an ascending array are below ``value``.
+
+    A binary search written as nested CASE expressions: each row takes one path of about
+    log2(size) comparisons, and the whole search is code-generated (an array lambda would be
+    interpreted element by element).
+    """
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.get(sorted_array, F.lit(mid)) < value, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, size)
+
+
 def running_totals(
     df: DataFrame,
     order_col: str,
@@ -124,7 +141,7 @@ def running_totals(
     )
     bounds = small_table(bounds, label="slice-bounds")
     sliced = null_safe_join(base, bounds, group_cols, "inner").withColumn(
-        "__slice", F.size(F.filter("__bounds", lambda b: b < F.col("__key")))
+        "__slice", count_below(F.col("__bounds"), F.col("__key"), buckets - 1)
     ).drop("__bounds")
 
     totals = sliced.groupBy(*group_cols, "__slice").agg(
@@ -185,15 +202,13 @@ def quantiles_from_values(values: DataFrame, probs, group_cols=(), buckets: int
     probs = [float(q) for q in probs]
     present = values.where(F.col("__v").isNotNull())
     cum = running_totals(present, "__v", ["__n"], group_cols, buckets=buckets, materialized=True, local_rows=local_rows)
-    targets = F.array(*[exact_rank(q, F.col("total___n")) for q in probs])
-    hit = cum.withColumn(
-        "__hits",
-        F.filter(
-            F.sequence(F.lit(0), F.lit(len(probs) - 1)),
-            lambda i: (F.get(targets, i) > F.col("cum___n") - F.col("__n"))
-            & (F.get(targets, i) <= F.col("cum___n")),
-        ),
-    ).where(F.size("__hits") > 0)
+    # A value answers quantile i when its run of sorted positions covers the target rank.
+    before, upto = F.col("cum___n") - F.col("__n"), F.col("cum___n")
+    covers = [
+        F.when((exact_rank(q, F.col("total___n")) > before) & (exact_rank(q, F.col("total___n")) <= upto), F.lit(i))
+        for i, q in enumerate(probs)
+    ]
+    hit = cum.withColumn("__hits", F.array_compact(F.array(*covers))).where(F.size("__hits") > 0)
     picked = hit.select(*group_cols, "total___n", "__v", F.explode("__hits").alias("__i"))
     return picked.groupBy(*group_cols).agg(
         F.first("total___n").alias("n"),

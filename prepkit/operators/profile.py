@@ -434,46 +434,31 @@ def distribution_profile(
         F.col("__v").isNotNull()
     )
     spread = base.crossJoin(F.broadcast(shape))
-    entry = "struct<series:string,idx:int,w:double,c:double>"
+    # One generated index j per output cell: 0 is the value's histogram bin, 1..points the
+    # density grid, then one per replicate. Plain CASE expressions on j stay inside
+    # whole-stage code generation (array lambdas would be interpreted per element).
+    reps = samples if confidence is not None else 0
+    j = F.col("__j")
     v = F.col("__v")
-    hist = F.array(
-        F.struct(
-            F.lit("histogram").alias("series"),
-            F.least(F.floor((v - F.col("__lo")) / F.col("__w")) + 1, F.lit(bins)).cast("int").alias("idx"),
-            F.lit(1.0).alias("w"),
-            F.lit(1.0).alias("c"),
-        )
-    )
     valid_h = F.col("__h").isNotNull() & (F.col("__h") > 0)
-    grid = F.when(
-        valid_h,
-        F.transform(
-            F.sequence(F.lit(1), F.lit(points)),
-            lambda p: F.struct(
-                F.lit("density").alias("series"),
-                p.alias("idx"),
-                F.exp(-0.5 * F.pow((F.col("__start") + (p - 1) * F.col("__step") - v) / F.col("__h"), 2)).alias("w"),
-                F.lit(1.0).alias("c"),
-            ),
-        ),
-    ).otherwise(F.array().cast(f"array<{entry}>"))
-    parts = [hist, grid]
-    if confidence is not None:
-        def drawn(r):
-            return (uniform_draw("subsample", seed, r, F.col("__key")) if key else F.rand(seed)) < F.lit(fraction)
-
-        parts.append(
-            F.filter(
-                F.transform(
-                    F.sequence(F.lit(0), F.lit(samples - 1)),
-                    lambda r: F.struct(F.lit("interval").alias("series"), r.alias("idx"), v.alias("w"), F.when(drawn(r), 1.0).otherwise(0.0).alias("c")),
-                ),
-                lambda e: e["c"] > 0,
-            )
-        )
-    sums = spread.select(F.inline(F.concat(*parts))).groupBy("series", "idx").agg(
-        F.sum("w").alias("w"), F.sum("c").alias("c")
+    rep = j - (points + 1)
+    if key:
+        drawn = uniform_draw("subsample", seed, rep, F.col("__key")) < F.lit(fraction)
+    else:
+        drawn = F.rand(seed) < F.lit(fraction)
+    cells = spread.select("*", F.explode(F.sequence(F.lit(0), F.lit(points + reps))).alias("__j")).where(
+        (j == 0) | ((j <= points) & valid_h) | ((j > points) & drawn)
     )
+    x = F.col("__start") + (j - 1) * F.col("__step")
+    sums = cells.select(
+        F.when(j == 0, "histogram").when(j <= points, "density").otherwise("interval").alias("series"),
+        F.when(j == 0, F.least(F.floor((v - F.col("__lo")) / F.col("__w")) + 1, F.lit(bins)))
+        .when(j <= points, j)
+        .otherwise(rep)
+        .cast("int")
+        .alias("idx"),
+        F.when(j == 0, F.lit(1.0)).when(j <= points, F.exp(-0.5 * ((x - v) / F.col("__h")) * ((x - v) / F.col("__h")))).otherwise(v).alias("w"),
+    ).groupBy("series", "idx").agg(F.sum("w").alias("w"), F.count(F.lit(1)).cast("double").alias("c"))
     sums = small_table(sums, label="profile-sums")
     indexes = shape.select(
         F.inline(
