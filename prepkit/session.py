@@ -6,23 +6,30 @@ jobs read that setting from the session and never fall back to a machine-local f
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session names none."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    A session in local mode that names none gets a fresh scratch folder, since there the one
+    machine is the whole cluster. On a cluster a missing setting raises: a folder on one
+    machine's disk would not be visible to the executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder on shared storage"
-        )
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if named:
+            sc.setCheckpointDir(named)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="prepkit-"))
+        else:
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder on shared storage")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
