@@ -7,12 +7,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sparse_to_dense(size: Column, indices: Column, values: Column, dtype: str = "float") -> Column:
+# Largest size for which the dense array is built from a fixed list of expressions.
+UNROLL_LIMIT = 512
+
+
+def sparse_to_dense(size: Column, indices: Column, values: Column, dtype: str = "float",
+                    max_size: int | None = None) -> Column:
     """Dense array of ``size`` elements from 0-based ``indices`` and their ``values``.
 
     Slots not listed are 0. The result is NULL when either list is NULL, the lists differ in
     length, an index lies outside 0..size-1 or an index repeats. Each element is cast to
     ``dtype`` (single precision by default).
+
+    With ``max_size`` (an upper bound of ``size``, at most ``UNROLL_LIMIT``) the array is built
+    from a fixed list of per-slot expressions, which Spark code-generates; otherwise a
+    per-slot array lambda is used, which Spark interprets element by element.
     """
     n = F.size(indices)
     valid = (
@@ -24,11 +33,17 @@ def sparse_to_dense(size: Column, indices: Column, values: Column, dtype: str =
         & (F.size(F.array_distinct(indices)) == n)
         & F.forall(indices, lambda i: i.isNotNull() & (i >= 0) & (i < size))
     )
-    dense = F.transform(
-        F.sequence(F.lit(0), size - 1),
-        lambda i: F.coalesce(F.get(values, F.array_position(indices, i).cast("int") - 1), F.lit(0.0)).cast(dtype),
-    )
+
+    def slot(i):
+        return F.coalesce(F.get(values, F.array_position(indices, i).cast("int") - 1), F.lit(0.0)).cast(dtype)
+
+    lambda_dense = F.transform(F.sequence(F.lit(0), size - 1), slot)
     empty = F.array().cast(f"array<{dtype}>")
+    if max_size is not None and 0 < max_size <= UNROLL_LIMIT:
+        unrolled = F.slice(F.array(*[slot(F.lit(i)) for i in range(max_size)]), 1, size)
+        dense = F.when(size <= max_size, unrolled).otherwise(lambda_dense)
+    else:
+        dense = lambda_dense
     return F.when(valid & (size == 0), empty).when(valid, dense)
 
 

@@ -97,7 +97,11 @@ FROM usage_vectors
 def dense_usage_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sparse product-usage vectors as dense float arrays of their declared size."""
     usage = read_table(spark, data_dir, "usage_vectors")
-    return usage.select("vector_id", sparse_to_dense(F.col("size"), F.col("indices"), F.col("counts"), "float").alias("dense"))
+    # One pass over the size column bounds the vector size, so the dense arrays are built by
+    # generated code rather than a per-slot lambda.
+    max_size = usage.agg(F.max("size")).head()[0]
+    dense = sparse_to_dense(F.col("size"), F.col("indices"), F.col("counts"), "float", max_size=max_size)
+    return usage.select("vector_id", dense.alias("dense"))
 
 
 def payment_feature_table(payments: DataFrame, accounts: DataFrame) -> DataFrame:

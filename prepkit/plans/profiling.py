@@ -310,9 +310,10 @@ def usage_slot_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     Vectors are padded with zeros to the largest declared size; invalid vectors are skipped.
     """
     usage = read_table(spark, data_dir, "usage_vectors")
-    dense = usage.select(sparse_to_dense(F.col("size"), F.col("indices"), F.col("counts"), "double").alias("dense")).where(
-        F.col("dense").isNotNull()
-    )
+    max_size = usage.agg(F.max("size")).head()[0]
+    dense = usage.select(
+        sparse_to_dense(F.col("size"), F.col("indices"), F.col("counts"), "double", max_size=max_size).alias("dense")
+    ).where(F.col("dense").isNotNull())
     width = dense.agg(F.max(F.size("dense"))).head()[0] or 0
     padded = dense.select(
         F.concat("dense", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("dense"))).alias("dense")

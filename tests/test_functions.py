@@ -90,11 +90,13 @@ def test_sparse_to_dense(spark):
         (3, [-1], [1.0]),
     ]
     df = spark.createDataFrame(rows, "size int, indices array<int>, counts array<double>")
-    out = [r[0] for r in df.select(sparse_to_dense(F.col("size"), F.col("indices"), F.col("counts"))).collect()]
-    assert out[0] == [0.0, 0.5, 0.0, 2.0]
-    assert out[1] == [0.0, 0.0, 0.0]
-    assert out[2] == []
-    assert out[3:] == [None, None, None, None, None]
+    for bound in (None, 4, 3):
+        dense = sparse_to_dense(F.col("size"), F.col("indices"), F.col("counts"), max_size=bound)
+        out = [r[0] for r in df.select(dense).collect()]
+        assert out[0] == [0.0, 0.5, 0.0, 2.0]
+        assert out[1] == [0.0, 0.0, 0.0]
+        assert out[2] == []
+        assert out[3:] == [None, None, None, None, None]
 
 
 def test_uniform_draw_is_stable_under_repartitioning(spark):

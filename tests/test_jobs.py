@@ -165,3 +165,13 @@ def test_feature_jobs_run_without_python_workers(spark, sf001):
     for job in (features.notes_digit_ratio, features.score_birthday_weeks, features.dense_usage_vectors, scoring.score_decisions):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_classifier_comparison_shares_one_split(spark, sf001, out_dir):
+    rows = churn.compare_churn_classifiers(spark, sf001, out_dir).collect()
+    assert sorted(r.model_name for r in rows) == sorted(churn.MODEL_NAMES)
+    assert len({r.n_test for r in rows}) == 1
+    assert all(0 <= m <= 1 for r in rows for m in (r.auc_roc, r.auc_pr, r.precision, r.recall, r.accuracy))
+    logistic = [r for r in rows if r.model_name == "logistic_regression"][0]
+    base = churn.train_churn_model_high_threshold(spark, sf001, threshold=0.5).collect()[0]
+    assert (logistic.auc_roc, logistic.precision, logistic.recall) == (base.auc_roc, base.precision, base.recall)
