@@ -287,3 +287,55 @@ def account_payment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-account payment counts, totals, refund share and merchant count over distinct payments,
     candidate predictors for the churn models."""
     return account_payment_activity_table(read_table(spark, data_dir, "payments"))
+
+
+def _vector_sql(scaling: str) -> str:
+    numeric = ACCOUNT_NUMERIC
+    complete = " AND ".join(
+        [f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("income", "credit_limit", "balance") else "") for c in numeric]
+        + ["has_mobile_app IS NOT NULL", "is_premium IS NOT NULL", "segment IS NOT NULL", "region IS NOT NULL"]
+    )
+    if scaling == "standard":
+        stats = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in numeric)
+        scaled = ", ".join(f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END" for c in numeric)
+    else:
+        stats = ", ".join(f"min({c})::DOUBLE AS lo_{c}, max({c})::DOUBLE AS hi_{c}" for c in numeric)
+        scaled = ", ".join(f"CASE WHEN hi_{c} = lo_{c} THEN 0.5 ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END" for c in numeric)
+    return f"""
+WITH k AS (SELECT * FROM accounts WHERE {complete}),
+s AS (SELECT {stats} FROM k),
+lv AS (SELECT 'segment' AS col, segment AS level, count(*) AS n FROM k GROUP BY 2
+       UNION ALL SELECT 'region', region, count(*) FROM k GROUP BY 2),
+ix AS (SELECT col, level, row_number() OVER (PARTITION BY col ORDER BY n DESC, level) - 1 AS idx,
+              count(*) OVER (PARTITION BY col) AS levels FROM lv),
+seg AS (SELECT level, idx, levels FROM ix WHERE col = 'segment'),
+reg AS (SELECT level, idx, levels FROM ix WHERE col = 'region')
+SELECT k.account_id,
+       list_concat([{scaled}]::DOUBLE[], [k.has_mobile_app, k.is_premium]::DOUBLE[],
+                   list_transform(range(0, seg.levels - 1), lambda x: CASE WHEN x = seg.idx THEN 1.0 ELSE 0.0 END)::DOUBLE[],
+                   list_transform(range(0, reg.levels - 1), lambda x: CASE WHEN x = reg.idx THEN 1.0 ELSE 0.0 END)::DOUBLE[]) AS features
+FROM k, s JOIN seg ON seg.level = k.segment JOIN reg ON reg.level = k.region
+"""
+
+
+# Encoded account vectors: standardized numericals, binaries, one-hot segment and region.
+FEATURE_VECTORS_SQL = _vector_sql("standard")
+# The same vectors with min-max scaled numericals.
+MINMAX_FEATURE_VECTORS_SQL = _vector_sql("minmax")
+
+# Slot names of the account feature vector.
+NAMED_FEATURES_SQL = """
+WITH k AS (SELECT * FROM accounts WHERE income IS NOT NULL AND NOT isnan(income) AND credit_limit IS NOT NULL
+           AND NOT isnan(credit_limit) AND balance IS NOT NULL AND NOT isnan(balance) AND tenure_months IS NOT NULL
+           AND n_products IS NOT NULL AND has_mobile_app IS NOT NULL AND is_premium IS NOT NULL
+           AND segment IS NOT NULL AND region IS NOT NULL),
+lv AS (SELECT 'segment' AS col, 0 AS block, segment AS level, count(*) AS n FROM k GROUP BY 3
+       UNION ALL SELECT 'region', 1, region, count(*) FROM k GROUP BY 3),
+ix AS (SELECT col, block, level, row_number() OVER (PARTITION BY col ORDER BY n DESC, level) AS idx,
+              count(*) OVER (PARTITION BY col) AS levels FROM lv),
+names AS (
+  SELECT * FROM (VALUES (0, 0, 'income'), (0, 1, 'credit_limit'), (0, 2, 'balance'), (0, 3, 'tenure_months'),
+                        (0, 4, 'n_products'), (0, 5, 'has_mobile_app'), (0, 6, 'is_premium')) t(block, idx, name)
+  UNION ALL SELECT block + 1, idx, col || '=' || level FROM ix WHERE idx < levels)
+SELECT (row_number() OVER (ORDER BY block, idx) - 1)::INT AS slot, name FROM names
+"""
