@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepkit.functions.random import uniform_draw
-from prepkit.operators.encoding import FeatureSpec, encode, feature_pipeline, slot_names, usable_rows
+from prepkit.operators.encoding import FeatureSpec, encode, encode_rows, feature_pipeline, slot_names, usable_rows
 from prepkit.operators.evaluate import binary_counts, decision
 from prepkit.operators.ordered import small_table, work_table
-from prepkit.operators.training import encode_rows
+
 
 # Rows per permutation bucket: each bucket is shuffled inside one task.
 ROWS_PER_BUCKET = 1_000_000

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.operators import importance as I
-from prepkit.operators.encoding import encode, feature_pipeline, split_column, usable_rows
+from prepkit.operators.encoding import encode, encode_rows, feature_pipeline, split_column, usable_rows
 from prepkit.operators.ordered import small_table, work_table
-from prepkit.operators.training import classifier, encode_rows, score_or_null, test_report
+from prepkit.operators.training import classifier, score_or_null, test_report
 from prepkit.plans.common import CHURN_KEY, CHURN_SEED, CHURN_SPEC, churn_rows
 from prepkit.session import run_folder
 from prepkit.sources.sinks import write_table

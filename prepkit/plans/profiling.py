@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from prepkit.functions.vectors import sparse_to_dense
 from prepkit.operators import correlation as C
 from prepkit.operators import profile as P
-from prepkit.operators.ordered import null_safe_join, small_table
+from prepkit.operators.joins import lookup_join
 from prepkit.plans.common import ACCOUNT_CORRELATED, ACCOUNT_MONEY, ACCOUNT_NUMERIC
 from prepkit.session import run_folder
 from prepkit.sources.sinks import write_table
@@ -285,12 +285,12 @@ def accounts_correlation_screen(spark: SparkSession, data_dir: str, out_dir: str
 def merchant_category_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of payment amounts per merchant category (approximate quartiles).
 
-    Merchants is a reference table; its size is checked and it is broadcast when small, so
-    heavily skewed merchants never meet in one join task.
+    Merchants is a reference table; its size is checked and it is broadcast when small, and
+    otherwise heavily used merchants are salted, so no merchant's payments meet in one task.
     """
     payments = read_table(spark, data_dir, "payments").select("merchant_id", "amount")
-    merchants = small_table(read_table(spark, data_dir, "merchants").select("merchant_id", "category"), label="merchants")
-    joined = payments.join(merchants, "merchant_id")
+    merchants = read_table(spark, data_dir, "merchants").select("merchant_id", "category")
+    joined = lookup_join(payments.where(F.col("merchant_id").isNotNull()), merchants, ["merchant_id"], "inner")
     out = P.summary_stats(joined, ["amount"], rel_error=0.01, group_cols=["category"])
     return out.drop("column_name")
 
