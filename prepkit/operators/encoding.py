@@ -99,16 +99,16 @@ def encode_rows(model: PipelineModel, df: DataFrame, spec: FeatureSpec, unseen:
     """Apply a fitted feature pipeline.
 
     ``unseen`` says what a categorical level absent at fitting time does: 'error' raises,
-    'reference' encodes it like the dropped last level (all zeros in its one-hot block), so
+    'as_last_level' encodes it like the dropped last level (all zeros in its one-hot block), so
     every row keeps a vector of the fitted width. ``missing='keep'`` lets rows with missing
     predictors through with NaN slots instead of raising; callers mask their scores.
     """
-    if unseen not in ("error", "reference") or missing not in ("error", "keep"):
-        raise ValueError("unseen must be 'error' or 'reference', missing 'error' or 'keep'")
+    if unseen not in ("error", "as_last_level") or missing not in ("error", "keep"):
+        raise ValueError("unseen must be 'error' or 'as_last_level', missing 'error' or 'keep'")
     levels = category_levels(model, spec)
     out = df
     for stage in model.stages:
-        if isinstance(stage, StringIndexerModel) and (unseen == "reference" or missing == "keep"):
+        if isinstance(stage, StringIndexerModel) and (unseen == "as_last_level" or missing == "keep"):
             out = stage.copy({stage.handleInvalid: "keep"}).transform(out)
             out = out.withColumns(
                 {_idx(c): F.least(F.col(_idx(c)), F.lit(float(len(levels[c]) - 1))) for c in spec.categorical}
@@ -186,7 +186,7 @@ def split_and_prepare(df: DataFrame, spec: FeatureSpec, key: str, weights=(0.8,
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
     model = feature_pipeline(spec, scaling).fit(train)
-    return encode(model, train, spec), encode_rows(model, test, spec, unseen="reference"), model
+    return encode(model, train, spec), encode_rows(model, test, spec, unseen="as_last_level"), model
 
 
 def known_levels(df: DataFrame, model: PipelineModel, spec: FeatureSpec):

@@ -114,7 +114,7 @@ def permutation_scores(test: DataFrame, features: PipelineModel, model, spec: Fe
     cols = spec.columns
     # Held-out rows feed the baseline, the permutation and the pairing: store them once.
     base = work_table(test.select(key, label_col, *cols), "held-out")
-    baseline = _f1(model.transform(encode_rows(features, base, spec, unseen="reference")), label_col, threshold, [])
+    baseline = _f1(model.transform(encode_rows(features, base, spec, unseen="as_last_level")), label_col, threshold, [])
     baseline = baseline.select(F.lit("baseline").alias("feature"), F.lit(None).cast("int").alias("rep"), "f1")
 
     permuted = permute_columns(base, cols, key, repeats, seed, buckets).select(
@@ -131,7 +131,7 @@ def permutation_scores(test: DataFrame, features: PipelineModel, model, spec: Fe
         ]
     )
     exploded = paired.select(label_col, "rep", F.inline(variants))
-    scored = model.transform(encode_rows(features, exploded, spec, unseen="reference"))
+    scored = model.transform(encode_rows(features, exploded, spec, unseen="as_last_level"))
     per_feature = _f1(scored, label_col, threshold, ["feature", "rep"]).select("feature", "rep", "f1")
     return baseline.unionByName(per_feature)
 

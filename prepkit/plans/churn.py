@@ -44,7 +44,7 @@ class _Split:
         self.features = feature_pipeline(CHURN_SPEC, scaling).fit(self.train_raw)
         self.train = encode(self.features, self.train_raw, CHURN_SPEC)
         # A level absent from train is encoded like its column's dropped last level.
-        self.test = encode_rows(self.features, self.test_raw, CHURN_SPEC, unseen="reference")
+        self.test = encode_rows(self.features, self.test_raw, CHURN_SPEC, unseen="as_last_level")
 
     def release(self):
         self.train_raw.unpersist()
@@ -191,7 +191,7 @@ def churn_cross_validated_metrics(spark: SparkSession, data_dir: str, out_dir: s
         try:
             features = feature_pipeline(CHURN_SPEC, "standard").fit(train)
             model = classifier("logistic_regression").fit(encode(features, train, CHURN_SPEC))
-            test = encode_rows(features, rows.where(F.col("__fold") == fold), CHURN_SPEC, unseen="reference")
+            test = encode_rows(features, rows.where(F.col("__fold") == fold), CHURN_SPEC, unseen="as_last_level")
             report = test_report(model.transform(test), "logistic_regression")
             reports.append(small_table(report.withColumn("fold", F.lit(fold)), label="fold-report"))
         finally:

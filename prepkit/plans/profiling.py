@@ -285,7 +285,7 @@ def accounts_correlation_screen(spark: SparkSession, data_dir: str, out_dir: str
 def merchant_category_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of payment amounts per merchant category (approximate quartiles).
 
-    Merchants is a reference table; its size is checked and it is broadcast when small, and
+    Merchants is a lookup table; its size is checked and it is broadcast when small, and
     otherwise heavily used merchants are salted, so no merchant's payments meet in one task.
     """
     payments = read_table(spark, data_dir, "payments").select("merchant_id", "amount")
