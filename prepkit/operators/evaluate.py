@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.vectors import probability_of
-from prepkit.operators.ordered import null_safe_join, running_totals, small_table
+from prepkit.operators.ordered import null_safe_join, running_totals, small_table, work_table
 
 
 def class_one_score(df: DataFrame, col: str) -> Column:
@@ -123,15 +123,6 @@ def binary_counts(df: DataFrame, label_col: str, decision_col: str, group_cols=(
     )
 
 
-def score_counts(df: DataFrame, score_col: str, label_col: str, group_cols=()) -> DataFrame:
-    """Positive and negative counts per group and distinct score (NULL score or label skipped)."""
-    kept = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
-    return kept.groupBy(*group_cols, F.col(score_col).cast("double").alias("score")).agg(
-        F.count_if(F.col(label_col) == 1).alias("pos"),
-        F.count_if(F.col(label_col) != 1).alias("neg"),
-    )
-
-
 def _curve_areas(points: DataFrame, group_cols, local_rows=None) -> DataFrame:
     """ROC and PR trapezoid areas from per-cut-off (pos, neg) counts in descending score order.
 
@@ -164,20 +155,26 @@ def _curve_areas(points: DataFrame, group_cols, local_rows=None) -> DataFrame:
     )
 
 
-def curve_areas(df: DataFrame, score_col: str, label_col: str, group_cols=(), num_bins: int = 0,
-                local_rows: int | None = None) -> DataFrame:
-    """Exact (``num_bins=0``) or down-sampled areas under the ROC and precision-recall curves.
+def score_decision_counts(df: DataFrame, score_col: str, label_col: str, decision_col: str | None = None,
+                          group_cols=()) -> DataFrame:
+    """Positive and negative counts per group, distinct score and decision, written once.
 
-    Label 1 is positive. Equal scores form one step. ``auc_roc`` is NULL when only one class is
-    present and ``auc_pr`` when there is no positive. With ``num_bins`` > 0 and at least
-    2 * num_bins distinct scores, consecutive distinct scores are merged into groups of
-    ``distinct // num_bins`` (the down-sampling of MLlib's binary evaluator), each group taking
-    its lowest score. ``local_rows`` bounds the distinct-score count below which a plain
-    window per group is used (see ``running_totals``). Output ``(group..., n, positives,
-    auc_roc, auc_pr)``.
+    Rows with a NULL score or label are skipped. Curve areas, row counts and confusion counts
+    all follow from this table, so the scored rows are read (and a model applied) once.
     """
+    kept = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
+    dec = F.col(decision_col).cast("int") if decision_col else F.lit(None).cast("int")
+    counts = kept.groupBy(*group_cols, F.col(score_col).cast("double").alias("score"), dec.alias("decision")).agg(
+        F.count_if(F.col(label_col) == 1).alias("pos"),
+        F.count_if(F.col(label_col) != 1).alias("neg"),
+    )
+    return work_table(counts, "score-counts")
+
+
+def areas_from_counts(counts: DataFrame, group_cols=(), num_bins: int = 0, local_rows: int | None = None) -> DataFrame:
+    """``(group..., n, positives, auc_roc, auc_pr)`` from a :func:`score_decision_counts` table."""
     group_cols = list(group_cols)
-    points = score_counts(df, score_col, label_col, group_cols)
+    points = counts.groupBy(*group_cols, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     if num_bins > 0:
         ranks = running_totals(points.withColumn("__one", F.lit(1)), "score", ["__one"], group_cols, descending=True, local_rows=local_rows)
         grouping = F.floor(F.col("total___one") / F.lit(num_bins))
@@ -186,21 +183,58 @@ def curve_areas(df: DataFrame, score_col: str, label_col: str, group_cols=(), nu
             F.min("score").alias("score"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
         ).drop("__chunk")
     areas = _curve_areas(points, group_cols, local_rows)
-    sizes = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull()).groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label_col) == 1).alias("positives")
+    sizes = counts.groupBy(*group_cols).agg(
+        (F.sum("pos") + F.sum("neg")).alias("n"), F.sum("pos").cast("long").alias("positives")
     )
     out = null_safe_join(sizes, small_table(areas, label="curve-areas"), group_cols, "left")
-    return out.select(*group_cols, "n", F.col("positives").cast("long").alias("positives"), "auc_roc", "auc_pr")
+    return out.select(*group_cols, F.col("n").cast("long").alias("n"), "positives", "auc_roc", "auc_pr")
+
+
+def confusion_from_counts(counts: DataFrame, group_cols=()) -> DataFrame:
+    """tp, fp, fn, tn for label 1 with precision, recall, f1 and accuracy, from a
+    :func:`score_decision_counts` table (rows with a NULL decision are not counted)."""
+    dec = F.col("decision")
+    agg = counts.groupBy(*group_cols).agg(
+        F.sum(F.when(dec == 1, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(dec == 1, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(dec == 0, F.col("pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(dec == 0, F.col("neg")).otherwise(0)).alias("tn"),
+    )
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    return agg.select(
+        *group_cols,
+        *[F.col(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")],
+        F.coalesce(F.try_divide(tp.cast("double"), tp + fp), F.lit(0.0)).alias("precision"),
+        F.coalesce(F.try_divide(tp.cast("double"), tp + fn), F.lit(0.0)).alias("recall"),
+        F.coalesce(F.try_divide(tp.cast("double"), tp + (fp + fn) / 2.0), F.lit(0.0)).alias("f1"),
+        F.try_divide((tp + tn).cast("double"), tp + fp + fn + tn).alias("accuracy"),
+    )
+
+
+def curve_areas(df: DataFrame, score_col: str, label_col: str, group_cols=(), num_bins: int = 0,
+                local_rows: int | None = None) -> DataFrame:
+    """Exact (``num_bins=0``) or down-sampled areas under the ROC and precision-recall curves.
+
+    Label 1 is positive. Equal scores form one step. ``auc_roc`` is NULL when only one class is
+    present and ``auc_pr`` when there is no positive. With ``num_bins`` > 0 and at least
+    2 * num_bins distinct scores, consecutive distinct scores are merged into groups of
+    ``distinct // num_bins`` (the down-sampling of MLlib's binary evaluator), each group taking
+    its lowest score. ``local_rows`` bounds the distinct-score count below which a plain
+    window per group is used (see ``running_totals``). Output ``(group..., n, positives,
+    auc_roc, auc_pr)``.
+    """
+    counts = score_decision_counts(df, score_col, label_col, None, group_cols)
+    return areas_from_counts(counts, group_cols, num_bins, local_rows)
 
 
 def binary_report(df: DataFrame, score_col: str, label_col: str, decision_col: str, group_cols=(), num_bins: int = 0) -> DataFrame:
     """Curve areas and label-1 confusion metrics per group, rows with NULL score or label skipped.
 
-    Output ``(group..., n, positives, auc_roc, auc_pr, tp, fp, fn, tn, precision, recall, f1,
-    accuracy)``.
+    One pass over the scored rows builds per-(group, score, decision) counts; everything else
+    is computed from them. Output ``(group..., n, positives, auc_roc, auc_pr, tp, fp, fn, tn,
+    precision, recall, f1, accuracy)``.
     """
     group_cols = list(group_cols)
-    kept = df.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
-    areas = curve_areas(kept, score_col, label_col, group_cols, num_bins)
-    counts = binary_counts(kept, label_col, decision_col, group_cols).drop("n")
-    return null_safe_join(areas, counts, group_cols, "left")
+    counts = score_decision_counts(df, score_col, label_col, decision_col, group_cols)
+    areas = areas_from_counts(counts, group_cols, num_bins)
+    return null_safe_join(areas, confusion_from_counts(counts, group_cols), group_cols, "left")
