@@ -68,7 +68,7 @@ def permutation_buckets(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) ->
 
 
 def permute_columns(df: DataFrame, cols, key: str, repeats: int = 3, seed: int = 0,
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, keep=()) -> DataFrame:
     """Pair each row with the ``cols`` of another row, one shared permutation per repeat.
 
     For repeat r, rows are hashed into ``buckets`` (by default one per million rows, so no
@@ -76,12 +76,15 @@ def permute_columns(df: DataFrame, cols, key: str, repeats: int = 3, seed: int =
     independent hashes of the key, and the row at rank i under the first order takes the
     values of the row at rank i under the second. That is a bijection, so each row is a
     source exactly once; it is reproducible on any partitioning, and about one row per bucket
-    maps to itself. ``key`` must be unique. Output ``(key, rep, cols...)``.
+    maps to itself. ``key`` must be unique. Output ``(key, rep, cols...)``, plus the row's own
+    ``keep`` columns (unpermuted) prefixed ``own_``, which spares a join back to the input.
     """
     cols = list(cols)
+    keep = list(keep)
     if buckets is None:
         buckets = permutation_buckets(df.count())
-    reps = df.select(key, *cols, F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep"))
+    own = [F.col(c).alias(f"own_{c}") for c in keep]
+    reps = df.select(key, *cols, *own, F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep"))
     reps = reps.withColumn(
         "__bucket", F.floor(uniform_draw("permute-bucket", seed, F.col("rep"), F.col(key)) * buckets).cast("int")
     )
@@ -91,9 +94,10 @@ def permute_columns(df: DataFrame, cols, key: str, repeats: int = 3, seed: int =
         F.row_number().over(part.orderBy(uniform_draw("permute-target", seed, F.col("rep"), F.col(key)), F.col(key))).alias("__target"),
         F.row_number().over(part.orderBy(uniform_draw("permute-source", seed, F.col("rep"), F.col(key)), F.col(key))).alias("__source"),
     )
-    targets = ranked.select(key, "rep", "__bucket", F.col("__target").alias("__rank"))
+    targets = ranked.select(key, "rep", "__bucket", F.col("__target").alias("__rank"), *[f"own_{c}" for c in keep])
     sources = ranked.select("rep", "__bucket", F.col("__source").alias("__rank"), *cols)
-    return targets.join(sources, ["rep", "__bucket", "__rank"]).select(key, F.col("rep").cast("int").alias("rep"), *cols)
+    joined = targets.join(sources, ["rep", "__bucket", "__rank"])
+    return joined.select(key, F.col("rep").cast("int").alias("rep"), *cols, *[f"own_{c}" for c in keep])
 
 
 def _f1(scored: DataFrame, label_col: str, threshold: float, group_cols) -> DataFrame:
@@ -117,10 +121,13 @@ def permutation_scores(test: DataFrame, features: PipelineModel, model, spec: Fe
     baseline = _f1(model.transform(encode_rows(features, base, spec, unseen="as_last_level")), label_col, threshold, [])
     baseline = baseline.select(F.lit("baseline").alias("feature"), F.lit(None).cast("int").alias("rep"), "f1")
 
-    permuted = permute_columns(base, cols, key, repeats, seed, buckets).select(
-        key, "rep", *[F.col(c).alias(f"__perm_{i}") for i, c in enumerate(cols)]
+    # Each row comes back with its own label and predictors next to the permuted ones.
+    paired = permute_columns(base, cols, key, repeats, seed, buckets, keep=[label_col] + cols).select(
+        "rep",
+        F.col(f"own_{label_col}").alias(label_col),
+        *[F.col(f"own_{c}").alias(c) for c in cols],
+        *[F.col(c).alias(f"__perm_{i}") for i, c in enumerate(cols)],
     )
-    paired = base.join(permuted, key)
     variants = F.array(
         *[
             F.struct(
