@@ -15,6 +15,7 @@ from prepkit.functions.random import uniform_draw
 from prepkit.operators.encoding import FeatureSpec, encode, encode_rows, feature_pipeline, slot_names, usable_rows
 from prepkit.operators.evaluate import binary_counts, decision
 from prepkit.operators.ordered import small_table, work_table
+from prepkit.operators.parallel import run_parallel
 
 
 # Rows per permutation bucket: each bucket is shuffled inside one task.
@@ -145,7 +146,8 @@ def permutation_scores(test: DataFrame, features: PipelineModel, model, spec: Fe
 
 def permutation_importance(df: DataFrame, estimator, spec: FeatureSpec, key: str, label_col: str = "label",
                            repeats: int = 3, folds: int = 3, seed: int = 2021, threshold: float = 0.5,
-                           permutation_seed: int = 0, scaling: str = "standard") -> DataFrame:
+                           permutation_seed: int = 0, scaling: str = "standard",
+                           parallelism: int | None = None) -> DataFrame:
     """Cross-validated permutation importance of each raw predictor.
 
     Per fold, the feature pipeline and ``estimator`` are fitted on the other folds and the
@@ -155,20 +157,22 @@ def permutation_importance(df: DataFrame, estimator, spec: FeatureSpec, key: str
     folds, by descending mean; NULL when any fold's ratio is undefined (a positive baseline
     over a permuted F1 of 0). Each fold's train rows are cached while
     it is fitted and released afterwards; its small result is collected before the release.
+    Folds run concurrently, ``parallelism`` at a time (all folds by default).
     """
-    spark = df.sparkSession
     rows = usable_rows(df, spec).select(key, label_col, *spec.columns).withColumn("__fold", fold_column(key, folds, seed))
-    results = []
-    for fold in range(folds):
+
+    def run_fold(fold: int) -> DataFrame:
         train = rows.where(F.col("__fold") != fold).drop("__fold").persist(StorageLevel.MEMORY_AND_DISK)
         test = rows.where(F.col("__fold") == fold).drop("__fold")
         try:
             features = feature_pipeline(spec, scaling).fit(train)
-            model = estimator.fit(encode(features, train, spec))
+            model = estimator.copy().fit(encode(features, train, spec))
             scores = permutation_scores(test, features, model, spec, key, label_col, repeats, permutation_seed, threshold)
-            results.append(small_table(scores.withColumn("fold", F.lit(fold)), label="permutation-scores"))
+            return small_table(scores.withColumn("fold", F.lit(fold)), label="permutation-scores")
         finally:
             train.unpersist()
+
+    results = run_parallel(run_fold, range(folds), folds if parallelism is None else parallelism)
     scores = results[0]
     for part in results[1:]:
         scores = scores.unionByName(part)

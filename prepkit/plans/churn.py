@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from prepkit.operators import importance as I
 from prepkit.operators.encoding import encode, encode_rows, feature_pipeline, split_column, usable_rows
 from prepkit.operators.ordered import small_table, work_table
+from prepkit.operators.parallel import run_parallel
 from prepkit.operators.training import classifier, score_or_null, test_report
 from prepkit.plans.common import CHURN_KEY, CHURN_SEED, CHURN_SPEC, churn_rows
 from prepkit.session import run_folder
@@ -92,20 +93,23 @@ def churn_permutation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str, names, threshold: float, folder: str | None) -> DataFrame:
     split = _Split(labelled_rows(spark, data_dir))
-    reports = []
+
+    def fit_one(name: str) -> DataFrame:
+        model = classifier(name).fit(split.train)
+        scored = model.transform(split.test)
+        if folder:
+            model.write().overwrite().save(f"{folder}/model_{name}")
+            scored = write_table(
+                scored.select(CHURN_KEY, "label", vector_to_array("probability", "float64")[1].alias("probability"), F.col("prediction").cast("int").alias("prediction")),
+                f"{folder}/test_predictions_{name}",
+            )
+        return small_table(test_report(scored, name, "label", threshold), label="report")
+
     try:
         if folder:
             split.features.write().overwrite().save(f"{folder}/feature_pipeline")
-        for name in names:
-            model = classifier(name).fit(split.train)
-            scored = model.transform(split.test)
-            if folder:
-                model.write().overwrite().save(f"{folder}/model_{name}")
-                scored = write_table(
-                    scored.select(CHURN_KEY, "label", vector_to_array("probability", "float64")[1].alias("probability"), F.col("prediction").cast("int").alias("prediction")),
-                    f"{folder}/test_predictions_{name}",
-                )
-            reports.append(small_table(test_report(scored, name, "label", threshold), label="report"))
+        # The models share one split and pipeline and are fitted concurrently.
+        reports = run_parallel(fit_one, names, len(names))
     finally:
         split.release()
     out = reports[0]
@@ -183,19 +187,23 @@ def churn_tree_permutation_importance(spark: SparkSession, data_dir: str, out_di
 
 def churn_cross_validated_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 3) -> DataFrame:
     """Three-fold cross-validated test metrics of the churn logistic regression, one row per
-    held-out fold; writes the table. Each fold's train rows are cached while it is fitted."""
+    held-out fold; writes the table. Each fold's train rows are cached while it is fitted, and
+    the folds run concurrently."""
     rows = labelled_rows(spark, data_dir).withColumn("__fold", I.fold_column(CHURN_KEY, folds, CHURN_SEED))
-    reports = []
-    for fold in range(folds):
+
+    def run_fold(fold: int) -> DataFrame:
         train = rows.where(F.col("__fold") != fold).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             features = feature_pipeline(CHURN_SPEC, "standard").fit(train)
             model = classifier("logistic_regression").fit(encode(features, train, CHURN_SPEC))
             test = encode_rows(features, rows.where(F.col("__fold") == fold), CHURN_SPEC, unseen="as_last_level")
             report = test_report(model.transform(test), "logistic_regression")
-            reports.append(small_table(report.withColumn("fold", F.lit(fold)), label="fold-report"))
+            return small_table(report.withColumn("fold", F.lit(fold)), label="fold-report")
         finally:
             train.unpersist()
+
+    # Folds are independent and run concurrently.
+    reports = run_parallel(run_fold, range(folds), folds)
     out = reports[0]
     for part in reports[1:]:
         out = out.unionByName(part)
