@@ -163,3 +163,16 @@ def test_grouped_interval_lists_groups_with_empty_replicates(spark):
     out = {r.g: r for r in P.bootstrap_mean_ci(df, "x", key="id", samples=5, fraction=0.01, group_cols=["g"]).collect()}
     assert set(out) == {"big", "tiny"}
     assert out["tiny"].replicates <= 5 and (out["tiny"].replicates > 0 or out["tiny"].lower is None)
+
+
+def test_count_below_matches_a_linear_count(spark):
+    from prepkit.operators.ordered import count_below
+
+    rnd = random.Random(9)
+    rows = []
+    for _ in range(300):
+        bounds = sorted(rnd.choice([1.0, 2.0, 2.0, 3.0, 5.0, 8.0]) for _ in range(9))
+        rows.append((bounds, float(rnd.randint(0, 9))))
+    df = spark.createDataFrame(rows, "b array<double>, v double")
+    got = [r[0] for r in df.select(count_below(F.col("b"), F.col("v"), 9)).collect()]
+    assert got == [sum(1 for x in b if x < v) for b, v in rows]
