@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.missing import is_float_type, is_missing, missing_to_null
 from prepkit.operators.joins import lookup_join
-from prepkit.operators.ordered import quantiles, small_table
+from prepkit.operators.ordered import attach_row, quantiles, small_table
 from prepkit.operators.profile import long_values
 
 
@@ -37,8 +37,8 @@ def apply_bounds(df: DataFrame, bounds: DataFrame, cols) -> DataFrame:
         *[F.max(F.when(F.col("column_name") == c, F.col("low"))).alias(f"__lo{i}") for i, c in enumerate(cols)],
         *[F.max(F.when(F.col("column_name") == c, F.col("high"))).alias(f"__hi{i}") for i, c in enumerate(cols)],
     )
-    # One row of bounds: broadcasting it is always safe.
-    joined = df.crossJoin(F.broadcast(small_table(wide, max_rows=1)))
+    # One row of bounds, attached as literals.
+    joined = attach_row(df, wide, "left")
     clipped = {}
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")

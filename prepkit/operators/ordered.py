@@ -57,11 +57,30 @@ def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS, label: str = "l
     return work_table(df, label)
 
 
+def attach_row(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of a one-row table (a global statistic) to every row as literals.
+
+    The row is fetched once; Catalyst folds the literals into the expressions that use them.
+    With no row, an inner attach gives no rows and a left attach gives NULLs.
+    """
+    rows = right.limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("attach_row expects a table of at most one row")
+    if not rows:
+        nulls = {f.name: F.lit(None).cast(f.dataType) for f in right.schema.fields}
+        out = left.withColumns(nulls)
+        return out if how == "left" else out.where(F.lit(False))
+    row = rows[0]
+    return left.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in right.schema.fields})
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "left") -> DataFrame:
-    """Join on ``keys`` with NULL matching NULL; keeps the left columns in order, then the right's."""
+    """Join on ``keys`` with NULL matching NULL; keeps the left columns in order, then the right's.
+
+    Without keys the right side must be a one-row table, attached as literals."""
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right)
+        return attach_row(left, right, how)
     renamed = right.select(
         *[F.col(k).alias(f"__rk_{i}") for i, k in enumerate(keys)],
         *[F.col(c) for c in right.columns if c not in keys],

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from prepkit.functions.missing import is_missing, missing_to_null
 from prepkit.functions.random import uniform_draw
 from prepkit.operators.ordered import (
+    attach_row,
     moments_from_values,
     null_safe_join,
     quantiles,
@@ -433,7 +434,7 @@ def distribution_profile(
     base = df.select(missing_to_null(df, col).alias("__v"), *([F.col(key).alias("__key")] if key else [])).where(
         F.col("__v").isNotNull()
     )
-    spread = base.crossJoin(F.broadcast(shape))
+    spread = attach_row(base, shape, "inner")
     # One generated index j per output cell: 0 is the value's histogram bin, 1..points the
     # density grid, then one per replicate. Plain CASE expressions on j stay inside
     # whole-stage code generation (array lambdas would be interpreted per element).

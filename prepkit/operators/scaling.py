@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.operators.correlation import complete_rows
+from prepkit.operators.ordered import attach_row
 
 
 def _complete(df: DataFrame, cols):
@@ -28,7 +29,7 @@ def standardize(df: DataFrame, cols, keep=()) -> DataFrame:
         *[F.avg(F.col(c).cast("double")).alias(f"__m{i}") for i, c in enumerate(cols)],
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"__s{i}") for i, c in enumerate(cols)],
     )
-    joined = df.withColumn("__ok", _complete(df, cols)).crossJoin(F.broadcast(stats))
+    joined = attach_row(df.withColumn("__ok", _complete(df, cols)), stats, "left")
     out = []
     for i, c in enumerate(cols):
         s = F.col(f"__s{i}")
@@ -47,7 +48,7 @@ def minmax_scale(df: DataFrame, cols, keep=()) -> DataFrame:
         *[F.min(F.col(c).cast("double")).alias(f"__lo{i}") for i, c in enumerate(cols)],
         *[F.max(F.col(c).cast("double")).alias(f"__hi{i}") for i, c in enumerate(cols)],
     )
-    joined = df.withColumn("__ok", _complete(df, cols)).crossJoin(F.broadcast(stats))
+    joined = attach_row(df.withColumn("__ok", _complete(df, cols)), stats, "left")
     out = []
     for i, c in enumerate(cols):
         lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")

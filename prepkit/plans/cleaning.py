@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prepkit.operators import clean as CL
 from prepkit.operators import correlation as C
 from prepkit.operators import profile as P
+from prepkit.operators.ordered import attach_row
 from prepkit.plans.common import ACCOUNT_MONEY, ACCOUNT_NUMERIC
 from prepkit.session import run_folder
 from prepkit.sources.sinks import write_table
@@ -50,7 +51,7 @@ def clipped_payment_amount_summary(spark: SparkSession, data_dir: str) -> DataFr
     payments = read_table(spark, data_dir, "payments").select("amount")
     clipped, bounds = CL.winsorize(payments, ["amount"], tail=0.005, rel_error=1e-4)
     stats = P.summary_stats(clipped, ["amount"], rel_error=0)
-    return bounds.select("low", "high").crossJoin(stats.drop("column_name"))
+    return attach_row(bounds.select("low", "high"), stats.drop("column_name"), "left")
 
 
 def _cleaned_accounts(accounts: DataFrame, rel_error: float):
