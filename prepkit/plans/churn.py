@@ -19,7 +19,7 @@ from prepkit.operators import importance as I
 from prepkit.operators.encoding import encode, encode_rows, feature_pipeline, split_column, usable_rows
 from prepkit.operators.ordered import small_table, work_table
 from prepkit.operators.parallel import run_parallel
-from prepkit.operators.training import classifier, score_or_null, test_report
+from prepkit.operators.training import classifier, holdout_report, score_or_null
 from prepkit.plans.common import CHURN_KEY, CHURN_SEED, CHURN_SPEC, churn_rows
 from prepkit.session import run_folder
 from prepkit.sources.sinks import write_table
@@ -103,7 +103,7 @@ def _train(spark: SparkSession, data_dir: str, names, threshold: float, folder:
                 scored.select(CHURN_KEY, "label", vector_to_array("probability", "float64")[1].alias("probability"), F.col("prediction").cast("int").alias("prediction")),
                 f"{folder}/test_predictions_{name}",
             )
-        return small_table(test_report(scored, name, "label", threshold), label="report")
+        return small_table(holdout_report(scored, name, "label", threshold), label="report")
 
     try:
         if folder:
@@ -197,7 +197,7 @@ def churn_cross_validated_metrics(spark: SparkSession, data_dir: str, out_dir: s
             features = feature_pipeline(CHURN_SPEC, "standard").fit(train)
             model = classifier("logistic_regression").fit(encode(features, train, CHURN_SPEC))
             test = encode_rows(features, rows.where(F.col("__fold") == fold), CHURN_SPEC, unseen="as_last_level")
-            report = test_report(model.transform(test), "logistic_regression")
+            report = holdout_report(model.transform(test), "logistic_regression")
             return small_table(report.withColumn("fold", F.lit(fold)), label="fold-report")
         finally:
             train.unpersist()

@@ -18,7 +18,7 @@ from prepkit.operators import clean as CL
 from prepkit.operators import importance as I
 from prepkit.operators import profile as P
 from prepkit.operators.encoding import split_and_prepare, usable_rows
-from prepkit.operators.training import classifier, test_report
+from prepkit.operators.training import classifier, holdout_report
 from prepkit.plans.common import ACCOUNT_MONEY, CHURN_KEY, CHURN_SEED, CHURN_SPEC
 from prepkit.plans.profiling import PAYMENT_NUMERIC
 from prepkit.session import run_folder
@@ -85,7 +85,7 @@ def run_churn_workflow(spark: SparkSession, data_dir: str, out_dir: str | None =
             CHURN_KEY, "label", vector_to_array("probability", "float64")[1].alias("probability"), F.col("prediction").cast("int").alias("prediction")
         ),
     )
-    save("evaluate", "metrics", test_report(predictions, "logistic_regression", "label"))
+    save("evaluate", "metrics", holdout_report(predictions, "logistic_regression", "label"))
 
     save("rank", "coefficients", I.logistic_importance(spark, model, pipeline, CHURN_SPEC))
     save(
