@@ -175,3 +175,48 @@ def test_classifier_comparison_shares_one_split(spark, sf001, out_dir):
     logistic = [r for r in rows if r.model_name == "logistic_regression"][0]
     base = churn.train_churn_model_high_threshold(spark, sf001, threshold=0.5).collect()[0]
     assert (logistic.auc_roc, logistic.precision, logistic.recall) == (base.auc_roc, base.precision, base.recall)
+
+
+def test_usage_slot_correlation_matches_numpy(spark, sf001):
+    import numpy as np
+
+    usage = read_table(spark, sf001, "usage_vectors").toPandas()
+    width = 64
+    dense = []
+    for size, idx, cnt in zip(usage["size"], usage["indices"], usage["counts"]):
+        if idx is None or cnt is None or len(idx) != len(cnt) or len(set(idx)) != len(idx) or any(i < 0 or i >= size for i in idx):
+            continue
+        row = np.zeros(width)
+        row[np.asarray(idx, dtype=int)] = np.asarray(cnt, dtype=float)
+        dense.append(row)
+    data = np.array(dense)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        expected = np.corrcoef(data, rowvar=False)
+    constant = data.std(axis=0) == 0
+    got = {(r.slot_a, r.slot_b): r.corr for r in profiling.usage_slot_correlation(spark, sf001).collect()}
+    for a in range(width):
+        for b in range(width):
+            if constant[a] or constant[b]:
+                assert got[(a, b)] is None
+            else:
+                assert got[(a, b)] == pytest.approx(expected[a, b], abs=1e-9)
+
+
+def test_quality_report_and_merchant_summary_match_pandas(spark, sf001, out_dir):
+    import numpy as np
+
+    pay = read_table(spark, sf001, "payments").toPandas()
+    report = {r.column_name: r for r in profiling.payments_quality_report(spark, sf001, out_dir).collect()}
+    for col in pay.columns:
+        missing = pay[col].isna().sum()
+        assert report[col].n_missing == missing and report[col].n_rows == len(pay)
+    merchants = read_table(spark, sf001, "merchants").toPandas()
+    joined = pay.merge(merchants, on="merchant_id")
+    joined["category"] = joined["category"].fillna("<none>")
+    summary = {(r.category if r.category is not None else "<none>"): r for r in profiling.merchant_category_amounts(spark, sf001).collect()}
+    for cat, part in joined.groupby("category"):
+        vals = part["amount"].dropna()
+        vals = vals[~np.isnan(vals)]
+        r = summary[cat]
+        assert r["count"] == len(vals)
+        assert r.mean == pytest.approx(vals.mean()) and r["min"] == vals.min() and r["max"] == vals.max()
