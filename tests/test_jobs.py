@@ -161,10 +161,20 @@ def test_workflow_writes_every_step(spark, data_root, out_dir):
     assert all(r.rows > 0 for r in summary)
 
 
-def test_feature_jobs_run_without_python_workers(spark, sf001):
-    for job in (features.notes_digit_ratio, features.score_birthday_weeks, features.dense_usage_vectors, scoring.score_decisions):
-        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+def test_jobs_run_without_python_workers(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    jobs = [
+        profiling.accounts_null_profile, profiling.accounts_summary_stats, profiling.payment_amount_summary_exact,
+        profiling.channel_amount_outliers, profiling.payment_amount_histogram, profiling.accounts_income_density,
+        profiling.payment_amount_mean_interval, profiling.income_profile_cropped, profiling.merchant_category_amounts,
+        cleaning.fill_payment_amounts_by_channel, cleaning.clipped_payment_amount_summary,
+        features.notes_digit_ratio, features.notes_punctuation_ratio, features.score_birthday_weeks,
+        features.dense_usage_vectors, features.segment_one_hot, features.standardized_accounts,
+        scoring.score_decisions, scoring.tier_f1, scoring.stored_score_roc_area, scoring.threshold_sweep_by_version,
+    ]
+    for job in jobs:
+        plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan, job.__name__
 
 
 def test_classifier_comparison_shares_one_split(spark, sf001, out_dir):
@@ -220,3 +230,24 @@ def test_quality_report_and_merchant_summary_match_pandas(spark, sf001, out_dir)
         r = summary[cat]
         assert r["count"] == len(vals)
         assert r.mean == pytest.approx(vals.mean()) and r["min"] == vals.min() and r["max"] == vals.max()
+
+
+def test_account_cleaning_round_trip_with_written_bounds(spark, odd_dir, out_dir):
+    import glob
+
+    import numpy as np
+
+    cleaned = cleaning.clean_accounts(spark, odd_dir, out_dir).toPandas().set_index("account_id")
+    folder = glob.glob(f"{out_dir}/account_cleaning-*")[0]
+    bounds = {r.column_name: (r.low, r.high) for r in spark.read.parquet(f"{folder}/bounds").collect()}
+    raw = read_table(spark, odd_dir, "accounts").toPandas().set_index("account_id")
+    segment = raw["segment"].fillna("\u0000none")
+    for col in ("income", "credit_limit", "balance"):
+        lo, hi = bounds[col]
+        clipped = raw[col].astype(float).where(lambda x: x.isna(), raw[col].astype(float).clip(lo, hi))
+        means = clipped.groupby(segment).mean()
+        expected = clipped.where(clipped.notna(), segment.map(means))
+        got = cleaned[col].reindex(expected.index)
+        both_missing = expected.isna() & got.isna()
+        assert (both_missing | np.isclose(got, expected, rtol=1e-12, atol=0)).all()
+    assert list(cleaned.reset_index().columns) == list(raw.reset_index().columns)
