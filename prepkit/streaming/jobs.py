@@ -177,17 +177,21 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def stream_payment_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Payment features computed over payments read as a stream, appended to a feature table."""
+def stream_payment_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payment features computed over payments read as a stream, appended to a feature table.
+
+    ``max_files_per_trigger`` bounds how many newly arrived files one micro-batch takes."""
     folder = run_folder(spark, "stream_payment_enrichment", out_dir)
-    payments = read_stream(spark, table_path(data_dir, "payments"), "payments")
+    payments = read_stream(spark, table_path(data_dir, "payments"), "payments", max_files_per_trigger)
     accounts = read_table(spark, data_dir, "accounts")
     _finish(run_payment_enrichment(payments, accounts, f"{folder}/features", f"{folder}/checkpoint"))
     return read_feature_table(spark, f"{folder}/features")
 
 
 def stream_amount_outliers(spark: SparkSession, data_dir: str, low_fence: float | None = None,
-                           high_fence: float | None = None, out_dir: str | None = None) -> DataFrame:
+                           high_fence: float | None = None, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of payment amounts outside Tukey fences over payments read as a stream.
 
     Without fences given, they are the exact k = 1.5 fences of the stored payment amounts.
@@ -199,22 +203,24 @@ def stream_amount_outliers(spark: SparkSession, data_dir: str, low_fence: float
         low_fence = fences["low_fence"] if low_fence is None else low_fence
         high_fence = fences["high_fence"] if high_fence is None else high_fence
     folder = run_folder(spark, "stream_amount_outlier_monitor", out_dir)
-    payments = read_stream(spark, table_path(data_dir, "payments"), "payments")
+    payments = read_stream(spark, table_path(data_dir, "payments"), "payments", max_files_per_trigger)
     _finish(run_amount_outlier_monitor(payments, low_fence, high_fence, f"{folder}/counts", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/counts")
 
 
-def stream_payment_null_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_payment_null_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Missing-value profile of every payments column over payments read as a stream."""
     folder = run_folder(spark, "stream_null_profile", out_dir)
-    payments = read_stream(spark, table_path(data_dir, "payments"), "payments")
+    payments = read_stream(spark, table_path(data_dir, "payments"), "payments", max_files_per_trigger)
     _finish(run_null_profile(payments, f"{folder}/profile", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/profile")
 
 
-def stream_score_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-version confusion counts of stored decisions over score_log read as a stream."""
     folder = run_folder(spark, "stream_confusion_counts", out_dir)
-    scores = read_stream(spark, table_path(data_dir, "score_log"), "score_log")
+    scores = read_stream(spark, table_path(data_dir, "score_log"), "score_log", max_files_per_trigger)
     _finish(run_confusion_counts(scores, f"{folder}/counts", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/counts")
