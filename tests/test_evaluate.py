@@ -88,3 +88,18 @@ def test_roc_area_is_rank_statistic(spark):
     # A strictly increasing change of the scores leaves it unchanged.
     moved = E.curve_areas(df.withColumn("score", F.exp("score")), "score", "label").collect()[0].auc_roc
     assert moved == pytest.approx(got)
+
+
+def test_grouped_areas_agree_between_sliced_and_one_window_paths(spark):
+    rnd = random.Random(21)
+    rows = []
+    for i in range(6000):
+        group = "big" if i % 4 else rnd.choice(["small", None])
+        label = 1 if rnd.random() < 0.25 else 0
+        rows.append((group, round(rnd.random() * (0.7 if label else 0.5), 3), label))
+    df = spark.createDataFrame(rows, "g string, score double, label int")
+    sliced = {r.g: (r.auc_roc, r.auc_pr, r.n) for r in E.curve_areas(df, "score", "label", ["g"], local_rows=0).collect()}
+    whole = {r.g: (r.auc_roc, r.auc_pr, r.n) for r in E.curve_areas(df, "score", "label", ["g"]).collect()}
+    assert set(sliced) == set(whole) == {"big", "small", None}
+    for g in whole:
+        assert sliced[g] == pytest.approx(whole[g], rel=1e-12)
