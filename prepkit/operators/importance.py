@@ -176,6 +176,17 @@ def permutation_importance(df: DataFrame, estimator, spec: FeatureSpec, key: str
     scores = results[0]
     for part in results[1:]:
         scores = scores.unionByName(part)
+    return importance_from_scores(scores, folds)
+
+
+def importance_from_scores(scores: DataFrame, folds: int) -> DataFrame:
+    """Reduce per-fold permutation scores ``(fold, feature, rep, f1)`` to ``(feature, mean, std)``.
+
+    A fold's ratio is its 'baseline' F1 over the mean F1 of the feature's repeats; 1 when the
+    two are equal (also 0 over 0), NULL when only the permuted F1 is 0. Mean and population
+    standard deviation run over folds and are NULL unless all ``folds`` ratios are defined.
+    Rows are ordered by descending mean, undefined first.
+    """
     baseline = scores.where(F.col("feature") == "baseline").select("fold", F.col("f1").alias("__base"))
     permuted = scores.where(F.col("feature") != "baseline").groupBy("fold", "feature").agg(F.avg("f1").alias("__perm"))
     # Permutation that leaves F1 unchanged has no effect: ratio 1, also when both F1 are 0.

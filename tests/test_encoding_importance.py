@@ -144,3 +144,18 @@ def test_unused_predictor_keeps_baseline_f1(spark, planted):
     for (feature, rep), f1 in scores.items():
         if feature in unused:
             assert f1 == baseline
+
+
+def test_fold_ratios_reduce_to_mean_and_population_std(spark):
+    rows = []
+    for fold, (base, perm) in enumerate([(0.8, 0.4), (0.9, 0.9), (0.6, 0.2)]):
+        rows.append((fold, "baseline", None, base))
+        rows += [(fold, "x", rep, perm) for rep in range(3)]
+        rows += [(fold, "flat", rep, 0.0 if fold == 1 else base) for rep in range(3)]
+    df = spark.createDataFrame(rows, "fold int, feature string, rep int, f1 double")
+    out = {r.feature: (r.mean, r.std) for r in I.importance_from_scores(df, 3).collect()}
+    assert out["x"] == pytest.approx((2.0, 0.816497), abs=1e-6)
+    # A positive baseline over a permuted F1 of 0 leaves the ratio undefined.
+    assert out["flat"] == (None, None)
+    zero = spark.createDataFrame([(0, "baseline", None, 0.0), (0, "y", 0, 0.0)], "fold int, feature string, rep int, f1 double")
+    assert I.importance_from_scores(zero, 1).collect()[0].mean == 1.0
