@@ -104,3 +104,26 @@ def test_average_ranks_through_large_tables_and_hot_values(spark):
 
     expected = pd.DataFrame(rows, columns=["a", "b"]).rank().corr().loc["a", "b"]
     assert got[("a", "b")] == pytest.approx(expected, abs=1e-9)
+
+
+def test_group_mean_imputation_through_the_salted_join(spark):
+    import random
+
+    import pandas as pd
+
+    from prepkit.operators import ordered
+
+    rnd = random.Random(6)
+    # A third of the rows share group 0, and there are more groups than a broadcast allows here.
+    rows = [(i, 0 if i % 3 == 0 else rnd.randint(1, 400), None if rnd.random() < 0.2 else float(rnd.randint(0, 100))) for i in range(9000)]
+    df = spark.createDataFrame(rows, "id long, g long, x double")
+    small = ordered.SMALL_TABLE_ROWS
+    try:
+        ordered.SMALL_TABLE_ROWS = 10
+        got = {r.id: r.x for r in CL.impute_group_mean(df, ["x"], "g").collect()}
+    finally:
+        ordered.SMALL_TABLE_ROWS = small
+    pdf = pd.DataFrame(rows, columns=["id", "g", "x"])
+    expected = pdf["x"].fillna(pdf.groupby("g")["x"].transform("mean"))
+    for i, want in zip(pdf["id"], expected):
+        assert (got[i] is None and pd.isna(want)) or got[i] == pytest.approx(want)
