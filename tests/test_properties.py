@@ -70,3 +70,21 @@ def test_multinomial_coefficients_give_one_row_per_class(spark):
     model = LogisticRegression(labelCol="label", family="multinomial").fit(encode(features, df, spec))
     coef = I.logistic_importance(spark, model, features, spec).collect()
     assert sorted((r.class_index, r.feature) for r in coef) == [(k, f) for k in range(3) for f in ("a", "b")]
+
+
+def test_keyed_results_survive_repartitioning(spark, sf001):
+    from prepkit.sources.tables import read_table
+
+    payments = read_table(spark, sf001, "payments")
+    shuffled = payments.repartition(13)
+    report = P.outlier_report(payments, ["amount"], rel_error=0, group_cols=["channel"])
+    again = P.outlier_report(shuffled, ["amount"], rel_error=0, group_cols=["channel"])
+    assert sorted(map(tuple, report.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+    ci = P.bootstrap_mean_ci(payments, "amount", key="payment_id").collect()[0]
+    ci_again = P.bootstrap_mean_ci(shuffled, "amount", key="payment_id").collect()[0]
+    assert (ci.lower, ci.mean, ci.upper) == pytest.approx((ci_again.lower, ci_again.mean, ci_again.upper), rel=1e-12)
+    accounts = read_table(spark, sf001, "accounts")
+    perm = {(r.account_id, r.rep): (r.income, r.segment) for r in I.permute_columns(accounts, ["income", "segment"], "account_id").collect()}
+    perm_again = {(r.account_id, r.rep): (r.income, r.segment) for r in I.permute_columns(accounts.repartition(7), ["income", "segment"], "account_id").collect()}
+    assert perm.keys() == perm_again.keys()
+    assert all(perm[k] == perm_again[k] or (perm[k][0] != perm[k][0] and perm_again[k][0] != perm_again[k][0]) for k in perm)
