@@ -14,7 +14,7 @@ import pyarrow as pa
 # What separates words: tab, line feed, vertical tab, form feed, carriage return, space.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 # Bytes of text hashed at a time.
-BLOCK = 1 << 21
+BLOCK = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so its powers never vanish modulo 2**64
 
