@@ -28,7 +28,7 @@ REMEMBERED = 200_000
 TEXTS = 500
 
 # Unicode white space, as a character class.
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The split of byte-level BPE: contractions, letters, digits and other signs, each with at most one
 # space before it, and white space.
 _SPLIT = regex.compile(
