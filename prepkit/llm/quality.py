@@ -21,7 +21,7 @@ from prepkit.sources.tables import read_table
 WHITE = r"[\x20\x09-\x0D]"
 # Words in the windows whose repetition inside a text counts.
 WINDOW = 8
-# A document needs this many words, before and after boilerplate is taken away.
+# A document needs this many words.
 MIN_WORDS = 20
 # Words in repeated windows may make up this percentage.
 MAX_REPEATED = 30
@@ -30,7 +30,7 @@ MIN_ORIGINS = 20
 # ...if they also make up this percentage of the documents that hold it.
 MIN_ORIGIN_SHARE = 10
 # A document needs this percentage of its words outside boilerplate.
-MIN_LEFT = 25
+MIN_LEFT = 20
 # Copies of each boilerplate line, over which a line's documents are spread when they look it up.
 SPREAD = 16
 
@@ -40,28 +40,39 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE + "+"), "")
 
 
+def let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, wherever the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def repeated_words(words: Column, size: int = WINDOW) -> Column:
     """How many words lie in windows of ``size`` words found twice or more in ``words``.
 
     Only texts with a repeated window need positions: their windows are sorted by fingerprint, so
     equal ones are neighbours, and the stretches they cover are added up."""
-    last = F.size(words) - size
-    windows = F.when(last > 0, F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(words, i, size))))
-    placed = F.array_sort(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
 
-    def covered(sorted_windows: Column) -> Column:
-        found = F.filter(sorted_windows, lambda x, k: (x["w"] == F.get(sorted_windows, k - 1)["w"]) | F.coalesce(x["w"] == F.get(sorted_windows, k + 1)["w"], F.lit(False)))
-        return F.array_sort(F.transform(found, lambda x: x["i"]))
+    def windows(words: Column) -> Column:
+        last = F.size(words) - size + 1
+        return F.when(last > 1, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, size))))
+
+    def place(windows: Column) -> Column:
+        return F.array_sort(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+
+    def repeated(placed: Column) -> Column:
+        def same(x: Column, k: Column) -> Column:
+            return F.coalesce(x["w"] == F.get(placed, k)["w"], F.lit(False))
+
+        return F.array_sort(F.transform(F.filter(placed, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
 
-    def length(places: Column) -> Column:
+    def covered(places: Column) -> Column:
         gaps = F.transform(places, lambda p, k: F.least(F.coalesce(F.get(places, k + 1) - p, F.lit(size)), F.lit(size)))
         return F.aggregate(gaps, F.lit(0).cast("long"), lambda a, x: a + x)
 
-    def let(value: Column, use) -> Column:
-        """``use(value)`` with ``value`` computed once."""
-        return F.get(F.transform(F.array(value), use), F.lit(0))
+    def count(windows: Column) -> Column:
+        found = F.size(F.array_distinct(windows)) < F.size(windows)
+        return F.when(found, let(let(place(windows), repeated), covered)).otherwise(F.lit(0).cast("long"))
 
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(let(placed, covered), length)).otherwise(F.lit(0).cast("long"))
+    return let(let(words, windows), count)
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -117,7 +128,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return rows.join(boilerplate, "doc_id", "left").withColumn(
         "n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)).cast("long")
-    ).withColumn("kept", ~F.col("base_failed") & (left >= MIN_WORDS) & (100 * left >= MIN_LEFT * F.col("n_words")))
+    ).withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_LEFT * F.col("n_words")))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
