@@ -87,6 +87,21 @@ def word_hashes(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return mix(out), first
 
 
+def stem_hashes(texts: pa.Array, codes: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprints of the first ``size`` bytes of every word (of all of it, if it is shorter)."""
+    data, offsets = text_bytes(texts)
+    starts, first = word_starts(data, offsets, codes)
+    stop = np.repeat(offsets[1:], np.diff(first))
+    total = np.zeros(len(starts), np.uint64)
+    inside = np.ones(len(starts), bool)
+    for k in range(size):
+        inside &= starts + k < stop
+        code = np.where(inside, codes[data[np.minimum(starts + k, len(data) - 1)]], 0)
+        inside &= code != 0
+        total = mix(total + code) if k else code
+    return mix(total + np.uint64(size))
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Fingerprints of every ``size`` consecutive words; those across a text's end are the caller's to skip."""
     n = len(words) - size + 1
