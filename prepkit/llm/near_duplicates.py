@@ -21,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepkit.llm.components import connected_components
@@ -198,6 +198,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def distinct_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`near_duplicates` keeps: one of each group.
+
+    Of rows that repeat an id, one stays; rows without an id all stay."""
+    copies = near_duplicates(docs, size, percent).where("not kept").select("doc_id").distinct()
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")).join(copies, "doc_id", "left_anti")
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    return rows.withColumn("turn", turn).where("turn = 1 or doc_id is null").select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, similarity 0.85 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), size=3, percent=85)

@@ -93,16 +93,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def quality_verdicts(docs: DataFrame) -> DataFrame:
-    """The measures of :func:`text_measures`, ``n_boilerplate_words`` and ``kept`` for every row of
-    ``docs (doc_id, text, source)``, where ``source`` is the host.
-
-    Lines are normalised by dropping case and everything but letters. A null source counts as one
-    host, a null text as empty (and rejected: it has too few words). Rows that repeat an id get the
-    boilerplate of both; rows without an id are judged on their measures only. Other columns are ignored."""
-    measured = text_measures(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("source", F.lit("")).alias("source")))
-    rows = measured.drop("text", "__words", "source")
-
+def _judged(docs: DataFrame) -> DataFrame:
+    """``docs (doc_id, text, source, row)`` with measures and verdict; ``row`` is carried along."""
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("source", F.lit(""))).alias("host"),
                         F.lower("text").alias("text")).where("doc_id is not null and text is not null")
     long_words = F.filter(F.array_distinct(words_of(F.col("text"))), lambda w: F.length(w) > 5)
@@ -126,11 +118,30 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.sum("words").alias("n_boilerplate_words"))
     )
     left = F.col("n_words") - F.col("n_boilerplate_words")
-    return rows.join(boilerplate, "doc_id", "left").withColumn(
+    return text_measures(docs).join(boilerplate, "doc_id", "left").withColumn(
         "n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)).cast("long")
     ).withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_LEFT * F.col("n_words")))
 
 
+def _columns(docs: DataFrame, row: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("source", F.lit("")).alias("source"), row.alias("row"))
+
+
+def quality_verdicts(docs: DataFrame) -> DataFrame:
+    """The measures of :func:`text_measures`, ``n_boilerplate_words`` and ``kept`` for every row of
+    ``docs (doc_id, text, source)``, where ``source`` is the host.
+
+    Lines are normalised by dropping case and everything but letters. A null source counts as one
+    host, a null text as empty (and rejected: it has too few words). Rows that repeat an id get the
+    boilerplate of both; rows without an id are judged on their measures only. Other columns are ignored."""
+    return _judged(_columns(docs, F.lit(True))).drop("row", "text", "source", "__words")
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_verdicts` keeps, with all their columns."""
+    return _judged(_columns(docs, F.struct("*"))).where("kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_verdicts(read_table(spark, data_dir, "documents"))
