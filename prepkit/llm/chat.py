@@ -56,8 +56,9 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))))
     whole = conversations.groupBy("conv_id").agg(turns.alias("turns"))
     places = F.filter(F.sequence(F.lit(1), F.size("turns")), lambda i: (F.get("turns", i - 1)["role"] == "assistant") | (i == F.size("turns")))
-    rows = whole.select(
-        "conv_id", F.transform("turns", lambda t: format_turn(t["role"], t["text"])).alias("marked"), F.posexplode(places).alias("example", "place"))
+    # Turns are marked before the explosion, once per conversation and not once per example.
+    marked = whole.select("conv_id", F.transform("turns", lambda t: format_turn(t["role"], t["text"])).alias("marked"), places.alias("places"))
+    rows = marked.select("conv_id", "marked", F.posexplode("places").alias("example", "place"))
     own = F.get("marked", F.col("place") - 1)
     opening = START + "assistant\n"
     is_reply = F.startswith(own, F.lit(opening))

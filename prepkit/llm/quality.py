@@ -51,18 +51,19 @@ def repeated_words(words: Column, size: int = WINDOW) -> Column:
     Only texts with a repeated window need positions: their windows are sorted by fingerprint, so
     equal ones are neighbours, and the stretches they cover are added up."""
 
-    def windows(words: Column) -> Column:
-        last = F.size(words) - size + 1
-        return F.when(last > 1, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, size))))
+    def windows(hashed: Column) -> Column:
+        # Element by element, since slicing copies the whole array each time.
+        every = F.transform(hashed, lambda h, i: F.xxhash64(h, *[F.get(hashed, i + k) for k in range(1, size)]))
+        return F.when(F.size(hashed) > size, F.slice(every, F.lit(1), F.size(hashed) - size + 1))
 
     def place(windows: Column) -> Column:
-        return F.array_sort(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
+        return F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
 
     def repeated(placed: Column) -> Column:
         def same(x: Column, k: Column) -> Column:
             return F.coalesce(x["w"] == F.get(placed, k)["w"], F.lit(False))
 
-        return F.array_sort(F.transform(F.filter(placed, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
+        return F.sort_array(F.transform(F.filter(placed, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
 
     def covered(places: Column) -> Column:
         gaps = F.transform(places, lambda p, k: F.least(F.coalesce(F.get(places, k + 1) - p, F.lit(size)), F.lit(size)))
@@ -72,7 +73,7 @@ def repeated_words(words: Column, size: int = WINDOW) -> Column:
         found = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(found, let(let(place(windows), repeated), covered)).otherwise(F.lit(0).cast("long"))
 
-    return let(let(words, windows), count)
+    return let(let(F.transform(words, lambda w: F.xxhash64(w)), windows), count)
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -98,10 +99,9 @@ def _judged(docs: DataFrame) -> DataFrame:
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("source", F.lit(""))).alias("host"),
                         F.lower("text").alias("text")).where("doc_id is not null and text is not null")
     long_words = F.filter(F.array_distinct(words_of(F.col("text"))), lambda w: F.length(w) > 5)
-    lines = plain.select(
-        "doc_id", "host", F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))).alias("origin"),
-        F.explode(F.split("text", "\n")).alias("line"),
-    ).select(
+    # The origin is computed before the lines are exploded, or it would be computed for each line.
+    plain = plain.select("doc_id", "host", F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))).alias("origin"), F.split("text", "\n").alias("lines"))
+    lines = plain.select("doc_id", "host", "origin", F.explode("lines").alias("line")).select(
         "doc_id", "host", "origin", F.xxhash64(F.regexp_replace("line", r"[^\p{L}]+", " ")).alias("line"),
         F.size(words_of(F.col("line"))).alias("words"),
     ).where("words > 0")
