@@ -123,14 +123,14 @@ def binary_counts(df: DataFrame, label_col: str, decision_col: str, group_cols=(
     )
 
 
-def _curve_areas(points: DataFrame, group_cols, local_rows=None) -> DataFrame:
+def _curve_areas(points: DataFrame, group_cols) -> DataFrame:
     """ROC and PR trapezoid areas from per-cut-off (pos, neg) counts in descending score order.
 
     Each cut-off's contribution needs only its own counts and the running totals before it:
     ROC adds neg * (tp_before + pos / 2), PR adds (pos / P) * (precision_before + precision) / 2,
     where the curve starts at recall 0 with the first cut-off's precision.
     """
-    cum = running_totals(points, "score", ["pos", "neg"], group_cols, descending=True, local_rows=local_rows)
+    cum = running_totals(points, "score", ["pos", "neg"], group_cols, descending=True)
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
     prec = tp / (tp + fp)
@@ -144,7 +144,7 @@ def _curve_areas(points: DataFrame, group_cols, local_rows=None) -> DataFrame:
         F.when(F.col("pos") > 0, F.col("pos") * (prec0 + prec) / 2.0).otherwise(0.0).alias("__pr"),
     )
     return terms.groupBy(*group_cols).agg(
-        F.try_divide(F.sum("__roc"), (F.first("total_pos") * F.first("total_neg")).cast("double")).alias("__auc_roc"),
+        F.try_divide(F.sum("__roc"), F.first("total_pos").cast("double") * F.first("total_neg").cast("double")).alias("__auc_roc"),
         F.sum("__pr").alias("__pr_sum"),
         F.first("total_pos").alias("__P"),
         F.first("total_neg").alias("__N"),
@@ -171,20 +171,20 @@ def score_decision_counts(df: DataFrame, score_col: str, label_col: str, decisio
     return work_table(counts, "score-counts")
 
 
-def areas_from_counts(counts: DataFrame, group_cols=(), num_bins: int = 0, local_rows: int | None = None) -> DataFrame:
+def areas_from_counts(counts: DataFrame, group_cols=(), num_bins: int = 0) -> DataFrame:
     """``(group..., n, positives, auc_roc, auc_pr)`` from a :func:`score_decision_counts` table."""
     group_cols = list(group_cols)
     points = counts.groupBy(*group_cols, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     if num_bins > 0:
-        ranks = running_totals(points.withColumn("__one", F.lit(1)), "score", ["__one"], group_cols, descending=True, local_rows=local_rows)
-        grouping = F.floor(F.col("total___one") / F.lit(num_bins))
-        chunk = F.when(grouping >= 2, F.floor((F.col("cum___one") - 1) / grouping)).otherwise(F.col("cum___one"))
+        ranks = running_totals(points.withColumn("__one", F.lit(1)), "score", ["__one"], group_cols, descending=True)
+        grouping = F.ceil(F.col("total___one") / F.lit(num_bins))
+        chunk = F.floor((F.col("cum___one") - 1) / grouping)
         points = ranks.groupBy(*group_cols, chunk.alias("__chunk")).agg(
             F.min("score").alias("score"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
         ).drop("__chunk")
-    areas = _curve_areas(points, group_cols, local_rows)
+    areas = _curve_areas(points, group_cols)
     sizes = counts.groupBy(*group_cols).agg(
-        (F.sum("pos") + F.sum("neg")).alias("n"), F.sum("pos").cast("long").alias("positives")
+        F.coalesce(F.sum("pos") + F.sum("neg"), F.lit(0)).alias("n"), F.sum("pos").cast("long").alias("positives")
     )
     out = null_safe_join(sizes, small_table(areas, label="curve-areas"), group_cols, "left")
     return out.select(*group_cols, F.col("n").cast("long").alias("n"), "positives", "auc_roc", "auc_pr")
@@ -211,20 +211,16 @@ def confusion_from_counts(counts: DataFrame, group_cols=()) -> DataFrame:
     )
 
 
-def curve_areas(df: DataFrame, score_col: str, label_col: str, group_cols=(), num_bins: int = 0,
-                local_rows: int | None = None) -> DataFrame:
+def curve_areas(df: DataFrame, score_col: str, label_col: str, group_cols=(), num_bins: int = 0) -> DataFrame:
     """Exact (``num_bins=0``) or down-sampled areas under the ROC and precision-recall curves.
 
     Label 1 is positive. Equal scores form one step. ``auc_roc`` is NULL when only one class is
-    present and ``auc_pr`` when there is no positive. With ``num_bins`` > 0 and at least
-    2 * num_bins distinct scores, consecutive distinct scores are merged into groups of
-    ``distinct // num_bins`` (the down-sampling of MLlib's binary evaluator), each group taking
-    its lowest score. ``local_rows`` bounds the distinct-score count below which a plain
-    window per group is used (see ``running_totals``). Output ``(group..., n, positives,
-    auc_roc, auc_pr)``.
+    present and ``auc_pr`` when there is no positive. With ``num_bins`` > 0, consecutive distinct
+    scores are merged into at most that many groups, each taking its lowest score. Output
+    ``(group..., n, positives, auc_roc, auc_pr)``.
     """
     counts = score_decision_counts(df, score_col, label_col, None, group_cols)
-    return areas_from_counts(counts, group_cols, num_bins, local_rows)
+    return areas_from_counts(counts, group_cols, num_bins)
 
 
 def binary_report(df: DataFrame, score_col: str, label_col: str, decision_col: str, group_cols=(), num_bins: int = 0) -> DataFrame:

@@ -147,12 +147,12 @@ def permutation_scores(test: DataFrame, features: PipelineModel, model, spec: Fe
 def permutation_importance(df: DataFrame, estimator, spec: FeatureSpec, key: str, label_col: str = "label",
                            repeats: int = 3, folds: int = 3, seed: int = 2021, threshold: float = 0.5,
                            permutation_seed: int = 0, scaling: str = "standard",
-                           parallelism: int | None = None) -> DataFrame:
+                           parallelism: int | None = None, unchanged_zero: float | None = 1.0) -> DataFrame:
     """Cross-validated permutation importance of each raw predictor.
 
     Per fold, the feature pipeline and ``estimator`` are fitted on the other folds and the
     held-out rows are scored by :func:`permutation_scores`; the fold ratio is baseline F1 over
-    the mean permuted F1, so 1 means no effect (also when permuting leaves an F1 of 0 at 0).
+    the mean permuted F1, so 1 means no effect (``unchanged_zero`` where permuting leaves an F1 of 0 at 0).
     Output ``(feature, mean, std)``: mean and population standard deviation of the ratios over
     folds, by descending mean; NULL when any fold's ratio is undefined (a positive baseline
     over a permuted F1 of 0). Each fold's train rows are cached while
@@ -176,22 +176,24 @@ def permutation_importance(df: DataFrame, estimator, spec: FeatureSpec, key: str
     scores = results[0]
     for part in results[1:]:
         scores = scores.unionByName(part)
-    return importance_from_scores(scores, folds)
+    return importance_from_scores(scores, folds, unchanged_zero)
 
 
-def importance_from_scores(scores: DataFrame, folds: int) -> DataFrame:
+def importance_from_scores(scores: DataFrame, folds: int, unchanged_zero: float | None = 1.0) -> DataFrame:
     """Reduce per-fold permutation scores ``(fold, feature, rep, f1)`` to ``(feature, mean, std)``.
 
-    A fold's ratio is its 'baseline' F1 over the mean F1 of the feature's repeats; 1 when the
-    two are equal (also 0 over 0), NULL when only the permuted F1 is 0. Mean and population
+    A fold's ratio is its 'baseline' F1 over the mean F1 of the feature's repeats. It is exactly 1
+    when no repeat changed F1, ``unchanged_zero`` for 0 over 0, and NULL when only the permuted F1 is 0. Mean and population
     standard deviation run over folds and are NULL unless all ``folds`` ratios are defined.
     Rows are ordered by descending mean, undefined first.
     """
     baseline = scores.where(F.col("feature") == "baseline").select("fold", F.col("f1").alias("__base"))
-    permuted = scores.where(F.col("feature") != "baseline").groupBy("fold", "feature").agg(F.avg("f1").alias("__perm"))
-    # Permutation that leaves F1 unchanged has no effect: ratio 1, also when both F1 are 0.
-    ratio = F.when(F.col("__perm") == F.col("__base"), F.lit(1.0)).otherwise(F.try_divide(F.col("__base"), F.col("__perm")))
-    ratios = permuted.join(baseline, "fold").withColumn("__ratio", ratio)
+    # Differences from the baseline are averaged, not F1 itself: equal values then give exactly 0.
+    permuted = scores.where(F.col("feature") != "baseline").join(baseline, "fold").groupBy("fold", "feature", "__base").agg(
+        (F.col("__base") + F.avg(F.col("f1") - F.col("__base"))).alias("__perm"))
+    nothing = (F.col("__base") == 0) & (F.col("__perm") == 0)
+    ratio = F.when(nothing, F.lit(unchanged_zero).cast("double")).otherwise(F.try_divide(F.col("__base"), F.col("__perm")))
+    ratios = permuted.withColumn("__ratio", ratio)
     summary = ratios.groupBy("feature").agg(
         F.count("__ratio").alias("__defined"),
         F.avg("__ratio").alias("__mean"),

@@ -74,9 +74,8 @@ def skew_join(big: DataFrame, lookup: DataFrame, keys, how: str = "left", partit
         return null_safe_join(big, lookup, keys, how)
     table = F.create_map(*[x for h, s in splits.items() for x in (F.lit(h), F.lit(s))])
     n_splits = F.coalesce(table[_key_hash(keys)], F.lit(1))
-    # The salt hashes the whole row, so a recomputed task assigns every row the same split.
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted = big.withColumn("__salt", F.pmod(row_hash, n_splits.cast("long")).cast("int"))
+    # Rows are dealt in turn, so identical rows spread too; a recomputed task numbers them alike.
+    salted = big.withColumn("__salt", F.pmod(F.monotonically_increasing_id(), n_splits.cast("long")).cast("int"))
     copies = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), n_splits - 1)))
     return null_safe_join(salted, copies, keys + ["__salt"], how).drop("__salt")
 

@@ -29,8 +29,8 @@ from prepkit.sources.sinks import write_table
 
 # Up to this many rows, a small result table is held on the driver and joined by broadcast.
 SMALL_TABLE_ROWS = 10_000
-# Up to this many rows in total, running totals use one window per group.
-LOCAL_ROWS = 200_000
+# Running totals cut a table into slices of about this many rows.
+SLICE_ROWS = 100_000
 
 
 def work_table(df: DataFrame, label: str = "work") -> DataFrame:
@@ -122,22 +122,18 @@ def running_totals(
     value_cols,
     group_cols=(),
     descending: bool = False,
-    buckets: int = 200,
+    buckets: int | None = None,
     accuracy: int = 10_000,
     materialized: bool = False,
-    local_rows: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` and ``total_<c>`` for every ``c`` in ``value_cols``.
 
     ``cum_<c>`` sums ``c`` over the rows of the same group whose ``order_col`` comes at or
     before this row's (ascending, or descending when asked); ``total_<c>`` sums the whole
     group. ``order_col`` must be numeric, non-NULL and unique within a group (aggregate by it
-    first). ``buckets`` sets how many slices each group is cut into. Pass
+    first). ``buckets`` sets how many slices each group is cut into
+    (default: one per ``SLICE_ROWS`` rows of the table, two at least). Pass
     ``materialized=True`` when ``df`` was just read from storage, so it is not written again.
-
-    When the input has at most ``local_rows`` rows (default ``LOCAL_ROWS``; counted, not
-    assumed), each group is small enough for a plain window; otherwise the sliced
-    computation runs.
     """
     group_cols = list(group_cols)
     value_cols = list(value_cols)
@@ -145,15 +141,8 @@ def running_totals(
     base = df.withColumn("__key", key)
     if not materialized:
         base = work_table(base, "sorted-values")
-    if base.count() <= (LOCAL_ROWS if local_rows is None else local_rows):
-        upto = Window.partitionBy(*group_cols).orderBy("__key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*group_cols)
-        return base.select(
-            *df.columns,
-            *[F.sum(c).over(upto).alias(f"cum_{c}") for c in value_cols],
-            *[F.sum(c).over(whole).alias(f"total_{c}") for c in value_cols],
-        )
-
+    if buckets is None:
+        buckets = max(2, -(-base.count() // SLICE_ROWS))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = base.groupBy(*group_cols).agg(
         F.percentile_approx("__key", probs, accuracy).alias("__bounds")
@@ -202,8 +191,7 @@ def value_table(df: DataFrame, value_col: str, group_cols=()) -> DataFrame:
     return work_table(counts, "value-counts")
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int = 200,
-                    local_rows: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int | None = None) -> DataFrame:
     """Exact quantiles as observed values, per group; NULL and NaN skipped.
 
     For each ``q`` the result is the value at sorted position max(1, ceil(q * n)) among the
@@ -211,16 +199,15 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets
     one value: the group columns, ``n`` and ``quantiles`` (an array in the order of ``probs``).
     Memory per task is bounded by one slice of distinct values, not by the group size.
     """
-    return quantiles_from_values(value_table(df, value_col, group_cols), probs, group_cols, buckets, local_rows)
+    return quantiles_from_values(value_table(df, value_col, group_cols), probs, group_cols, buckets)
 
 
-def quantiles_from_values(values: DataFrame, probs, group_cols=(), buckets: int = 200,
-                          local_rows: int | None = None) -> DataFrame:
+def quantiles_from_values(values: DataFrame, probs, group_cols=(), buckets: int | None = None) -> DataFrame:
     """:func:`exact_quantiles` from a :func:`value_table`."""
     group_cols = list(group_cols)
     probs = [float(q) for q in probs]
     present = values.where(F.col("__v").isNotNull())
-    cum = running_totals(present, "__v", ["__n"], group_cols, buckets=buckets, materialized=True, local_rows=local_rows)
+    cum = running_totals(present, "__v", ["__n"], group_cols, buckets=buckets, materialized=True)
     # A value answers quantile i when its run of sorted positions covers the target rank.
     before, upto = F.col("cum___n") - F.col("__n"), F.col("cum___n")
     covers = [

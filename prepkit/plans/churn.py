@@ -168,21 +168,23 @@ def churn_logistic_importance(spark: SparkSession, data_dir: str, out_dir: str |
     return write_table(I.logistic_importance(spark, model, features, CHURN_SPEC), f"{folder}/ranking")
 
 
-def _permutation_importance(spark, data_dir, estimator, job, out_dir):
+def _permutation_importance(spark, data_dir, estimator, job, out_dir, unchanged_zero):
     rows = labelled_rows(spark, data_dir)
-    result = I.permutation_importance(rows, estimator, CHURN_SPEC, CHURN_KEY, "label", repeats=3, folds=3, seed=CHURN_SEED)
+    result = I.permutation_importance(rows, estimator, CHURN_SPEC, CHURN_KEY, "label", repeats=3, folds=3, seed=CHURN_SEED,
+                                      unchanged_zero=unchanged_zero)
     return write_table(result, run_folder(spark, job, out_dir)).orderBy(F.col("mean").desc_nulls_first(), "feature")
 
 
 def churn_permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validated (3 folds, 3 repeats) permutation importance of each raw churn predictor
-    for the logistic regression; writes the importance table."""
-    return _permutation_importance(spark, data_dir, LogisticRegression(labelCol="label"), "churn_permutation_importance", out_dir)
+    for the logistic regression; writes the importance table. An F1 of 0 has no ratio."""
+    return _permutation_importance(spark, data_dir, LogisticRegression(labelCol="label"), "churn_permutation_importance", out_dir, None)
 
 
 def churn_tree_permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same cross-validated permutation importance for a default decision tree."""
-    return _permutation_importance(spark, data_dir, DecisionTreeClassifier(labelCol="label"), "tree_permutation_importance", out_dir)
+    """The same cross-validated permutation importance for a default decision tree. A predictor that the
+    tree never uses has ratio 1, even where F1 is 0."""
+    return _permutation_importance(spark, data_dir, DecisionTreeClassifier(labelCol="label"), "tree_permutation_importance", out_dir, 1.0)
 
 
 def churn_cross_validated_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 3) -> DataFrame:

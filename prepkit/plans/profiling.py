@@ -17,6 +17,7 @@ from prepkit.functions.vectors import sparse_to_dense
 from prepkit.operators import correlation as C
 from prepkit.operators import profile as P
 from prepkit.operators.joins import lookup_join
+from prepkit.operators.ordered import work_table
 from prepkit.plans.common import ACCOUNT_CORRELATED, ACCOUNT_MONEY, ACCOUNT_NUMERIC
 from prepkit.session import run_folder
 from prepkit.sources.sinks import write_table
@@ -134,9 +135,9 @@ def channel_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_amount_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile interval (95%) of the mean payment amount from 50 subsamples of 10%.
 
-    Draws hash the payment id, so the interval repeats on any partitioning.
+    Every row is drawn for itself, so the copies of a payment delivered twice are independent.
     """
-    out = P.bootstrap_mean_ci(read_table(spark, data_dir, "payments"), "amount", key="payment_id",
+    out = P.bootstrap_mean_ci(read_table(spark, data_dir, "payments"), "amount",
                               fraction=0.1, samples=50, confidence=0.95, seed=0)
     return out.select("lower", "mean", "upper")
 
@@ -214,7 +215,7 @@ def payment_amount_profile(spark: SparkSession, data_dir: str, out_dir: str | No
     """Summary, histogram, density and 95% subsampled mean interval of payment amounts, as the
     long table behind a distribution plot, written as a table."""
     payments = read_table(spark, data_dir, "payments")
-    profile = P.distribution_profile(payments, "amount", key="payment_id", confidence=0.95)
+    profile = P.distribution_profile(payments, "amount", confidence=0.95)
     return write_table(profile, run_folder(spark, "payment_amount_profile", out_dir))
 
 
@@ -307,13 +308,15 @@ def payments_quality_report(spark: SparkSession, data_dir: str, out_dir: str | N
 def usage_slot_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation between the slots of densified product-usage vectors.
 
-    Vectors are padded with zeros to the largest declared size; invalid vectors are skipped.
+    Vectors are padded with zeros to the largest declared size; invalid vectors are skipped. A slot
+    that never varies has no correlation, not even with itself.
     """
     usage = read_table(spark, data_dir, "usage_vectors")
     max_size = usage.agg(F.max("size")).head()[0]
     dense = usage.select(
-        sparse_to_dense(F.col("size"), F.col("indices"), F.col("counts"), "double", max_size=max_size).alias("dense")
+        sparse_to_dense(F.col("size"), F.col("indices"), F.col("counts"), "float", max_size=max_size).cast("array<double>").alias("dense")
     ).where(F.col("dense").isNotNull())
+    dense = work_table(dense, "dense-usage")
     width = dense.agg(F.max(F.size("dense"))).head()[0] or 0
     padded = dense.select(
         F.concat("dense", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("dense"))).alias("dense")
@@ -321,8 +324,12 @@ def usage_slot_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = padded.select(array_to_vector("dense").alias("__vec"))
     from pyspark.ml.stat import Correlation
 
-    row = Correlation.corr(vectors, "__vec", "pearson").head() if width else None
-    return C.matrix_to_long(spark, row, list(range(width)), T.IntegerType(), "slot_a", "slot_b")
+    if not width:
+        return C.matrix_to_long(spark, None, [], T.IntegerType(), "slot_a", "slot_b")
+    slots = [F.get("dense", F.lit(i)) for i in range(width)]
+    varying = padded.agg(F.array(*[F.min(s) < F.max(s) for s in slots])).head()[0]
+    row = Correlation.corr(vectors, "__vec", "pearson").head()
+    return C.matrix_to_long(spark, row, list(range(width)), T.IntegerType(), "slot_a", "slot_b", varying)
 
 
 def _currency_code():

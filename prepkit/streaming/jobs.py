@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,7 +77,9 @@ def read_feature_table(spark: SparkSession, sink: str) -> DataFrame:
     """The feature table written by :func:`run_payment_enrichment` (empty before any batch)."""
     try:
         return spark.read.schema(FEATURE_SCHEMA + ", batch bigint").parquet(sink).drop("batch")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], FEATURE_SCHEMA)
 
 
@@ -200,8 +203,9 @@ def stream_amount_outliers(spark: SparkSession, data_dir: str, low_fence: float
         from prepkit.operators.profile import outlier_report
 
         fences = outlier_report(read_table(spark, data_dir, "payments"), ["amount"], k=1.5, rel_error=0).head()
-        low_fence = fences["low_fence"] if low_fence is None else low_fence
-        high_fence = fences["high_fence"] if high_fence is None else high_fence
+        if fences is not None:  # without stored payments there are no fences, and nothing lies outside
+            low_fence = fences["low_fence"] if low_fence is None else low_fence
+            high_fence = fences["high_fence"] if high_fence is None else high_fence
     folder = run_folder(spark, "stream_amount_outlier_monitor", out_dir)
     payments = read_stream(spark, table_path(data_dir, "payments"), "payments", max_files_per_trigger)
     _finish(run_amount_outlier_monitor(payments, low_fence, high_fence, f"{folder}/counts", f"{folder}/checkpoint"))

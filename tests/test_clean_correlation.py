@@ -83,7 +83,7 @@ def test_average_ranks_through_large_tables_and_hot_values(spark):
     # Half of the rows share one value of b; a has far more distinct values than a broadcast allows.
     rows = [(float(rnd.randint(0, 50000)), 1.0 if i % 2 else float(rnd.randint(0, 9))) for i in range(30000)]
     df = spark.createDataFrame(rows, "a double, b double")
-    small, local = ordered.SMALL_TABLE_ROWS, ordered.LOCAL_ROWS
+    small, slice_rows = ordered.SMALL_TABLE_ROWS, ordered.SLICE_ROWS
     seen = []
     original = joins.skew_join
 
@@ -92,11 +92,11 @@ def test_average_ranks_through_large_tables_and_hot_values(spark):
         return original(*args, **kwargs)
 
     try:
-        ordered.SMALL_TABLE_ROWS, ordered.LOCAL_ROWS = 5, 0
+        ordered.SMALL_TABLE_ROWS, ordered.SLICE_ROWS = 5, 50
         joins.skew_join = watched
         got = {(r.feature_a, r.feature_b): r.corr for r in C.correlation_matrix(df, ["a", "b"], "spearman").collect()}
     finally:
-        ordered.SMALL_TABLE_ROWS, ordered.LOCAL_ROWS = small, local
+        ordered.SMALL_TABLE_ROWS, ordered.SLICE_ROWS = small, slice_rows
         joins.skew_join = original
     # Both rank tables went through the salted join, and the value 1.0 of b was split.
     assert len(seen) == 2 and any(seen)

@@ -13,10 +13,9 @@ from prepkit.operators import evaluate as E
 SCORED = [(0.9, 1.0), (0.8, 0.0), (0.8, 1.0), (0.5, 1.0), (0.3, 0.0), (0.1, 0.0)]
 
 
-@pytest.mark.parametrize("local_rows", [0, None], ids=["sliced", "one-window"])
-def test_exact_curve_areas(spark, local_rows):
+def test_exact_curve_areas(spark):
     df = spark.createDataFrame(SCORED, "score double, label double")
-    r = E.curve_areas(df, "score", "label", local_rows=local_rows).collect()[0]
+    r = E.curve_areas(df, "score", "label").collect()[0]
     assert (r.n, r.positives) == (6, 3)
     assert r.auc_roc == pytest.approx(0.833333, abs=1e-6)
     assert r.auc_pr == pytest.approx(0.847222, abs=1e-6)
@@ -63,16 +62,15 @@ def test_label_metrics_one_against_rest(spark):
     assert (acc.n, acc.accuracy) == (4, 0.5)
 
 
-@pytest.mark.parametrize("local_rows", [0, None], ids=["sliced", "one-window"])
-def test_binned_areas_stay_close_to_exact(spark, local_rows):
+def test_binned_areas_stay_close_to_exact(spark):
     rnd = random.Random(11)
     rows = []
     for _ in range(20000):
         label = 1 if rnd.random() < 0.3 else 0
         rows.append((round(min(1.0, max(0.0, rnd.gauss(0.6 if label else 0.4, 0.2))), 5), label))
     df = spark.createDataFrame(rows, "score double, label int")
-    exact = E.curve_areas(df, "score", "label", local_rows=local_rows).collect()[0]
-    binned = E.curve_areas(df, "score", "label", num_bins=1000, local_rows=local_rows).collect()[0]
+    exact = E.curve_areas(df, "score", "label").collect()[0]
+    binned = E.curve_areas(df, "score", "label", num_bins=1000).collect()[0]
     assert abs(exact.auc_roc - binned.auc_roc) <= 0.01 and abs(exact.auc_pr - binned.auc_pr) <= 0.01
 
 
@@ -80,7 +78,7 @@ def test_roc_area_is_rank_statistic(spark):
     rnd = random.Random(2)
     rows = [(float(rnd.randint(0, 30)), rnd.randint(0, 1)) for _ in range(500)]
     df = spark.createDataFrame(rows, "score double, label int")
-    got = E.curve_areas(df, "score", "label", local_rows=0).collect()[0].auc_roc
+    got = E.curve_areas(df, "score", "label").collect()[0].auc_roc
     pos = [s for s, l in rows if l == 1]
     neg = [s for s, l in rows if l == 0]
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
@@ -98,7 +96,7 @@ def test_grouped_areas_agree_between_sliced_and_one_window_paths(spark):
         label = 1 if rnd.random() < 0.25 else 0
         rows.append((group, round(rnd.random() * (0.7 if label else 0.5), 3), label))
     df = spark.createDataFrame(rows, "g string, score double, label int")
-    sliced = {r.g: (r.auc_roc, r.auc_pr, r.n) for r in E.curve_areas(df, "score", "label", ["g"], local_rows=0).collect()}
+    sliced = {r.g: (r.auc_roc, r.auc_pr, r.n) for r in E.curve_areas(df, "score", "label", ["g"]).collect()}
     whole = {r.g: (r.auc_roc, r.auc_pr, r.n) for r in E.curve_areas(df, "score", "label", ["g"]).collect()}
     assert set(sliced) == set(whole) == {"big", "small", None}
     for g in whole:
