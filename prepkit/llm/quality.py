@@ -6,8 +6,8 @@ documents that hold it; a document that has little text left without them is rej
 
 Copies must not count against each other: a good text copied a hundred times would otherwise turn
 all its own lines into boilerplate and vanish altogether. Documents are therefore counted by
-origin, the smallest fingerprint among a text's longer words, which copies and edited copies
-share. Everything runs as built-in Spark expressions.
+origin, the smallest and largest fingerprint among a text's longer words, which most edited copies
+share and other texts with the same boilerplate don't. Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ MAX_REPEATED = 30
 # Distinct origins on one host from which a line counts as boilerplate...
 MIN_ORIGINS = 20
 # ...if they also make up this percentage of the documents that hold it.
-MIN_ORIGIN_SHARE = 10
+MIN_ORIGIN_SHARE = 40
 # A document needs this percentage of its words outside boilerplate.
 MIN_LEFT = 20
 # Copies of each boilerplate line, over which a line's documents are spread when they look it up.
@@ -100,7 +100,7 @@ def _judged(docs: DataFrame) -> DataFrame:
                         F.lower("text").alias("text")).where("doc_id is not null and text is not null")
     long_words = F.filter(F.array_distinct(words_of(F.col("text"))), lambda w: F.length(w) > 5)
     # The origin is computed before the lines are exploded, or it would be computed for each line.
-    plain = plain.select("doc_id", "host", F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))).alias("origin"), F.split("text", "\n").alias("lines"))
+    plain = plain.select("doc_id", "host", F.transform(long_words, lambda w: F.xxhash64(w)).alias("marks"), F.split("text", "\n").alias("lines")).withColumn("origin", F.xxhash64(F.array_min("marks"), F.array_max("marks")))
     lines = plain.select("doc_id", "host", "origin", F.explode("lines").alias("line")).select(
         "doc_id", "host", "origin", F.xxhash64(F.regexp_replace("line", r"[^\p{L}]+", " ")).alias("line"),
         F.size(words_of(F.col("line"))).alias("words"),
