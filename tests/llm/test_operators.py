@@ -61,7 +61,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 
 def test_quality_rules(spark):
-    base = texts(2, 60, 40)
+    base = [texts(1000 + n, 1, 40)[0] for n in range(60)]  # a vocabulary each
     menu = texts(12, 1, 40)[0]
     rows = [(n, f"{t}\n{menu}") for n, t in enumerate(base)] + [(100, menu + "\nfew words"), (101, "again and " * 50), (102, None), (103, ""), (None, base[0])]
     rows += [(200 + n, " ".join(texts(3, 1, 50)) + f" end{n}") for n in range(40)]  # edited copies of one good text
