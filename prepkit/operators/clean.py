@@ -69,7 +69,7 @@ def impute_group_mean(df: DataFrame, cols, by) -> DataFrame:
     cols = list(cols)
     by = [by] if isinstance(by, str) else list(by)
     means = df.groupBy(*by).agg(*[F.avg(missing_to_null(df, c)).alias(f"__mean{i}") for i, c in enumerate(cols)])
-    joined = lookup_join(df, means, by, "left")
+    joined = lookup_join(df, small_table(means, label="group-means"), by, "left")
     filled = {
         c: F.when(is_missing(df, c), F.col(f"__mean{i}")).otherwise(F.col(c).cast("double"))
         for i, c in enumerate(cols)

@@ -70,7 +70,7 @@ def average_ranks(df: DataFrame, cols, with_distinct: bool = False):
     from prepkit.operators.profile import long_values
 
     cols = list(cols)
-    values = value_table(long_values(df, cols), "value", ["column_name"]).where(F.col("__v").isNotNull())
+    values = value_table(long_values(df, cols), "value", ["column_name"])
     ranks = running_totals(values, "__v", ["__n"], ["column_name"], materialized=True)
     ranks = work_table(
         ranks.select("column_name", "__v", "__n", "total___n", (F.col("cum___n") - (F.col("__n") - 1) / 2.0).alias("__rank")),

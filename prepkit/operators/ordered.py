@@ -20,6 +20,7 @@ from __future__ import annotations
 import decimal
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from prepkit.sources.sinks import write_table
 SMALL_TABLE_ROWS = 10_000
 # Running totals cut a table into slices of about this many rows.
 SLICE_ROWS = 100_000
+# Accuracy of the sketch that brackets exact quantiles: its ranks are off by at most 1 / accuracy of the rows.
+BRACKET_ACCURACY = 10_000
 
 
 def work_table(df: DataFrame, label: str = "work") -> DataFrame:
@@ -49,12 +52,18 @@ def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS, label: str = "l
 
     If it has at most ``max_rows`` rows it comes back as a local table with a broadcast hint:
     its size is then checked, not assumed. A larger result is written to the checkpoint folder
-    and joined by shuffle instead, where adaptive execution splits skewed keys.
+    and joined by shuffle instead, where adaptive execution splits skewed keys. What the check has
+    computed is kept until then.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-    return work_table(df, label)
+    kept = df.persist() if df.storageLevel == StorageLevel.NONE else None
+    try:
+        rows = df.limit(max_rows + 1).collect()
+        if len(rows) <= max_rows:
+            return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+        return work_table(df, label)
+    finally:
+        if kept is not None:
+            kept.unpersist()
 
 
 def attach_row(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -179,79 +188,77 @@ def running_totals(
 
 
 def value_table(df: DataFrame, value_col: str, group_cols=()) -> DataFrame:
-    """One row per group and distinct value with its count ``__n``, written once.
-
-    Missing values (NULL, NaN) are counted in a row with ``__v`` NULL. This table holds
-    everything exact statistics need (counts, moments, quantiles, outlier counts), so the raw
-    data is read once; repeated values collapse in the map-side partial aggregation.
-    """
-    group_cols = list(group_cols)
-    vals = df.select(*group_cols, missing_to_null(df, value_col).alias("__v"))
-    counts = vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__n"))
-    return work_table(counts, "value-counts")
+    """One row per group and distinct non-missing value ``__v`` with its count ``__n``, written once.
+
+    Repeated values collapse in the map-side partial aggregation."""
+    vals = df.select(*group_cols, missing_to_null(df, value_col).alias("__v")).where(F.col("__v").isNotNull())
+    return work_table(vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__n")), "value-counts")
+
+
+def bracket_edges(probs, margin: float) -> list[float]:
+    """The ends of intervals that reach ``margin`` to both sides of each probability; overlapping ones are merged."""
+    spans: list[list[float]] = []
+    for q in sorted(probs):
+        low, high = max(0.0, q - margin), min(1.0, q + margin)
+        if spans and low <= spans[-1][1]:
+            spans[-1][1] = high
+        else:
+            spans.append([low, high])
+    return [edge for span in spans for edge in span]
+
+
+def values_near_quantiles(df: DataFrame, value_col: str, probs, group_cols, margin: float) -> DataFrame:
+    """A :func:`value_table` in which only values near the quantiles stand for themselves.
+
+    A sketch brackets each quantile. Values outside the brackets are rounded up to the next edge,
+    which changes no running count at a value that is kept, so that only the few values inside
+    brackets are shuffled. ``__lower`` counts the rows of ``__n`` that were rounded up."""
+    vals = df.select(*group_cols, missing_to_null(df, value_col).alias("__v")).where(F.col("__v").isNotNull())
+    ends = bracket_edges(probs, margin)
+    sketched = F.percentile_approx("__v", ends, BRACKET_ACCURACY)
+    edges = small_table(vals.groupBy(*group_cols).agg(F.array_append(sketched, F.max("__v")).alias("__edges")), label="brackets")
+    # An odd number of edges below a value puts it inside a bracket.
+    below = count_below(F.col("__edges"), F.col("__v"), len(ends))
+    rounded = null_safe_join(vals, edges, group_cols, "inner").withColumn("__below", below).withColumn(
+        "__to", F.when(F.col("__below") % 2 == 1, F.col("__v")).otherwise(F.get("__edges", F.col("__below")))
+    )
+    counts = rounded.groupBy(*group_cols, "__to").agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(F.col("__v") < F.col("__to")).alias("__lower")
+    )
+    return work_table(counts.withColumnRenamed("__to", "__v"), "values-near-quantiles")
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), buckets: int | None = None,
+                    margin: float = 2.0 / BRACKET_ACCURACY) -> DataFrame:
     """Exact quantiles as observed values, per group; NULL and NaN skipped.
 
     For each ``q`` the result is the value at sorted position max(1, ceil(q * n)) among the
     group's n non-missing values, never interpolated. Returns one row per group with at least
     one value: the group columns, ``n`` and ``quantiles`` (an array in the order of ``probs``).
-    Memory per task is bounded by one slice of distinct values, not by the group size.
-    """
-    return quantiles_from_values(value_table(df, value_col, group_cols), probs, group_cols, buckets)
 
-
-def quantiles_from_values(values: DataFrame, probs, group_cols=(), buckets: int | None = None) -> DataFrame:
-    """:func:`exact_quantiles` from a :func:`value_table`."""
+    Two passes read the rows: one sketches brackets ``margin`` to both sides of each quantile, one
+    counts the values inside them. Should a quantile lie outside its bracket, all values are counted.
+    """
     group_cols = list(group_cols)
     probs = [float(q) for q in probs]
-    present = values.where(F.col("__v").isNotNull())
-    cum = running_totals(present, "__v", ["__n"], group_cols, buckets=buckets, materialized=True)
-    # A value answers quantile i when its run of sorted positions covers the target rank.
-    before, upto = F.col("cum___n") - F.col("__n"), F.col("cum___n")
-    covers = [
-        F.when((exact_rank(q, F.col("total___n")) > before) & (exact_rank(q, F.col("total___n")) <= upto), F.lit(i))
-        for i, q in enumerate(probs)
-    ]
-    hit = cum.withColumn("__hits", F.array_compact(F.array(*covers))).where(F.size("__hits") > 0)
-    picked = hit.select(*group_cols, "total___n", "__v", F.explode("__hits").alias("__i"))
-    return picked.groupBy(*group_cols).agg(
+    near = values_near_quantiles(df, value_col, probs, group_cols, margin)
+    found = small_table(_quantiles_from_values(near, probs, group_cols, buckets), label="quantiles")
+    if not found.where("__outside").isEmpty():
+        values = value_table(df, value_col, group_cols).withColumn("__lower", F.lit(0))
+        found = _quantiles_from_values(values, probs, group_cols, buckets)
+    return found.drop("__outside")
+
+
+def _quantiles_from_values(values: DataFrame, probs: list[float], group_cols: list[str], buckets: int | None) -> DataFrame:
+    cum = running_totals(values, "__v", ["__n"], group_cols, buckets=buckets, materialized=True)
+    ranks = F.array(*[exact_rank(q, F.col("total___n")) for q in probs])
+    # A value answers a quantile when its run of sorted positions covers the target rank.
+    before = F.col("cum___n") - F.col("__n")
+    hit = cum.select("*", F.posexplode(ranks).alias("__i", "__rank")).where((F.col("__rank") > before) & (F.col("__rank") <= F.col("cum___n")))
+    return hit.groupBy(*group_cols).agg(
         F.first("total___n").alias("n"),
-        F.array(*[F.max(F.when(F.col("__i") == j, F.col("__v"))) for j in range(len(probs))]).alias(
-            "quantiles"
-        ),
-    )
-
-
-def moments_from_values(values: DataFrame, group_cols=()) -> DataFrame:
-    """Count, mean, sample stddev (NULL below 2 values), min and max of non-missing values, and
-    the row count including missing ones, from a :func:`value_table`.
-
-    The deviation is summed around the group mean in a second pass over the (small) value
-    table, which keeps it accurate when the mean is large against the spread.
-    """
-    group_cols = list(group_cols)
-    v, n = F.col("__v"), F.col("__n")
-    first = values.groupBy(*group_cols).agg(
-        F.sum(n).alias("n_rows"),
-        F.sum(F.when(v.isNotNull(), n).otherwise(0)).alias("count"),
-        F.try_divide(F.sum(v * n), F.sum(F.when(v.isNotNull(), n))).alias("mean"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    )
-    first = small_table(first, label="moments")
-    spread = null_safe_join(values.where(v.isNotNull()), first.select(*group_cols, "mean"), group_cols, "inner")
-    squares = spread.groupBy(*group_cols).agg(F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))).alias("__ss"))
-    out = null_safe_join(first, small_table(squares, label="squares"), group_cols, "left")
-    return out.select(
-        *group_cols,
-        F.col("n_rows").cast("long").alias("n_rows"),
-        F.col("count").cast("long").alias("count"),
-        "mean",
-        F.when(F.col("count") >= 2, F.sqrt(F.col("__ss") / (F.col("count") - 1))).alias("stddev"),
-        "min",
-        "max",
+        F.array(*[F.max(F.when(F.col("__i") == i, F.col("__v"))) for i in range(len(probs))]).alias("quantiles"),
+        F.max(F.col("__rank") <= before + F.col("__lower")).alias("__outside"),
     )
 
 

@@ -17,12 +17,10 @@ from prepkit.functions.missing import is_missing, missing_to_null
 from prepkit.functions.random import uniform_draw
 from prepkit.operators.ordered import (
     attach_row,
-    moments_from_values,
+    exact_quantiles,
     null_safe_join,
     quantiles,
-    quantiles_from_values,
     small_table,
-    value_table,
 )
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -45,6 +43,23 @@ def _position(cols) -> Column:
     return mapping[F.col("column_name")]
 
 
+def _every_column(stats: DataFrame, cols, group_cols=()) -> DataFrame:
+    """Statistics with a row for every column, NULL where an empty table gave none. With groups,
+    an empty table has no group and stays without rows."""
+    if group_cols:
+        return stats
+    names = stats.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return null_safe_join(names, F.broadcast(stats), ["column_name"], "left")  # stats: one row per column
+
+
+def _grid_near(value: Column, start: Column, step: Column, h: Column, points: int) -> Column:
+    """The numbers of the grid points whose kernel at ``value`` is not 0: beyond 38.6 bandwidths
+    exp(-z * z / 2) is 0 in double precision."""
+    first = F.floor((value - 39 * h - start) / step) + 1
+    last = F.ceil((value + 39 * h - start) / step) + 1
+    return F.sequence(F.greatest(first, F.lit(1)).cast("int"), F.least(last, F.lit(points)).cast("int"))
+
+
 def null_profile(df: DataFrame, cols=None) -> DataFrame:
     """Missing share per column, highest first.
 
@@ -101,13 +116,11 @@ def summary_stats(df: DataFrame, cols, rel_error: float = 0.01, group_cols=()) -
         accuracy = max(1, int(round(1.0 / rel_error)))
         out = long.groupBy(*keys).agg(*moments, F.percentile_approx("value", list(QUARTILES), accuracy).alias("__q"))
     else:
-        # Exact: one raw pass builds the per-value counts; moments and quartiles come from them.
-        values = value_table(long, "value", keys)
-        quart = quantiles_from_values(values, QUARTILES, keys).select(*keys, F.col("quantiles").alias("__q"))
-        out = null_safe_join(moments_from_values(values, keys), small_table(quart), keys, "left")
-    return out.select(
+        quart = exact_quantiles(long, "value", QUARTILES, keys).select(*keys, F.col("quantiles").alias("__q"))
+        out = null_safe_join(long.groupBy(*keys).agg(*moments), quart, keys, "left")
+    return _every_column(out, cols, group_cols).select(
         *keys,
-        "count",
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
         "mean",
         "stddev",
         "min",
@@ -129,15 +142,7 @@ def outlier_report(df: DataFrame, cols, k: float = 1.5, rel_error: float = 0.01,
     group_cols = list(group_cols)
     keys = group_cols + ["column_name"]
     long = long_values(df, cols, group_cols)
-    if rel_error == 0:
-        # Exact: quartiles and counts both come from one table of per-value counts, so the
-        # raw rows are read once.
-        values = value_table(long, "value", keys)
-        quart = quantiles_from_values(values, QUARTILES, keys)
-        observed = values.select(*keys, F.col("__v").alias("value"), F.col("__n").alias("__w"))
-    else:
-        quart = quantiles(long, "value", QUARTILES, keys, rel_error)
-        observed = long.withColumn("__w", F.lit(1))
+    quart = quantiles(long, "value", QUARTILES, keys, rel_error)
     quart = quart.select(
         *keys,
         F.col("quantiles")[0].alias("q1"),
@@ -151,15 +156,14 @@ def outlier_report(df: DataFrame, cols, k: float = 1.5, rel_error: float = 0.01,
         ),
         label="fences",
     )
-    counted = null_safe_join(observed, fences.select(*keys, "low_fence", "high_fence"), keys, "left")
-    w = F.col("__w")
+    counted = null_safe_join(long, fences.select(*keys, "low_fence", "high_fence"), keys, "left")
     counts = counted.groupBy(*keys).agg(
-        F.sum(w).alias("n_rows"),
-        F.sum(F.when(F.col("value").isNotNull(), w).otherwise(0)).alias("n"),
-        F.sum(F.when(F.col("value") < F.col("low_fence"), w).otherwise(0)).alias("n_low"),
-        F.sum(F.when(F.col("value") > F.col("high_fence"), w).otherwise(0)).alias("n_high"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("value").alias("n"),
+        F.count_if(F.col("value") < F.col("low_fence")).alias("n_low"),
+        F.count_if(F.col("value") > F.col("high_fence")).alias("n_high"),
     )
-    out = null_safe_join(counts, fences, keys, "left")
+    out = _every_column(null_safe_join(counts, fences, keys, "left"), cols, group_cols).fillna(0, ["n_rows", "n", "n_low", "n_high"])
     return out.select(
         *keys,
         F.col("n_rows").cast("long").alias("n_rows"),
@@ -190,25 +194,23 @@ def quality_report(df: DataFrame, k: float = 1.5, rel_error: float = 0.01) -> Da
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.lit(i).alias("position"),
                 is_missing(df, c).alias("missing"),
                 (missing_to_null(df, c) if c in numeric else F.lit(None).cast("double")).alias("value"),
             )
-            for i, c in enumerate(df.columns)
+            for c in df.columns
         ]
     )
     long = df.select(F.inline(cells))
     accuracy = max(1, int(round(1.0 / rel_error)))
-    stats = long.groupBy("column_name", "position").agg(
+    stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("missing").alias("n_missing"),
         F.percentile_approx("value", list(QUARTILES), accuracy).alias("__q"),
     )
     iqr = F.col("__q")[2] - F.col("__q")[0]
     stats = small_table(
-        stats.select(
+        _every_column(stats, df.columns).fillna(0, ["n_rows", "n_missing"]).select(
             "column_name",
-            "position",
             F.col("n_rows").cast("long").alias("n_rows"),
             F.col("n_missing").cast("long").alias("n_missing"),
             F.try_divide(F.col("n_missing").cast("double"), F.col("n_rows")).alias("fraction"),
@@ -229,7 +231,7 @@ def quality_report(df: DataFrame, k: float = 1.5, rel_error: float = 0.01) -> Da
     has_fences = F.col("q1").isNotNull()
     n_low = F.when(has_fences, F.coalesce(F.col("n_low"), F.lit(0))).cast("long")
     n_high = F.when(has_fences, F.coalesce(F.col("n_high"), F.lit(0))).cast("long")
-    return report.orderBy("position").select(
+    return report.orderBy(_position(df.columns)).select(
         "column_name", "n_rows", "n_missing", "fraction", "q1", "median", "q3", "low_fence", "high_fence",
         n_low.alias("n_low"),
         n_high.alias("n_high"),
@@ -337,7 +339,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 100, group_cols=()) ->
 
     The grid has ``points`` points from min - 3h to max + 3h inclusive, numbered from 1.
     density(x) = sum over values v of exp(-((x - v)/h)^2 / 2) / (n * h * sqrt(2 pi)). Groups
-    where h is 0 or NULL give no rows. Each value is spread over the grid inside the scan stage
+    where h is 0 or NULL give no rows. Each value is spread over the grid near it inside the scan stage
     and summed map-side, so only groups x points partial sums are shuffled.
     Output ``(group..., point, x, density)``.
     """
@@ -359,18 +361,19 @@ def kernel_density(df: DataFrame, col: str, points: int = 100, group_cols=()) ->
         "__h",
         "__start",
         "__step",
-        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"),
+        F.explode(_grid_near(F.col("__v"), F.col("__start"), F.col("__step"), F.col("__h"), points)).alias("point"),
     )
     x = F.col("__start") + (F.col("point") - 1) * F.col("__step")
     z = (x - F.col("__v")) / F.col("__h")
     sums = spread.groupBy(*group_cols, "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("__s"))
-    out = null_safe_join(sums, stats, group_cols, "inner")
+    grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    out = null_safe_join(grid, sums, group_cols + ["point"], "left")
     norm = F.col("__n") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))
     return out.select(
         *group_cols,
         F.col("point").cast("int").alias("point"),
         (F.col("__start") + (F.col("point") - 1) * F.col("__step")).alias("x"),
-        (F.col("__s") / norm).alias("density"),
+        (F.coalesce("__s", F.lit(0.0)) / norm).alias("density"),
     )
 
 
@@ -436,7 +439,7 @@ def distribution_profile(
     )
     spread = attach_row(base, shape, "inner")
     # One generated index j per output cell: 0 is the value's histogram bin, 1..points the
-    # density grid, then one per replicate. Plain CASE expressions on j stay inside
+    # density grid (only points near the value), then one per replicate. Plain CASE expressions on j stay inside
     # whole-stage code generation (array lambdas would be interpreted per element).
     reps = samples if confidence is not None else 0
     j = F.col("__j")
@@ -447,9 +450,9 @@ def distribution_profile(
         drawn = uniform_draw("subsample", seed, rep, F.col("__key")) < F.lit(fraction)
     else:
         drawn = F.rand(seed) < F.lit(fraction)
-    cells = spread.select("*", F.explode(F.sequence(F.lit(0), F.lit(points + reps))).alias("__j")).where(
-        (j == 0) | ((j <= points) & valid_h) | ((j > points) & drawn)
-    )
+    near = F.when(valid_h, _grid_near(v, F.col("__start"), F.col("__step"), F.col("__h"), points)).otherwise(F.array().cast("array<int>"))
+    draws = [F.sequence(F.lit(points + 1), F.lit(points + reps))] if reps else []
+    cells = spread.select("*", F.explode(F.concat(F.array(F.lit(0)), near, *draws)).alias("__j")).where((j <= points) | drawn)
     x = F.col("__start") + (j - 1) * F.col("__step")
     sums = cells.select(
         F.when(j == 0, "histogram").when(j <= points, "density").otherwise("interval").alias("series"),

@@ -51,7 +51,8 @@ def clipped_payment_amount_summary(spark: SparkSession, data_dir: str) -> DataFr
     payments = read_table(spark, data_dir, "payments").select("amount")
     clipped, bounds = CL.winsorize(payments, ["amount"], tail=0.005, rel_error=1e-4)
     stats = P.summary_stats(clipped, ["amount"], rel_error=0)
-    return attach_row(bounds.select("low", "high"), stats.drop("column_name"), "left")
+    stats = stats.drop("column_name")
+    return attach_row(stats, bounds.select("low", "high"), "left").select("low", "high", *stats.columns)
 
 
 def _cleaned_accounts(accounts: DataFrame, rel_error: float):

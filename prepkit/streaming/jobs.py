@@ -91,15 +91,16 @@ def _overwrite_each_batch(result: DataFrame, sink: str, checkpoint: str, finish,
     return _start(writer, available_now)
 
 
-def outlier_counts(payments: DataFrame, low_fence: float, high_fence: float) -> DataFrame:
-    """Running counts of rows, missing amounts and amounts strictly outside the fences."""
+def outlier_counts(payments: DataFrame, low_fence: float | None, high_fence: float | None) -> DataFrame:
+    """Running counts of rows, missing amounts and amounts strictly outside the fences; nothing
+    lies beyond a fence that is None."""
     missing = is_missing(payments, "amount")
     amount = F.col("amount")
     return payments.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(missing).alias("n_missing"),
-        F.count_if(~missing & (amount < F.lit(float(low_fence)))).alias("n_low"),
-        F.count_if(~missing & (amount > F.lit(float(high_fence)))).alias("n_high"),
+        F.count_if(~missing & (amount < F.lit(low_fence).cast("double"))).alias("n_low"),
+        F.count_if(~missing & (amount > F.lit(high_fence).cast("double"))).alias("n_high"),
     )
 
 
@@ -203,9 +204,8 @@ def stream_amount_outliers(spark: SparkSession, data_dir: str, low_fence: float
         from prepkit.operators.profile import outlier_report
 
         fences = outlier_report(read_table(spark, data_dir, "payments"), ["amount"], k=1.5, rel_error=0).head()
-        if fences is not None:  # without stored payments there are no fences, and nothing lies outside
-            low_fence = fences["low_fence"] if low_fence is None else low_fence
-            high_fence = fences["high_fence"] if high_fence is None else high_fence
+        low_fence = fences["low_fence"] if low_fence is None else low_fence
+        high_fence = fences["high_fence"] if high_fence is None else high_fence
     folder = run_folder(spark, "stream_amount_outlier_monitor", out_dir)
     payments = read_stream(spark, table_path(data_dir, "payments"), "payments", max_files_per_trigger)
     _finish(run_amount_outlier_monitor(payments, low_fence, high_fence, f"{folder}/counts", f"{folder}/checkpoint"))

@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +176,38 @@ def test_count_below_matches_a_linear_count(spark):
     df = spark.createDataFrame(rows, "b array<double>, v double")
     got = [r[0] for r in df.select(count_below(F.col("b"), F.col("v"), 9)).collect()]
     assert got == [sum(1 for x in b if x < v) for b, v in rows]
+
+
+@pytest.mark.parametrize("margin", [2e-4, 0.0])
+def test_bracketed_quantiles_with_ties_and_missing_groups(spark, margin):
+    """With no margin most quantiles fall outside their brackets, and all values are counted."""
+    draw = random.Random(5)
+    rows = [("hot", float(draw.choice([1, 2, 2, 2, draw.randint(0, 10**9)]))) for _ in range(30_000)]
+    rows += [("few", 3.0), ("few", -1.0), ("none", None), (None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.2501, 0.5, 0.9, 1.0]
+    got = {r.g: (r.n, r.quantiles) for r in exact_quantiles(df, "v", probs, ["g"], margin=margin).collect()}
+    for g in ("hot", "few", None):
+        values = sorted(v for k, v in rows if k == g)
+        assert got[g] == (len(values), [values[max(1, math.ceil(Fraction(str(q)) * len(values))) - 1] for q in probs])
+    assert len(got) == 3
+
+
+def test_density_far_from_all_values(spark):
+    """Two clusters far apart: the points between them have density 0 and are still listed."""
+    df = spark.createDataFrame([(float(n % 7),) for n in range(20_000)] + [(1e6,)], "v double")
+    got = P.kernel_density(df, "v").orderBy("point").collect()
+    values = np.array([r.v for r in df.collect()])
+    h = values.std(ddof=1) * len(values) ** -0.2
+    grid = np.linspace(values.min() - 3 * h, values.max() + 3 * h, 100)
+    expected = np.exp(-0.5 * ((grid[:, None] - values[None, :]) / h) ** 2).sum(1) / (len(values) * h * math.sqrt(2 * math.pi))
+    assert [r.point for r in got] == list(range(1, 101)) and min(r.density for r in got) == 0
+    assert np.allclose([r.density for r in got], expected, rtol=1e-9, atol=0)
+
+
+def test_profiles_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a double, b string")
+    for rel_error in (0, 0.01):
+        assert [tuple(r)[:3] for r in P.summary_stats(empty, ["a"], rel_error).collect()] == [("a", 0, None)]
+        assert [tuple(r)[:4] for r in P.outlier_report(empty, ["a"], rel_error=rel_error).collect()] == [("a", 0, 0, None)]
+    assert [tuple(r)[:4] for r in P.quality_report(empty).collect()] == [("a", 0, 0, None), ("b", 0, 0, None)]
