@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.session import run_folder
+from prepkit.sources.sinks import write_table
 from prepkit.sources.tables import read_table
 
 MARK = "WARC/1.1\r\n"
@@ -48,7 +49,7 @@ def _records(date: str):
                 head = [
                     f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
                     f"WARC-Date: {date}", "WARC-Target-URI: " + " ".join((url or "").split()),
-                    f"WARC-Payload-Digest: sha256:{digest}", f"WARC-Payload-Length: {size}",
+                    f"WARC-Payload-Digest: sha256:{digest.hex()}", f"WARC-Payload-Length: {size}",
                     *([f"WARC-Refers-To: <urn:page:{original}>"] if revisit else []), "Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}"]
                 out.append(MARK.encode() + "\r\n".join(head).encode() + BREAK.encode() + payload)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()).cast(pa.string())], names=["record"])
@@ -64,13 +65,13 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
     its payload. Other columns are ignored."""
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url"), html.alias("html"),
-                         F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size"))
+                         F.unhex(F.sha2(html, 256)).alias("digest"), F.octet_length(html).alias("size"))
     shared = (
         pages.where(f"size >= {LEAST_SHARED} and page_id is not null").groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.max("page_id").alias("last")).where("original < last")
         .select("digest", "original", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     )
-    packed = pages.mapInArrow(_pack, "page_id long, url string, digest string, size int, packed binary")
+    packed = pages.mapInArrow(_pack, "page_id long, url string, digest binary, size int, packed binary")
     (
         packed.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"))
         .join(shared, ["digest", "part"], "left")
@@ -133,14 +134,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             (len(MARK) + F.octet_length(head) + 8 + F.coalesce(_field(head, "Content-Length", r"(\d{1,18})").try_cast("long"), F.lit(0))).cast("long").alias("claimed"),
             _field(head, "WARC-Record-ID", r"<urn:page:(-?\d*)>").try_cast("long").alias("page_id"),
             F.when(revisit, _field(head, "WARC-Payload-Length").try_cast("long")).otherwise(F.octet_length(payload)).cast("long").alias("payload_bytes"),
-            F.when(revisit, _field(head, "WARC-Payload-Digest", "sha256:([0-9a-f]*)")).otherwise(F.sha2(payload, 256)).alias("payload_digest"),
+            F.unhex(F.when(revisit, _field(head, "WARC-Payload-Digest", "sha256:([0-9a-f]*)")).otherwise(F.sha2(payload, 256))).alias("payload_digest"),
             _field(head, "WARC-Type").alias("record_type"),
             _field(head, "WARC-Refers-To", r"<urn:page:(-?\d*)>").try_cast("long").alias("refers_to"),
         )
 
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    fields = "file string, piece long, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, last long"
-    records = parsed(pieces).groupBy("file").applyInArrow(_follow, fields).checkpoint()
+    columns = ["page_id", "payload_bytes", F.lower(F.hex("payload_digest")).alias("payload_digest"), "record_type", "refers_to"]
+    fields = "file string, piece long, page_id long, payload_bytes long, payload_digest binary, record_type string, refers_to long, last long"
+    records = write_table(parsed(pieces).groupBy("file").applyInArrow(_follow, fields), run_folder(spark, "records"))
     whole = records.where("piece = last").select(columns)
     torn = records.where("piece < last").select("file", F.col("piece").alias("first"), "last")
     if torn.isEmpty():
