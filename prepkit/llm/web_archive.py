@@ -31,8 +31,8 @@ SPREAD = 16
 
 
 def _pack(batches):
-    """Payloads compressed for the shuffle."""
-    pack = zstandard.ZstdCompressor()
+    """Payloads compressed for the shuffle, at the level from which more time saves little."""
+    pack = zstandard.ZstdCompressor(level=6)
     for batch in batches:
         packed = [pack.compress((t.as_buffer() if t.is_valid else b"")) for t in batch["html"]]
         yield batch.drop_columns(["html"]).append_column("packed", pa.array(packed, pa.binary()))
