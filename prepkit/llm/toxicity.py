@@ -84,21 +84,24 @@ def maximal_segments(weight: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments of a sequence as ``(start, stop, sum)``.
 
     A segment is maximal if no part of it scores more and no longer segment with that property
-    holds it. Only positive values can begin or end one, so the scan visits just those."""
+    holds it. Only positive values can begin or end one, so the scan visits just those. Every segment
+    keeps the place of the nearest one before it that starts from a lower sum; a search follows these
+    links, so the time is linear in the text's length."""
     sums = np.append(0.0, np.cumsum(weight))
-    found: list[tuple[int, int, float, float]] = []  # start, stop, sum before, sum after
-    for i in np.flatnonzero(weight > 0).tolist():
-        start, stop, before, after = i, i + 1, sums[i], sums[i + 1]
+    hits = np.flatnonzero(weight > 0)
+    found: list[tuple[int, int, float, float, int]] = []  # start, stop, sum before, sum after, link
+    for i, before, after in zip(hits.tolist(), sums[hits].tolist(), sums[hits + 1].tolist()):
+        start, j = i, len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= after:
                 break
-            start, before = found[j][0], found[j][2]
+            start, _, before, _, link = found[j]
             del found[j:]
-        found.append((start, stop, before, after))
-    return [(a, b, float(y - x)) for a, b, x, y in found]
+            j = link
+        found.append((start, i + 1, before, after, j))
+    return [(a, b, y - x) for a, b, x, y, _ in found]
 
 
 def evidence(segments: list[tuple[int, int, float]], n: int, decay: float) -> tuple[float, float]:
@@ -118,10 +121,12 @@ def _measure(shared):
                 score = weight[slot].max(axis=1)
                 segments = [maximal_segments(score[i:j]) for i, j in zip(first[:-1], first[1:])]
                 measures = [evidence(s, j - i, decay) if s else (0.0, 0.0) for s, i, j in zip(segments, first[:-1], first[1:])]
-                passages = [[{"start": a, "stop": b, "weight": w} for a, b, w in s] for s in segments]
-                kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("weight", pa.float64())]))
+                flat = [x for found in segments for x in found]
+                columns = [pa.array([x[k] for x in flat], kind) for k, kind in enumerate((pa.int32(), pa.int32(), pa.float64()))]
+                ends = pa.array(np.cumsum([0, *map(len, segments)]), pa.int32())
+                passages = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, ["start", "stop", "weight"]))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["toxic"], *(pa.array(x, pa.float64()) for x in zip(*measures)), pa.array(passages, kind)],
+                    [part["doc_id"], part["toxic"], *(pa.array(x, pa.float64()) for x in zip(*measures)), passages],
                     names=["doc_id", "toxic", "total", "surprise", "passages"])
 
     return run
