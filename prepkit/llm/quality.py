@@ -5,9 +5,10 @@ of them. Such lines are found by counting, for each host and normalised line, th
 documents that hold it; a document that has little text left without them is rejected.
 
 Copies must not count against each other: a good text copied a hundred times would otherwise turn
-all its own lines into boilerplate and vanish altogether. Documents are therefore counted by
-origin, the smallest and largest fingerprint among a text's longer words, which most edited copies
-share and other texts with the same boilerplate don't. Everything runs as built-in Spark expressions.
+all its own lines into boilerplate and vanish altogether. So documents whose remaining lines are
+equal, once the lines found on many documents are set aside, count as one. An edited line of a copy
+begins or ends like the line it was made from and is set aside with it. Pages that share a menu
+differ in what remains, however little that is. Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepkit.operators.ordered import work_table
 from prepkit.sources.tables import read_table
 
 # What separates words, as regular expressions read it.
@@ -25,10 +27,10 @@ WINDOW = 8
 MIN_WORDS = 20
 # Words in repeated windows may make up this percentage.
 MAX_REPEATED = 30
-# Distinct origins on one host from which a line counts as boilerplate...
-MIN_ORIGINS = 20
-# ...if they also make up this percentage of the documents that hold it.
-MIN_ORIGIN_SHARE = 40
+# Distinct documents on one host from which a line counts as boilerplate.
+MIN_DOCUMENTS = 20
+# Words at a line's beginning, or its end, by which an edited line is recognised.
+EDGE = 3
 # A document needs this percentage of its words outside boilerplate.
 MIN_LEFT = 20
 # Copies of each boilerplate line, over which a line's documents are spread when they look it up.
@@ -94,47 +96,79 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _judged(docs: DataFrame) -> DataFrame:
-    """``docs (doc_id, text, source, row)`` with measures and verdict; ``row`` is carried along."""
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("source", F.lit(""))).alias("host"),
-                        F.lower("text").alias("text")).where("doc_id is not null and text is not null")
-    long_words = F.filter(F.array_distinct(words_of(F.col("text"))), lambda w: F.length(w) > 5)
-    # The origin is computed before the lines are exploded, or it would be computed for each line.
-    plain = plain.select("doc_id", "host", F.transform(long_words, lambda w: F.xxhash64(w)).alias("marks"), F.split("text", "\n").alias("lines")).withColumn("origin", F.xxhash64(F.array_min("marks"), F.array_max("marks")))
-    lines = plain.select("doc_id", "host", "origin", F.explode("lines").alias("line")).select(
-        "doc_id", "host", "origin", F.xxhash64(F.regexp_replace("line", r"[^\p{L}]+", " ")).alias("line"),
-        F.size(words_of(F.col("line"))).alias("words"),
-    ).where("words > 0")
-    # Pre-aggregated by origin, so that a line in a third of all documents is no hot group.
-    frequent = (
-        lines.groupBy("host", "line", "origin").agg(F.count("*").alias("n"))
-        .groupBy("host", "line").agg(F.count("*").alias("origins"), F.sum("n").alias("n"))
-        .where(f"origins >= {MIN_ORIGINS} and 100 * origins >= {MIN_ORIGIN_SHARE} * n")
-        .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(print, host, lines)`` of every text: its lines with words as fingerprints, with
+    those of their first and last words, their place and their number of words."""
+
+    def normal(line: Column, place: Column) -> Column:
+        # Without letters there is nothing to normalise, and rows of numbers would all be equal.
+        letters = F.when(line.rlike(r"\p{L}"), F.trim(F.regexp_replace(line, r"[^\p{L}]+", " "))).otherwise(F.trim(line))
+        return F.struct(letters.alias("line"), place.alias("place"), F.size(words_of(line)).alias("words"))
+
+    def hashed(x: Column) -> Column:
+        return F.struct(
+            F.xxhash64(x["line"]).alias("line"), F.xxhash64(F.lit("first"), F.substring_index(x["line"], " ", EDGE)).alias("opening"),
+            F.xxhash64(F.lit("last"), F.substring_index(x["line"], " ", -EDGE)).alias("ending"), x["place"].alias("place"), x["words"].alias("words"))
+
+    lines = F.filter(F.transform(F.split(F.lower("text"), "\n"), normal), lambda x: x["words"] > 0)
+    return docs.where("text is not null").select("print", F.xxhash64("source").alias("host"), F.transform(lines, hashed).alias("lines"))
+
+
+def boilerplate(docs: DataFrame) -> DataFrame:
+    """``(print, gone)`` for the texts of ``docs (print, text, source)`` that hold boilerplate;
+    ``print`` is a fingerprint of both, and ``gone`` has the place of each such line and its number of words."""
+    part = F.pmod(F.xxhash64("print"), F.lit(SPREAD)).cast("int").alias("part")
+
+    def spread(found: DataFrame) -> DataFrame:
+        return found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+
+    texts = work_table(_lines(docs).dropDuplicates(["print"]), "lines")  # equal texts are judged once
+    own = F.array_distinct("lines.line")  # a line counts once for a document, however often it stands there
+    many = texts.select("host", F.explode(own).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n")).where(f"n >= {MIN_DOCUMENTS}")
+    every = texts.select("print", "host", part, F.aggregate(own, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)).alias("whole"), F.explode("lines").alias("x"))
+    every = every.select("print", "host", "part", "whole", "x.*")
+    held = work_table(every.join(spread(many.drop("n")), ["host", "line", "part"]), "frequent-lines")
+
+    # What remains of a text is the fingerprint of its lines without the frequent ones and their edited forms.
+    edges = F.explode(F.array("opening", "ending")).alias("edge")
+    known = spread(held.select("host", edges).distinct())
+    remains = (
+        every.select("print", "host", "part", "whole", "line", edges).join(known, ["host", "edge", "part"])
+        .groupBy("print", "whole", "line").agg(F.count("*"))
+        .groupBy("print", "whole").agg(F.bit_xor("line").alias("aside"))
+        .select("print", F.col("whole").bitwiseXOR(F.col("aside")).alias("remains"))
     )
-    boilerplate = (
-        lines.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
-        .join(frequent, ["host", "line", "part"])
-        .groupBy("doc_id").agg(F.sum("words").alias("n_boilerplate_words"))
+    # Pre-aggregated by what remains, so that a line in a third of all documents is no hot group.
+    frequent = (
+        held.select("print", "host", "line").join(remains, "print").groupBy("host", "line", "remains").agg(F.count("*"))
+        .groupBy("host", "line").agg(F.count("*").alias("n")).where(f"n >= {MIN_DOCUMENTS}").drop("n")
     )
+    return held.join(spread(frequent), ["host", "line", "part"]).groupBy("print").agg(F.collect_set(F.struct("place", "words")).alias("gone"))
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """``docs (print, text, source, row)`` with measures, verdict and the boilerplate found
+    (``gone``); ``row`` is carried along."""
+    words = F.aggregate("gone", F.lit(0).cast("long"), lambda a, x: a + x["words"])
     left = F.col("n_words") - F.col("n_boilerplate_words")
-    return text_measures(docs).join(boilerplate, "doc_id", "left").withColumn(
-        "n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)).cast("long")
+    return text_measures(docs).join(boilerplate(docs), "print", "left").withColumn(
+        "n_boilerplate_words", F.coalesce(words, F.lit(0).cast("long"))
     ).withColumn("kept", ~F.col("base_failed") & (100 * left >= MIN_LEFT * F.col("n_words")))
 
 
 def _columns(docs: DataFrame, row: Column) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("source", F.lit("")).alias("source"), row.alias("row"))
+    source = F.coalesce("source", F.lit(""))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", source).alias("print"), "text", source.alias("source"), row.alias("row"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """The measures of :func:`text_measures`, ``n_boilerplate_words`` and ``kept`` for every row of
     ``docs (doc_id, text, source)``, where ``source`` is the host.
 
-    Lines are normalised by dropping case and everything but letters. A null source counts as one
-    host, a null text as empty (and rejected: it has too few words). Rows that repeat an id get the
-    boilerplate of both; rows without an id are judged on their measures only. Other columns are ignored."""
-    return _judged(_columns(docs, F.lit(True))).drop("row", "text", "source", "__words")
+    Lines are normalised by dropping case and everything but letters, if they have any. A null source
+    counts as one host, a null text as empty (and rejected: it has too few words). Every row is judged
+    by its own text, whether its id is null, repeated or neither. Other columns are ignored."""
+    return _judged(_columns(docs, F.lit(True))).drop("row", "text", "source", "print", "gone", "__words")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:

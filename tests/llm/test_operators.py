@@ -75,6 +75,20 @@ def test_quality_rules(spark):
     assert quality_verdicts(documents(spark, [])).count() == 0
 
 
+def test_boilerplate_of_pages_that_are_mostly_menu(spark):
+    vocabulary = texts(20, 1, 300)[0].split()
+    draw = random.Random(21)
+    menu = "\n".join(" ".join(draw.choices(vocabulary, k=9)) for _ in range(10))
+    pages = [(n, f"{menu}\n{' '.join(draw.choices(vocabulary, k=10))}") for n in range(200)]
+    good = [" ".join(draw.choices(vocabulary, k=12)) for _ in range(30)]
+    copies = [(1000 + n, "\n".join(x if k != n % 30 else x.replace(x.split()[5], "changed") for k, x in enumerate(good))) for n in range(60)]
+    full = [(2000 + n, f"{menu}\n{' '.join(draw.choices(vocabulary, k=60))}") for n in range(30)]
+    got = {r.doc_id: r for r in quality_verdicts(documents(spark, pages + copies + full)).collect()}
+    assert all(got[n].n_boilerplate_words == 90 and not got[n].kept for n, _ in pages)
+    assert all(got[n].n_boilerplate_words == 0 and got[n].kept for n, _ in copies)
+    assert all(got[n].n_boilerplate_words == 90 and got[n].kept for n, _ in full)
+
+
 def test_leaks_are_found_through_edits(spark):
     item = texts(4, 1, 40)[0]
     words = item.split()
