@@ -20,9 +20,14 @@ from prepkit.sources.sinks import write_table
 from prepkit.sources.tables import read_table
 
 
+def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``changed`` with the columns of ``docs`` and the length of its own texts."""
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat themselves, are too short or are mostly boilerplate."""
-    return good_documents(docs)
+    """Remove boilerplate lines, and drop documents that repeat themselves, are too short or have little else."""
+    return _measured(good_documents(docs), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return redact(personal_data(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return _measured(redact(personal_data(docs)), docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A line that stands in many documents of one host (menus, notices, footers) says little about any
 of them. Such lines are found by counting, for each host and normalised line, the distinct
-documents that hold it; a document that has little text left without them is rejected.
+documents that hold it. They are removed, and a document that has little text left is rejected.
 
 Copies must not count against each other: a good text copied a hundred times would otherwise turn
 all its own lines into boilerplate and vanish altogether. So documents whose remaining lines are
@@ -172,8 +172,14 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`quality_verdicts` keeps, with all their columns."""
-    return _judged(_columns(docs, F.struct("*"))).where("kept").select("row.*")
+    """The rows of ``docs`` that :func:`quality_verdicts` keeps, with all their columns; ``text`` is
+    left without its boilerplate lines."""
+    lines = F.split("row.text", "\n")
+    # Lines are fetched one by one: looking up each place among those gone would be quadratic.
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone.place"))
+    rest = let(lines, lambda x: F.array_join(F.transform(stay, lambda k: F.get(x, k)), "\n"))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(rest)
+    return _judged(_columns(docs, F.struct("*"))).where("kept").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_good
 from prepkit.llm.chat import chat_examples, conversation_digests
 from prepkit.llm.decontamination import best_match, budget, leaks, without_leaks
 from prepkit.llm.near_duplicates import distinct_documents, near_duplicates
@@ -89,6 +90,16 @@ def test_boilerplate_of_pages_that_are_mostly_menu(spark):
     assert all(got[n].n_boilerplate_words == 90 and got[n].kept for n, _ in full)
 
 
+def test_kept_texts_lose_their_boilerplate(spark):
+    base = texts(22, 30, 40)
+    menu = texts(23, 1, 6)[0]
+    rows = [(n, f"{menu}\n{t[:90]}\n\n 12 \n{t[90:]}\n{menu}") for n, t in enumerate(base)] + [(100, base[0] + "\n\nend\n")]
+    docs = spark.createDataFrame([(i, t, "host", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars int")
+    got = {r.doc_id: r for r in keep_good(spark, docs, "").collect()}
+    assert len(got) == 31 and got[100].text == rows[-1][1]
+    assert all(got[n].text == f"{t[:90]}\n\n{t[90:]}" and got[n].n_chars == len(got[n].text) for n, t in enumerate(base))
+
+
 def test_leaks_are_found_through_edits(spark):
     item = texts(4, 1, 40)[0]
     words = item.split()
