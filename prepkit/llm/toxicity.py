@@ -5,12 +5,13 @@
    a bounded sample of labelled ones by class.
 2. A slot's weight is the log-odds of its rate in toxic against clean texts, and a word's
    weight that of its word or stem, whichever is higher. The corpus counts serve
-   as a Dirichlet prior, which draws the log-odds of rare words towards zero. Only log-odds far above their
-   own uncertainty count as evidence; every other word costs ``NEUTRAL``.
+   as a Dirichlet prior, which draws the log-odds of rare words towards zero. Log-odds count in proportion
+   to their certainty, which grows with every label that shows the word; a word without any costs ``NEUTRAL``.
 3. One scan from left to right finds all maximal scoring segments of a text.
 4. How high segments score by chance in a text of n words follows an extreme-value law, whose decay
    comes from the corpus counts. A logistic curve, fitted on the labelled sample, turns evidence
-   and its surprise under that law into a probability.
+   and its surprise under that law into a probability. A labelled text is measured without its own
+   counts, or words that only it holds would make the curve too sure.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ STEM = 4
 # Labelled documents that the classifier learns from at most; chosen by a hash of their ids.
 LABELLED = 50_000
 # Weight of the corpus counts, in words.
-PRIOR_WORDS = 30_000.0
-# Standard errors that log-odds must exceed to count as evidence. Copies of a text and words repeated in
-# it are no independent observations, so this is far above the usual two.
-DOUBT = 8.0
+PRIOR_WORDS = 3_000.0
+# Standard errors at which log-odds count half. Copies of a text and words repeated in it are no independent
+# observations, so this is far above the usual two.
+DOUBT = 24.0
 # What a word without evidence costs a segment.
 NEUTRAL = -0.2
 # Texts hashed at a time.
@@ -64,13 +65,25 @@ def _count(batches):
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *total[:, seen])], names=["slot", "n", "toxic", "clean"])
 
 
+def slot_weights(n: np.ndarray, toxic: np.ndarray, clean: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The weight in a segment of slots with these counts; ``totals`` has the sums over all slots.
+
+    Certainty comes from the likelihood ratio between one rate for both classes and a rate for each,
+    so a word never seen in clean texts becomes certain by its toxic ones alone."""
+    prior = PRIOR_WORDS * (n + 1) / (totals[0] + FEATURES)
+    odds = [(c + prior) / (total + PRIOR_WORDS - c - prior) for c, total in ((toxic, totals[1]), (clean, totals[2]))]
+    log_odds = np.log(odds[0] / odds[1])
+    ratio = np.zeros(len(n))
+    for c, total in ((toxic, totals[1]), (clean, totals[2])):
+        expected = (toxic + clean) * total / max(totals[1] + totals[2], 1)
+        ratio += 2 * c * np.log(np.where(c > 0, c, 1) / np.where(c > 0, expected, 1))
+    ratio = np.maximum(ratio, 0)
+    return np.where((log_odds > 0) & (toxic > 0), NEUTRAL + ratio / (ratio + DOUBT**2) * (log_odds - NEUTRAL), NEUTRAL)
+
+
 def weights(n: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, float]:
     """Each slot's weight in a segment, and the decay of chance scores."""
-    prior = PRIOR_WORDS * (n + 1) / (n + 1).sum()
-    odds = [(c + prior) / (c.sum() + PRIOR_WORDS - c - prior) for c in (toxic, clean)]
-    log_odds = np.log(odds[0] / odds[1])
-    error = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-    weight = np.where((log_odds > DOUBT * error) & (toxic > 0), log_odds, NEUTRAL)
+    weight = slot_weights(n, toxic, clean, np.array([n.sum(), toxic.sum(), clean.sum()]))
     # The decay solves sum(rate * exp(decay * weight)) = 1; without evidence any value serves.
     rate = (n + 1) / (n + 1).sum()
     low, high = 0.0, 20.0
@@ -111,14 +124,27 @@ def evidence(segments: list[tuple[int, int, float]], n: int, decay: float) -> tu
     return float(np.log1p(scores.sum())), float(np.log1p(np.maximum(scores - np.log(max(n, 1)), 0).sum()))
 
 
+def weights_without(slot: np.ndarray, toxic: bool, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The weights of a labelled text's slots, as the other texts' labels have them."""
+    own, place, times = np.unique(slot, return_inverse=True, return_counts=True)
+    n, *labelled = counts[:, own]
+    labelled[0 if toxic else 1] = labelled[0 if toxic else 1] - times
+    totals = totals - slot.size * np.array([0, toxic, not toxic])
+    return slot_weights(n, *labelled, totals)[place.reshape(slot.shape)]
+
+
 def _measure(shared):
     def run(batches):
-        weight, decay = shared.value
+        weight, decay, counts = shared.value
+        totals = counts.sum(axis=1)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
                 slot, first = slots(part["text"])
                 score = weight[slot].max(axis=1)
+                for i, j, toxic in zip(first[:-1], first[1:], part["toxic"].to_pylist()):
+                    if toxic is not None and j > i:
+                        score[i:j] = weights_without(slot[i:j], toxic == 1, counts, totals).max(axis=1)
                 segments = [maximal_segments(score[i:j]) for i, j in zip(first[:-1], first[1:])]
                 measures = [evidence(s, j - i, decay) if s else (0.0, 0.0) for s, i, j in zip(segments, first[:-1], first[1:])]
                 flat = [x for found in segments for x in found]
@@ -165,7 +191,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Da
     counts = np.zeros((3, FEATURES))
     counts[:, table["slot"].to_numpy(int)] = table[["n", "toxic", "clean"]].to_numpy().T
 
-    shared = context.broadcast(weights(*counts))
+    shared = context.broadcast((*weights(*counts), counts))
     schema = f"doc_id long, toxic int, total double, surprise double, passages {_PASSAGES}"
     sample = texts.join(known, "doc_id").mapInArrow(_measure(shared), schema).select("total", "surprise", "toxic").toPandas()
     a, b, c = fit_logistic(sample[["total", "surprise"]].to_numpy(float), sample["toxic"].to_numpy(float)).tolist()
