@@ -90,6 +90,11 @@ def test_boilerplate_of_pages_that_are_mostly_menu(spark):
     assert all(got[n].n_boilerplate_words == 90 and got[n].kept for n, _ in full)
 
 
+def test_a_line_repeated_on_every_page_is_boilerplate(spark):
+    rows = [(n, "\n".join(["Read more", t[:80], "Read more", t[80:160], "Read more", t[160:]])) for n, t in enumerate(texts(24, 40))]
+    assert all(r.n_boilerplate_words == 6 for r in quality_verdicts(documents(spark, rows)).collect())
+
+
 def test_kept_texts_lose_their_boilerplate(spark):
     base = texts(22, 30, 40)
     menu = texts(23, 1, 6)[0]
