@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers in their usual form. The same
 number often comes again in a form that no pattern can accept by itself: "+1 (499) 555-6503" and
-later "499 555 6503". So the number-like tokens of a text form a conditional random field. Each
-token has potentials from its own shape, one from its neighbour, and one from every token with the
-same digits, however far away (a skip edge). Messages are passed until the beliefs settle; a token
+later "499 555 6503" or "555-6503". So the number-like tokens of a text form a conditional random field. Each
+token has potentials from its own shape, one from its neighbour, and one from every token that
+ends in the same digits, however far away (a skip edge). Messages are passed until the beliefs settle; a token
 joins the entity of its twin if its belief says so. What patterns found stays as it is.
 
 The potentials are log-odds of counts over all documents, in tables whose size is bounded by the
@@ -76,33 +76,72 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def endings(digits: str) -> list[str]:
+    """Every ending of a number that is long enough to stand for it."""
+    return [digits[-k:] for k in range(SAME_DIGITS, len(digits) + 1)]
+
+
+def cut_at_spaces(text: str, start: int, stop: int, known: set[str]) -> list[tuple[int, int]]:
+    """The parts of a run of digits: those between spaces that together make a ``known`` number, and
+    what lies around them. Without such a part, the run stays whole: "499 555 6503 24" has two."""
+    groups = [(start + m.start(), start + m.end(), _NOT_DIGIT.sub("", m[0])) for m in re.finditer(r"[^\x20]*[0-9][^\x20]*", text[start:stop])]
+    most = max(map(len, known))
+    out, rest, i = [], 0, 0
+    while i < len(groups):
+        digits, found = "", None
+        for j in range(i, len(groups)):
+            digits += groups[j][2]
+            if len(digits) > most:
+                break
+            if digits in known:
+                found = j
+        if found is None:
+            i += 1
+            continue
+        if rest < i:
+            out.append((groups[rest][0], groups[i - 1][1]))
+        out.append((groups[i][0], groups[found][1]))
+        rest = i = found + 1
+    if rest < len(groups):
+        out.append((groups[rest][0], groups[-1][1]))
+    return out if len(out) > 1 else [(start, stop)]
+
+
 def number_tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, str, str, int]]:
     """Number-like tokens as ``(start, stop, digits, shape, label)``; the label is what patterns say."""
     out = []
     numbers = [s for s in spans if s[2]]
+    known = {e for a, b, k in numbers if k > 1 for e in endings(_NOT_DIGIT.sub("", text[a:b]))}
+    at = 0
     for m in _NUMBER.finditer(text):
-        digits = _NOT_DIGIT.sub("", m[0])
-        if len(digits) < SAME_DIGITS:
-            continue
-        while numbers and numbers[0][1] <= m.start():
-            numbers.pop(0)
-        label = numbers[0][2] + 1 if numbers and numbers[0][0] < m.end() else 0
-        marks = "".join(sorted(set(_NOT_DIGIT.sub(" ", m[0])) & {" "})) + ("+" if m[0][0] == "+" else "")
-        valid = "v" if 14 <= len(digits) <= 19 and luhn(digits) else ""
-        out.append((m.start(), m.end(), digits, f"{min(len(digits), 20)}{marks}{valid}", label))
+        while at < len(numbers) and numbers[at][1] <= m.start():
+            at += 1
+        label = numbers[at][2] + 1 if at < len(numbers) and numbers[at][0] < m.end() else 0
+        whole = label or not known or " " not in m[0] or _NOT_DIGIT.sub("", m[0])[-10:] in known
+        for start, stop in [m.span()] if whole else cut_at_spaces(text, *m.span(), known):
+            written = text[start:stop]
+            digits = _NOT_DIGIT.sub("", written)
+            if len(digits) < SAME_DIGITS:
+                continue
+            marks = (" " if len(digits) < len(written) else "") + ("+" if written[0] == "+" else "")
+            valid = "v" if 14 <= len(digits) <= 19 and luhn(digits) else ""
+            out.append((start, stop, digits, f"{min(len(digits), 20)}{marks}{valid}", label))
     return out
 
 
 def twins(tokens: list[tuple]) -> list[tuple[int, int]]:
-    """Skip edges: each token with the previous one whose last digits are the same. A chain of
-    such edges connects all of a number's occurrences, so their count grows with the tokens."""
-    last: dict[str, int] = {}
+    """Skip edges: each token with the previous ones that end in its last ten digits, or in whose
+    digits it ends itself. Only the nearest one of each length is linked, and chains of such edges
+    connect all of a number's occurrences, so their count grows with the tokens."""
+    ends: dict[str, int] = {}  # the last token with this ending
+    whole: dict[str, int] = {}  # the last token that is no longer than this
     edges = []
     for n, token in enumerate(tokens):
         key = token[2][-10:]
-        if key in last:
-            edges.append((last[key], n))
-        last[key] = n
+        own = endings(key)
+        edges += [(k, n) for k in sorted({ends.get(key), *map(whole.get, own)} - {None})]
+        ends.update(dict.fromkeys(own, n))
+        whole[key] = n
     return edges
 
 

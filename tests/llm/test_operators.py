@@ -214,6 +214,15 @@ def test_personal_data_and_its_repeats(spark):
     assert hidden[100] == "call <phone> now, again <phone>." and hidden[102] is None and hidden[103] == "<email> x@y"
 
 
+def test_shorter_and_run_on_repeats_of_a_number(spark):
+    phone = "call +1 (499) 555-6503 now"  # made-up number
+    repeats = ["or 555-6503.", "or 499 555 6503 24 hours", "or 12 555 6503 24 hours", "or 555-6504, 499 555 6504 24"]
+    rows = [(n, f"{phone} {t}") for n, t in enumerate(repeats)] + [(10, "or 555-6503.")]
+    hidden = {r.doc_id: r.text for r in redact(personal_data(documents(spark, rows))).collect()}
+    assert [hidden[n] for n in range(3)] == ["call <phone> now or <phone>.", "call <phone> now or <phone> 24 hours", "call <phone> now or 12 <phone> 24 hours"]
+    assert hidden[3] == f"call <phone> now {repeats[3]}" and hidden[10] == "or 555-6503."
+
+
 def test_archives_with_records_inside_pages(spark, out_dir):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"  # made-up record
     pages = [(1, "u", inner * 3), (2, "u\r\nContent-Length: 5", "x" * 100), (3, None, "x" * 100), (4, "u", None), (5, "u", ""), (6, "u", "x" * 100), (7, "u", "WARC/1.1\r\n")]
