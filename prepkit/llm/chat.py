@@ -41,43 +41,49 @@ def read_turns(text: Column) -> Column:
     return F.transform(F.slice(marked, 2, F.size(marked)), turn)
 
 
-def chat_examples(conversations: DataFrame) -> DataFrame:
-    """``(conv_id, example, context, target)`` from ``conversations (conv_id, turn, role, text)``.
-
-    Each assistant turn gives one example, numbered from 0. ``context`` holds all turns before it and
-    the opening of its own; ``target`` is its text, the only part to train on. Turns after the last
-    reply, or a conversation without one, give a last row with a null ``target``, so no text is lost.
-
-    Turns are ordered by number, then role and text. Null roles and texts count as empty, a turn
-    without a number comes first, repeated rows are repeated turns, and rows without a ``conv_id``
-    form one conversation. Other columns are ignored."""
+def _examples(conversations: DataFrame) -> DataFrame:
+    """The result of :func:`chat_examples` with ``alone``, which tells rows without a ``conv_id`` apart."""
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("alone")
     turns = F.array_sort(F.collect_list(F.struct(
         F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63))).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))))
-    whole = conversations.groupBy("conv_id").agg(turns.alias("turns"))
+    whole = conversations.select("conv_id", alone, "turn", "role", "text").groupBy("conv_id", "alone").agg(turns.alias("turns"))
     places = F.filter(F.sequence(F.lit(1), F.size("turns")), lambda i: (F.get("turns", i - 1)["role"] == "assistant") | (i == F.size("turns")))
     # Turns are marked before the explosion, once per conversation and not once per example.
-    marked = whole.select("conv_id", F.transform("turns", lambda t: format_turn(t["role"], t["text"])).alias("marked"), places.alias("places"))
-    rows = marked.select("conv_id", "marked", F.posexplode("places").alias("example", "place"))
+    marked = whole.select("conv_id", "alone", F.transform("turns", lambda t: format_turn(t["role"], t["text"])).alias("marked"), places.alias("places"))
+    rows = marked.select("conv_id", "alone", "marked", F.posexplode("places").alias("example", "place"))
     own = F.get("marked", F.col("place") - 1)
     opening = START + "assistant\n"
     is_reply = F.startswith(own, F.lit(opening))
     before = F.array_join(F.slice("marked", F.lit(1), F.col("place") - 1), "")
     return rows.select(
-        "conv_id", "example",
+        "conv_id", "alone", "example",
         F.concat(before, F.when(is_reply, F.lit(opening)).otherwise(own)).alias("context"),
         F.when(is_reply, F.substr(own, F.lit(len(opening) + 1), F.length(own) - len(opening) - len(END))).alias("target"),
     )
 
 
+def chat_examples(conversations: DataFrame) -> DataFrame:
+    """``(conv_id, example, context, target)`` from ``conversations (conv_id, turn, role, text)``.
+
+    Each assistant turn gives one example, numbered from 0. ``context`` holds all turns before it and
+    the opening of its own; ``target`` is its text, the only part to train on. Turns after the last
+    reply, or a conversation without one, give a last row with a null ``target``, so no text is lost.
+
+    Turns are ordered by number, then role and text. Null roles and texts count as empty, a turn
+    without a number comes first, repeated rows are repeated turns, and each row without a ``conv_id``
+    is a conversation of its own. Other columns are ignored."""
+    return _examples(conversations).drop("alone")
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """What the examples of each conversation hold, read back from them.
 
     The turns come from the last example, which holds the whole conversation; the trained text is the
     target of each example in order. ``formatted_chars`` counts the characters of all examples."""
-    examples = chat_examples(conversations)
+    examples = _examples(conversations)
     text = F.concat("context", F.coalesce(F.concat("target", F.lit(END)), F.lit("")))
-    held = examples.groupBy("conv_id").agg(
+    held = examples.groupBy("conv_id", "alone").agg(
         F.max_by(text, "example").alias("last"),
         F.array_sort(F.collect_list(F.when(F.col("target").isNotNull(), F.struct("example", unescape(F.col("target")).alias("text"))))).alias("targets"),
         F.sum(F.length(text)).alias("formatted_chars"),

@@ -204,6 +204,14 @@ def test_chat_examples_are_read_back(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(trained), hashlib.sha256(trained.encode()).hexdigest())
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    rows = [(None, n, "assistant", f"reply {n}") for n in range(50)] + [(1, 0, "user", "a"), (1, 1, "assistant", "b")]  # made-up turns
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    lone = chat_examples(chats).where("conv_id is null").collect()
+    assert sorted(r.target for r in lone) == sorted(r[3] for r in rows[:50]) and {r.context for r in lone} == {"<|im_start|>assistant\n"}
+    assert Counter((r.conv_id, r.n_turns) for r in conversation_digests(chats).collect()) == {(None, 1): 50, (1, 2): 1}
+
+
 def test_personal_data_and_its_repeats(spark):
     phone = "call +1 (499) 555-6503 now"  # made-up number
     rows = [(n, f"{phone} or {n}") for n in range(50)] + [(100, f"{phone}, again 1 499 555 6503."), (101, "id 1 499 555 6503"), (102, None), (103, "a@b.example x@y")]
