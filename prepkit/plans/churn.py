@@ -16,16 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.operators import importance as I
-from prepkit.operators.encoding import encode, encode_rows, feature_pipeline, split_column, usable_rows
+from prepkit.operators.encoding import FeatureSpec, encode, encode_rows, feature_pipeline, split_column, usable_rows
+from prepkit.operators.evaluate import binary_report
 from prepkit.operators.ordered import small_table, work_table
 from prepkit.operators.parallel import run_parallel
-from prepkit.operators.training import classifier, holdout_report, score_or_null
+from prepkit.operators.training import classifier, holdout_report, score_or_null, train_and_evaluate
+from prepkit.operators.tuning import compare_candidates, out_of_fold_scores
 from prepkit.plans.common import CHURN_KEY, CHURN_SEED, CHURN_SPEC, churn_rows
+from prepkit.plans.payments import account_activity
 from prepkit.session import run_folder
 from prepkit.sources.sinks import write_table
 from prepkit.sources.tables import read_table
 
 MODEL_NAMES = ["logistic_regression", "decision_tree", "random_forest", "gradient_boosted_trees"]
+# Strengths of the L2 penalty and decision thresholds among which tuning chooses.
+PENALTIES = [0.0, 0.001, 0.01, 0.1, 1.0]
+TUNING_THRESHOLDS = [k / 20 for k in range(1, 20)]
 REPORT_COLUMNS = ["model_name", "n_test", "auc_roc", "auc_pr", "precision", "recall", "accuracy"]
 
 
@@ -38,14 +44,14 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Split:
     """The seeded 80/20 split with the feature pipeline fitted on train only."""
 
-    def __init__(self, rows: DataFrame, scaling: str = "standard"):
+    def __init__(self, rows: DataFrame, scaling: str = "standard", spec: FeatureSpec = CHURN_SPEC):
         split = rows.withColumn("split", split_column(CHURN_KEY, (0.8, 0.2), CHURN_SEED))
         self.train_raw = split.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
         self.test_raw = split.where(F.col("split") == "test")
-        self.features = feature_pipeline(CHURN_SPEC, scaling).fit(self.train_raw)
-        self.train = encode(self.features, self.train_raw, CHURN_SPEC)
+        self.features = feature_pipeline(spec, scaling).fit(self.train_raw)
+        self.train = encode(self.features, self.train_raw, spec)
         # A level absent from train is encoded like its column's dropped last level.
-        self.test = encode_rows(self.features, self.test_raw, CHURN_SPEC, unseen="as_last_level")
+        self.test = encode_rows(self.features, self.test_raw, spec, unseen="as_last_level")
 
     def release(self):
         self.train_raw.unpersist()
@@ -132,6 +138,63 @@ def train_churn_model_high_threshold(spark: SparkSession, data_dir: str, thresho
     return _train(spark, data_dir, ["logistic_regression"], threshold, None)
 
 
+def tune_churn_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Choose the churn model's L2 penalty and decision threshold by cross-validation on the 80% split, and report the
+    chosen model on the other 20%.
+
+    The penalty with the highest mean ROC area over three folds wins, the stronger one on ties; its threshold has the
+    highest F1 over all train rows, each scored by models that haven't seen it. Test rows influence nothing but
+    the two test columns. Writes the chosen encoding, model and threshold, and the table of candidates."""
+    folder = run_folder(spark, "churn_model_tuning", out_dir)
+    split = _Split(labelled_rows(spark, data_dir))
+    try:
+        estimators = {p: LogisticRegression(labelCol="label", regParam=p, elasticNetParam=0.0) for p in PENALTIES}
+        scores = out_of_fold_scores(split.train_raw, estimators, CHURN_SPEC, CHURN_KEY, seed=CHURN_SEED)
+        found = small_table(compare_candidates(scores, TUNING_THRESHOLDS), label="candidates")
+        best = found.orderBy(F.desc_nulls_last("auc_roc"), F.desc("candidate")).head()
+        model = estimators[best.candidate].fit(split.train)
+        split.features.write().overwrite().save(f"{folder}/feature_pipeline")
+        model.write().overwrite().save(f"{folder}/model")
+        write_table(found.where(F.col("candidate") == best.candidate).select("candidate", "threshold"), f"{folder}/threshold")
+        tested = model.transform(split.test).select("label", vector_to_array("probability", "float64")[1].alias("score"))
+        test = binary_report(tested.withColumn("decision", (F.col("score") >= best.threshold).cast("int")), "score", "label", "decision").head()
+    finally:
+        split.release()
+    chosen = F.col("candidate") == best.candidate
+    return write_table(found.select(
+        F.col("candidate").alias("reg_param"), F.col("auc_roc").alias("cv_auc_roc"), "threshold", F.col("f1").alias("cv_f1"), chosen.alias("chosen"),
+        F.when(chosen, F.lit(test.auc_roc)).cast("double").alias("test_auc_roc"), F.when(chosen, F.lit(test.f1)).cast("double").alias("test_f1"),
+    ), f"{folder}/tuning")
+
+
+def churn_model_with_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The churn model with and without seven predictors of payment activity, on the same train and test accounts, to
+    measure whether payment behaviour improves it. Writes both fitted encodings and models, and the comparison.
+
+    Accounts without payments stay in, with zeros; their first and last payment times are set to the train accounts' mean."""
+    folder = run_folder(spark, "churn_model_with_activity", out_dir)
+    rows = labelled_rows(spark, data_dir)
+    activity = account_activity(spark, data_dir)
+    added = [c for c in activity.columns if c != CHURN_KEY]
+    times = ["first_paid_at", "last_paid_at"]
+    joined = work_table(rows.join(activity, CHURN_KEY, "left").fillna(0, [c for c in added if c not in times]), "churn-rows-with-activity")
+    means = joined.where(split_column(CHURN_KEY, (0.8, 0.2), CHURN_SEED) == "train").agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in times]).head()
+    spec = FeatureSpec(CHURN_SPEC.categorical, (*CHURN_SPEC.numerical, *added), CHURN_SPEC.binary)
+
+    def report(name: str, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+        split = _Split(rows, spec=spec)
+        try:
+            _, model, result = train_and_evaluate(classifier("logistic_regression"), split.train, split.test, name)
+            split.features.write().overwrite().save(f"{folder}/feature_pipeline_{name}")
+            model.write().overwrite().save(f"{folder}/model_{name}")
+            return small_table(result, label="report")
+        finally:
+            split.release()
+
+    both = report("without_activity", rows, CHURN_SPEC).union(report("with_activity", joined.fillna(means.asDict()), spec))
+    return write_table(both.select(*REPORT_COLUMNS), f"{folder}/comparison")
+
+
 def compare_churn_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four classifier types with default settings on one split and one fitted pipeline,
     compared on test-set quality; writes each model and the comparison table."""

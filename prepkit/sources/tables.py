@@ -58,6 +58,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("country", T.StringType()),
         ("onboarded_on", T.DateType()),
     ),
+    "exchange_rates": _schema(
+        ("rate_id", T.LongType()),
+        ("currency", T.StringType()),
+        ("rate_date", T.DateType()),
+        ("per_eur", T.DoubleType()),
+    ),
     "usage_vectors": _schema(
         ("vector_id", T.LongType()),
         ("account_id", T.LongType()),
