@@ -1,7 +1,7 @@
 """Allow and block rules for URLs, matched by a sort-merge range join.
 
 A rule names a host and a path prefix, and holds for the host's subdomains too. With a host's labels
-reversed ("www.example.net" becomes "net,example,www,"), all hosts under a rule have its key as a
+reversed ("www.example.net" becomes "net/example/www/"), all hosts under a rule have its key as a
 prefix, so they fill one interval of the sorted keys. Pages and rules are dealt by key range; a rule
 goes to every range that its interval touches, and a range that one busy host fills alone is shared
 by several tasks. Each task sweeps its sorted rows once and keeps the rules whose interval is open
@@ -34,8 +34,8 @@ def path_of(url: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    """The host's labels in reverse, each followed by a comma, so that a domain's key begins all its subdomains' keys."""
-    return F.when(host == "", F.lit("")).otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(",")))
+    """The host's labels in reverse, each followed by a slash, so that a domain's key begins all its subdomains' keys. No host holds a slash."""
+    return F.when(host == "", F.lit("")).otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/")))
 
 
 def _borders(keys: DataFrame, ranges: int) -> list[str]:
