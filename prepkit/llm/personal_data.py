@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ def emails(text: str) -> list[tuple[int, int]]:
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
-    """``(start, stop, index in KINDS)`` of everything the patterns accept, ordered."""
+    """``(start, stop, index in KINDS)`` of everything the patterns accept, by start, then kind."""
     found = [(a, b, 0) for a, b in emails(text)]
     found += [(m.start(), m.end(), 1) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
@@ -73,7 +74,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
             found.append((m.start(), m.end(), 2))
     if "+" in text:
         found += [(m.start(), m.end(), 3) for m in _PHONE.finditer(text) if 10 <= len(_NOT_DIGIT.sub("", m[0])) <= 15]
-    return sorted(found)
+    return sorted(found, key=itemgetter(0, 2))
 
 
 def endings(digits: str) -> list[str]:
@@ -222,7 +223,7 @@ def _label(shared):
             for text in batch["text"]:
                 text = text.as_py() or ""
                 spans = pattern_spans(text)
-                every = sorted([(*s, True) for s in spans] + [(*s, False) for s in field.more_spans(text, spans)])
+                every = sorted([(*s, True) for s in spans] + [(*s, False) for s in field.more_spans(text, spans)], key=itemgetter(0, 2, 1))
                 found.append([{"start": a, "stop": b, "kind": KINDS[k], "pattern": p} for a, b, k, p in every])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=[*batch.schema.names, "spans"])
 
