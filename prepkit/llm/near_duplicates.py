@@ -21,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.llm.components import connected_components
@@ -199,13 +199,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def distinct_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`near_duplicates` keeps: one of each group.
-
-    Of rows that repeat an id, one stays; rows without an id all stay."""
-    copies = near_duplicates(docs, size, percent).where("not kept").select("doc_id").distinct()
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")).join(copies, "doc_id", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return rows.withColumn("turn", turn).where("turn = 1 or doc_id is null").select("row.*")
+    """The rows of ``docs``, with all their columns, that no near duplicate stands for: one of each group, as :func:`near_duplicates` finds them.
+
+    The row with the smallest id stays. Every row is judged by its own text, whether its id is null, repeated or neither; of rows
+    equal in id and text, one stays."""
+    key = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    rows = work_table(docs.select(key.alias("doc_id"), F.struct("*").alias("row")).dropDuplicates(["doc_id"]), "distinct-rows")
+    groups = near_duplicates(rows.select("doc_id", "row.text"), size, percent).select("doc_id", "component_id")
+    named = groups.join(rows.select("doc_id", F.col("row.doc_id").alias("id")), "doc_id")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first")).select("first.doc_id")
+    return rows.join(first, "doc_id", "left_semi").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
