@@ -4,7 +4,8 @@ A vocabulary file (the JSON format of the ``tokenizers`` library) is read once o
 broadcast; its size does not depend on the data. Texts are cut at white space into pieces. Pieces
 not seen before are encoded together: their symbols lie in one flat array, and each round looks up
 all neighbouring pairs by binary search in the sorted merge table and joins, in every word, the pair
-of the lowest rank. Each task keeps the pieces it has met, since most come again.
+of the lowest rank. Each task keeps the pieces it has met, since most come again. Very long words are
+merged one pair after the other, since every round would search all of them again.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from prepkit.sources.tables import read_table
 REMEMBERED = 200_000
 # Texts encoded at a time.
 TEXTS = 500
+# Bytes from which a word is encoded by itself.
+LONG_WORD = 500
 
 # Unicode white space, as a character class.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -60,6 +64,7 @@ class Vocabulary:
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
         self.rank = np.argsort(keys)
         self.keys = keys[self.rank]
+        self.rank_of = dict(zip(keys.tolist(), range(len(keys))))
         self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         spelled = {i: bytes(value[c] for c in token) for token, i in ids.items() if token not in self.special}
@@ -69,18 +74,49 @@ class Vocabulary:
         self.length = np.array([len(x) for x in table], np.int64)
         self.start = np.cumsum(self.length) - self.length
 
+    def ranks(self, key: np.ndarray) -> np.ndarray:
+        """The rank at which each pair merges."""
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.rank[at], _NO_RANK)
+
+    def encode_long_word(self, word: bytes) -> np.ndarray:
+        """Token ids of one word whose rounds would each search all of it again: its pairs wait in
+        order of rank and place, and a merge looks up only the two pairs that it makes."""
+        symbol = self.byte_ids[np.frombuffer(word, np.uint8)]
+        first = self.ranks(symbol[:-1] << 32 | symbol[1:])
+        places = np.flatnonzero(first < _NO_RANK)
+        waiting = np.sort(first[places] << 32 | places).tolist()
+        rank = [*first.tolist(), _NO_RANK]
+        symbol, after, before = symbol.tolist(), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+        while waiting:
+            lowest, at = divmod(heappop(waiting), 1 << 32)
+            if rank[at] != lowest:
+                continue  # one of the two has been merged since
+            gone = after[at]
+            symbol[at], symbol[gone], rank[gone] = int(self.merged[lowest]), -1, _NO_RANK
+            after[at] = after[gone]
+            if after[at] < len(word):
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0:
+                    right = after[left]
+                    rank[left] = self.rank_of.get(symbol[left] << 32 | symbol[right], _NO_RANK) if right < len(word) else _NO_RANK
+                    if rank[left] < _NO_RANK:
+                        heappush(waiting, rank[left] << 32 | left)
+        return np.array([s for s in symbol if s >= 0], np.int64)
+
     def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each (non-empty) word, all words merged together round by round."""
-        out: list = [None] * len(words)
-        size = np.array([len(w) for w in words])
+        """Token ids of each (non-empty) word, all words merged together round by round; very long ones apart."""
+        out: list = [self.encode_long_word(w) if len(w) > LONG_WORD else None for w in words]
+        name = np.array([i for i, x in enumerate(out) if x is None], np.int64)
+        words = [words[i] for i in name.tolist()]
+        size = np.array([len(w) for w in words], np.int64)
         symbol = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        name = np.arange(len(words))
         while len(name):
             begin = np.cumsum(size) - size
             key = np.append(symbol[:-1] << 32 | symbol[1:], -1)
             key[begin + size - 1] = -1  # a word's last symbol has no partner
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == key, self.rank[at], _NO_RANK)
+            rank = self.ranks(key)
             lowest = np.minimum.reduceat(rank, begin)
             join = (rank == np.repeat(lowest, size)) & (rank < _NO_RANK)
             # In a run like "aaa" pairs overlap; every second one counts, from the left.
