@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepkit.operators.joins import lookup_join
 from prepkit.operators.ordered import work_table
 from prepkit.sources.tables import read_table
 
@@ -27,14 +28,14 @@ WINDOW = 8
 MIN_WORDS = 20
 # Words in repeated windows may make up this percentage.
 MAX_REPEATED = 30
-# Distinct documents on one host from which a line counts as boilerplate.
+# Distinct documents of a host that hold a boilerplate line: this many at least, and this percentage of all. The lines
+# that sites repeat stand on 4 % of a host's documents or more in the corpora measured, headings that authors share on 1 %.
 MIN_DOCUMENTS = 20
+MIN_PERCENT = 2
 # Words at a line's beginning, or its end, by which an edited line is recognised.
 EDGE = 3
 # A document needs this percentage of its words outside boilerplate.
 MIN_LEFT = 20
-# Copies of each boilerplate line, over which a line's documents are spread when they look it up.
-SPREAD = 16
 
 
 def words_of(text: Column) -> Column:
@@ -116,34 +117,37 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def boilerplate(docs: DataFrame) -> DataFrame:
     """``(print, gone)`` for the texts of ``docs (print, text, source)`` that hold boilerplate;
-    ``print`` is a fingerprint of both, and ``gone`` has the place of each such line and its number of words."""
-    part = F.pmod(F.xxhash64("print"), F.lit(SPREAD)).cast("int").alias("part")
-
-    def spread(found: DataFrame) -> DataFrame:
-        return found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    ``print`` is a fingerprint of both, and ``gone`` has the place of each such line and its number of words.
 
+    Frequent lines are few, so texts look them up where they are read: a checked small table is broadcast,
+    and only what was found is shuffled. Otherwise hot lines are salted (:func:`~prepkit.operators.joins.lookup_join`)."""
     texts = work_table(_lines(docs).dropDuplicates(["print"]), "lines")  # equal texts are judged once
+    hosts = work_table(texts.groupBy("host").agg(F.count("*").alias("documents")), "hosts")
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        """The lines of ``counts (host, line, n)`` that are on enough of their host's documents."""
+        some = lookup_join(counts.where(f"n >= {MIN_DOCUMENTS}"), hosts, ["host"])
+        return work_table(some.where(f"100 * n >= {MIN_PERCENT} * documents").select("host", "line"), "frequent-lines")
+
     own = F.array_distinct("lines.line")  # a line counts once for a document, however often it stands there
-    many = texts.select("host", F.explode(own).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n")).where(f"n >= {MIN_DOCUMENTS}")
-    every = texts.select("print", "host", part, F.aggregate(own, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)).alias("whole"), F.explode("lines").alias("x"))
-    every = every.select("print", "host", "part", "whole", "x.*")
-    held = work_table(every.join(spread(many.drop("n")), ["host", "line", "part"]), "frequent-lines")
+    many = frequent(texts.select("host", F.explode(own).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n")))
+    every = texts.select("print", "host", F.aggregate(own, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)).alias("whole"), F.explode("lines").alias("x"))
+    every = every.select("print", "host", "whole", "x.*")
+    held = work_table(lookup_join(every, many, ["host", "line"], "inner"), "held-lines")
 
     # What remains of a text is the fingerprint of its lines without the frequent ones and their edited forms.
     edges = F.explode(F.array("opening", "ending")).alias("edge")
-    known = spread(held.select("host", edges).distinct())
+    known = work_table(held.select("host", edges).distinct(), "line-edges")
     remains = (
-        every.select("print", "host", "part", "whole", "line", edges).join(known, ["host", "edge", "part"])
+        lookup_join(every.select("print", "host", "whole", "line", edges), known, ["host", "edge"], "inner")
         .groupBy("print", "whole", "line").agg(F.count("*"))
         .groupBy("print", "whole").agg(F.bit_xor("line").alias("aside"))
         .select("print", F.col("whole").bitwiseXOR(F.col("aside")).alias("remains"))
     )
     # Pre-aggregated by what remains, so that a line in a third of all documents is no hot group.
-    frequent = (
-        held.select("print", "host", "line").join(remains, "print").groupBy("host", "line", "remains").agg(F.count("*"))
-        .groupBy("host", "line").agg(F.count("*").alias("n")).where(f"n >= {MIN_DOCUMENTS}").drop("n")
-    )
-    return held.join(spread(frequent), ["host", "line", "part"]).groupBy("print").agg(F.collect_set(F.struct("place", "words")).alias("gone"))
+    apart = held.select("print", "host", "line").join(remains, "print").groupBy("host", "line", "remains").agg(F.count("*"))
+    found = frequent(apart.groupBy("host", "line").agg(F.count("*").alias("n")))
+    return lookup_join(held, found, ["host", "line"], "inner").groupBy("print").agg(F.collect_set(F.struct("place", "words")).alias("gone"))
 
 
 def _judged(docs: DataFrame) -> DataFrame:
