@@ -239,3 +239,54 @@ def test_archives_with_records_inside_pages(spark, out_dir):
     assert got == {1: (len(inner) * 3, "response", None), 2: (100, "response", None), 3: (100, "revisit", 2), 4: (0, "response", None),
                    5: (0, "response", None), 6: (100, "revisit", 2), 7: (10, "response", None)}
     assert reachable(np.array([0, 5, 9, 12]), np.array([9, 12, 20, 13])).tolist() == [True, False, True, False]
+
+
+def test_long_words_are_encoded_as_the_library_does(spark):
+    import time
+
+    from tokenizers import Tokenizer
+
+    draw = random.Random(8)
+    words = ["a" * 2001, "ab" * 900, "".join(draw.choices("etaoinshr", k=5000)), "é" * 700, "x" + "".join(draw.choices("abc", k=999)) + " tail"]
+    path = default_vocabulary()
+    library = Tokenizer.from_file(path)
+    found = {r.doc_id: r.token_ids for r in encode(documents(spark, list(enumerate(words))), path).collect()}
+    assert all(found[i] == library.encode(w, add_special_tokens=False).ids for i, w in enumerate(words))
+    began = time.time()
+    million = "".join(draw.choices("etaoinshrdlu", k=1_000_000))
+    assert decode(encode(documents(spark, [(1, million)]), path), path).head().decoded == million and time.time() - began < 60
+
+
+def test_hosts_with_commas_are_judged_like_a_plain_scan(spark):
+    draw = random.Random(6)
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a,b.net", "/", "allow"), ("b.net", "/e", "block")]
+    hosts = ["".join(draw.choices([".", ",", "b", "a", "example", ".net"], k=4)) + draw.choice([".net", ",net", "net"]) for _ in range(300)] + ["example,shop.net"]
+    urls = [(n, f"http://{h}{p}") for n, (h, p) in enumerate((h, p) for h in hosts for p in ("/en/x", "/", ""))]
+    judged = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), spark.createDataFrame(rules, "host string, path string, verdict string"))
+    for r in judged.collect():
+        fit = [(len(h + p), len(h), h + p, v) for h, p, v in rules if ("." + r.host).endswith("." + h) and r.path.startswith(p)]
+        assert (r.rule, r.verdict) == (max(fit)[2:] if fit else (None, "allow"))
+
+
+def test_spans_that_start_together_are_ordered_by_kind(spark):
+    # Made-up addresses that begin like a phone number, a card number and an IP address.
+    rows = [(1, "+14155550123@example.com"), (2, "4111111111111111@example.com"), (3, "10.0.0.1@example.com")]
+    for r in personal_data(documents(spark, rows)).collect():
+        assert [s.kind for s in r.spans][0] == "email" and len(r.spans) == 2 and r.spans[0].start == r.spans[1].start
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    a, b, c = texts(31, 3)
+    near = " ".join("changed" if n == 59 else w for n, w in enumerate(a.split()))
+    rows = [(1, a), (1, b), (2, near), (None, c), (None, c), (None, b + " end"), (3, ""), (4, None), (5, None)]
+    kept = [r.text for r in distinct_documents(documents(spark, rows)).collect()]
+    assert sum(t in (a, near) for t in kept) == 1 and sum(t in (b, b + " end") for t in kept) == 1
+    assert kept.count(c) == 1 and kept.count("") == 1 and kept.count(None) == 2
+
+
+def test_a_line_on_few_of_a_large_host_s_documents_stays(spark):
+    base = texts(41, 3000, 30)
+    heading, menu = "a heading that authors share", "home products about us contact"
+    rows = [(n, "\n".join([heading] * (n % 100 == 0) + [menu] * (n % 5 > 0) + [t])) for n, t in enumerate(base)]
+    found = {r.doc_id: r.n_boilerplate_words for r in quality_verdicts(documents(spark, rows)).collect()}
+    assert all(n == 5 * (i % 5 > 0) for i, n in found.items())
