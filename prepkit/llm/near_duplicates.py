@@ -204,11 +204,11 @@ def distinct_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     The row with the smallest id stays. Every row is judged by its own text, whether its id is null, repeated or neither; of rows
     equal in id and text, one stays."""
     key = F.xxhash64(F.col("doc_id").cast("long"), "text")
-    rows = work_table(docs.select(key.alias("doc_id"), F.struct("*").alias("row")).dropDuplicates(["doc_id"]), "distinct-rows")
+    rows = docs.select(key.alias("doc_id"), F.struct("*").alias("row"))
     groups = near_duplicates(rows.select("doc_id", "row.text"), size, percent).select("doc_id", "component_id")
     named = groups.join(rows.select("doc_id", F.col("row.doc_id").alias("id")), "doc_id")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first")).select("first.doc_id")
-    return rows.join(first, "doc_id", "left_semi").select("row.*")
+    return rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
