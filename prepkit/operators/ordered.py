@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.missing import missing_to_null
 from prepkit.session import checkpoint_root
-from prepkit.sources.sinks import write_table
+from prepkit.sources.sinks import remove_at_exit, write_table
 
 # Up to this many rows, a small result table is held on the driver and joined by broadcast.
 SMALL_TABLE_ROWS = 10_000
@@ -40,11 +40,14 @@ def work_table(df: DataFrame, label: str = "work") -> DataFrame:
     """Write an intermediate table under the checkpoint folder and read it back.
 
     Used where a plan would otherwise be computed more than once; it also cuts the lineage,
-    so a lost executor costs a re-read rather than a re-run of the upstream stages.
+    so a lost executor costs a re-read rather than a re-run of the upstream stages. The table is
+    removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/prepkit-work/{label}-{uuid.uuid4().hex[:12]}"
-    return write_table(df, path)
+    table = write_table(df, path)
+    remove_at_exit(spark, path)
+    return table
 
 
 def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS, label: str = "lookup") -> DataFrame:

@@ -3,10 +3,10 @@
 Each job reads its source with the declared schema, keeps progress (and aggregate state) in a
 checkpoint folder and writes to a table. The row-wise job writes every micro-batch to its own
 folder, replacing any earlier attempt of the same batch, so a restart neither loses nor
-repeats rows. Aggregating jobs keep running totals
-in the state store and rewrite the small result table from each micro-batch (complete mode),
-so a restart from the checkpoint ends with the same final rows. Late rows are ordinary rows:
-no watermark drops anything.
+repeats rows. Aggregating jobs keep running totals in the state store and write the whole small
+result again after each micro-batch (complete mode), each time to a new folder, so readers always
+find a finished one (:func:`read_latest`) and a restart from the checkpoint ends with the same final rows. Late rows are
+ordinary rows: no watermark drops anything.
 
 The ``run_*`` functions start a query and return it; the job functions with signature
 ``(spark, data_dir)`` process everything available once (``availableNow``) and return the
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from prepkit.functions.missing import is_missing
+from prepkit.operators.evaluate import areas_from_counts
+from prepkit.operators.ordered import work_table
 from prepkit.plans.features import payment_feature_table
 from prepkit.session import run_folder
 from prepkit.sources.tables import SCHEMAS, read_table, table_path
@@ -56,8 +58,10 @@ def run_payment_enrichment(payments: DataFrame, accounts: DataFrame, sink: str,
     Each micro-batch is enriched as a batch DataFrame, so the accounts lookup gets the same
     hot-key handling as the batch job. It is written to its own folder ``batch=<id>`` with
     overwrite, so a micro-batch replayed after a failure replaces its earlier attempt and no
-    row is lost or repeated. Read the table with :func:`read_feature_table`.
+    row is lost or repeated. Read the table with :func:`read_feature_table`. The accounts are prepared
+    once, when the stream starts.
     """
+    accounts = work_table(accounts.select("account_id", "birth_date"), "account-birthdays")
 
     def write(batch: DataFrame, epoch: int):
         batch = batch.persist()
@@ -83,9 +87,15 @@ def read_feature_table(spark: SparkSession, sink: str) -> DataFrame:
         return spark.createDataFrame([], FEATURE_SCHEMA)
 
 
-def _overwrite_each_batch(result: DataFrame, sink: str, checkpoint: str, finish, available_now: bool) -> StreamingQuery:
-    def write(batch: DataFrame, _epoch: int):
-        finish(batch).write.mode("overwrite").parquet(sink)
+def read_latest(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest result of an aggregating job that writes to ``sink``. Folders of earlier batches are no longer needed."""
+    results = spark.read.parquet(sink)
+    return results.where(F.col("batch") == F.lit(results.agg(F.max("batch")).head()[0])).drop("batch")
+
+
+def _write_each_batch(result: DataFrame, sink: str, checkpoint: str, finish, available_now: bool) -> StreamingQuery:
+    def write(batch: DataFrame, epoch: int):
+        finish(batch).write.mode("overwrite").parquet(f"{sink}/batch={epoch}")
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
@@ -115,7 +125,7 @@ def _outlier_shares(batch: DataFrame) -> DataFrame:
 def run_amount_outlier_monitor(payments: DataFrame, low_fence: float, high_fence: float, sink: str,
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``(n_rows, n_missing, n_low, n_high, pct_low, pct_high)`` up to date in ``sink``."""
-    return _overwrite_each_batch(outlier_counts(payments, low_fence, high_fence), sink, checkpoint, _outlier_shares, available_now)
+    return _write_each_batch(outlier_counts(payments, low_fence, high_fence), sink, checkpoint, _outlier_shares, available_now)
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
@@ -152,7 +162,7 @@ def _profile_rows(columns):
 
 def run_null_profile(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the missing-value profile of every column of ``df`` up to date in ``sink``."""
-    return _overwrite_each_batch(missing_counts(df), sink, checkpoint, _profile_rows(df.columns), available_now)
+    return _write_each_batch(missing_counts(df), sink, checkpoint, _profile_rows(df.columns), available_now)
 
 
 def confusion_counts(scores: DataFrame) -> DataFrame:
@@ -172,7 +182,21 @@ def _long_counts(batch: DataFrame) -> DataFrame:
 
 def run_confusion_counts(scores: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-version confusion counts of stored decisions up to date in ``sink``."""
-    return _overwrite_each_batch(confusion_counts(scores), sink, checkpoint, _long_counts, available_now)
+    return _write_each_batch(confusion_counts(scores), sink, checkpoint, _long_counts, available_now)
+
+
+def score_counts(scores: DataFrame) -> DataFrame:
+    """Running counts of labels per model version and distinct probability; rows without one or the other are skipped."""
+    known = scores.where(F.col("label").isNotNull() & F.col("probability").isNotNull() & ~F.isnan("probability"))
+    return known.groupBy("model_version", F.col("probability").alias("score")).agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"))
+
+
+def run_curve_areas(scores: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``(model_version, n, positives, auc_roc, auc_pr)`` up to date in ``sink``, exactly.
+
+    The state holds one row for each version and distinct probability, not for each score, so it stops growing once the
+    possible values have been seen. Any coarser state would err without bound for some distribution or order of arrival."""
+    return _write_each_batch(score_counts(scores), sink, checkpoint, lambda counts: areas_from_counts(work_table(counts, "score-counts"), ["model_version"]), available_now)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -209,7 +233,7 @@ def stream_amount_outliers(spark: SparkSession, data_dir: str, low_fence: float
     folder = run_folder(spark, "stream_amount_outlier_monitor", out_dir)
     payments = read_stream(spark, table_path(data_dir, "payments"), "payments", max_files_per_trigger)
     _finish(run_amount_outlier_monitor(payments, low_fence, high_fence, f"{folder}/counts", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/counts")
+    return read_latest(spark, f"{folder}/counts")
 
 
 def stream_payment_null_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -218,7 +242,7 @@ def stream_payment_null_profile(spark: SparkSession, data_dir: str, out_dir: str
     folder = run_folder(spark, "stream_null_profile", out_dir)
     payments = read_stream(spark, table_path(data_dir, "payments"), "payments", max_files_per_trigger)
     _finish(run_null_profile(payments, f"{folder}/profile", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/profile")
+    return read_latest(spark, f"{folder}/profile")
 
 
 def stream_score_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -227,4 +251,13 @@ def stream_score_confusion_counts(spark: SparkSession, data_dir: str, out_dir: s
     folder = run_folder(spark, "stream_confusion_counts", out_dir)
     scores = read_stream(spark, table_path(data_dir, "score_log"), "score_log", max_files_per_trigger)
     _finish(run_confusion_counts(scores, f"{folder}/counts", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/counts")
+    return read_latest(spark, f"{folder}/counts")
+
+
+def stream_score_curve_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """ROC and precision-recall areas of every churn model in service over score_log read as a stream."""
+    folder = run_folder(spark, "stream_curve_areas", out_dir)
+    scores = read_stream(spark, table_path(data_dir, "score_log"), "score_log", max_files_per_trigger)
+    _finish(run_curve_areas(scores, f"{folder}/areas", f"{folder}/checkpoint"))
+    return read_latest(spark, f"{folder}/areas")

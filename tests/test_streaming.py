@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from prepkit.plans.features import payment_feature_table
+from prepkit.operators.evaluate import curve_areas
 from prepkit.sources.tables import read_table
 from prepkit.streaming import jobs as S
 
@@ -46,10 +47,10 @@ def test_aggregates_restart_to_the_same_final_rows(spark, sf001, out_dir):
     _land(spark, sf001, landing, 1, 2)
     run()
     payments = read_table(spark, sf001, "payments")
-    profile = {r.column_name: r.n_missing for r in spark.read.parquet(paths["profile"][0]).collect()}
+    profile = {r.column_name: r.n_missing for r in S.read_latest(spark, paths["profile"][0]).collect()}
     assert profile["amount"] == payments.where(F.col("amount").isNull() | F.isnan("amount")).count()
     assert profile["memo"] == payments.where(F.col("memo").isNull()).count()
-    counts = spark.read.parquet(paths["outliers"][0]).collect()[0]
+    counts = S.read_latest(spark, paths["outliers"][0]).collect()[0]
     ok = payments.where(F.col("amount").isNotNull() & ~F.isnan("amount"))
     assert counts.n_rows == payments.count()
     assert counts.n_low == ok.where(F.col("amount") < -50.0).count()
@@ -76,3 +77,18 @@ def test_replayed_batch_replaces_its_first_attempt(spark, sf001, out_dir):
         os.remove(os.path.join(commits, name))
     S._finish(S.run_payment_enrichment(S.read_stream(spark, landing, "payments"), accounts, sink, checkpoint))
     assert S.read_feature_table(spark, sink).count() == once
+
+
+def test_curve_areas_stay_exact_in_any_order_and_after_a_restart(spark, data_root, out_dir):
+    scores = read_table(spark, f"{data_root}/odd", "score_log")
+    landing, sink, checkpoint = (os.path.join(out_dir, x) for x in ("landing", "areas", "checkpoint"))
+    for part in (2, 0, 1):  # the lowest scores arrive last
+        scores.withColumn("p", F.floor(F.col("probability") * 2.99)).where(F.col("p") == part).drop("p").write.mode("append").parquet(landing)
+        S._finish(S.run_curve_areas(S.read_stream(spark, landing, "score_log"), sink, checkpoint))
+    found = {r.model_version: r for r in S.read_latest(spark, sink).collect()}
+    exact = {r.model_version: r for r in curve_areas(scores, "probability", "label", ["model_version"]).collect()}
+    assert found.keys() == exact.keys() and exact
+    for version, r in exact.items():
+        got = found[version]
+        assert (got.n, got.positives) == (r.n, r.positives)
+        assert abs(got.auc_roc - r.auc_roc) < 1e-9 and abs(got.auc_pr - r.auc_pr) < 1e-9
