@@ -7,25 +7,69 @@ encode raw columns that still hold NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepkit.operators.ordered import null_safe_join, small_table
+from prepkit.operators.joins import lookup_join
+from prepkit.operators.ordered import null_safe_join, numbered, small_table
 
 
 def category_index(df: DataFrame, cols) -> DataFrame:
     """``(column_name, level, n, level_index)`` for every non-NULL level of each column.
 
     Levels are the exact stored texts; index 0 is the most frequent, ties by level text.
-    All columns are counted in one pass (long form), and only the level table is windowed.
+    All columns are counted in one pass (long form), and the levels are numbered in ranges, so a
+    column may have any number of them.
     """
     cols = list(cols)
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in cols]))
     ).where(F.col("level").isNotNull())
     counts = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("level"))
-    return counts.withColumn("level_index", (F.row_number().over(order) - 1).cast("int"))
+    found = numbered(counts, "column_name", [F.desc("n"), F.col("level")], "level_index")
+    return found.withColumn("level_index", F.col("level_index").cast("int"))
+
+
+class LevelEncoder:
+    """One-hot slots for categories with any number of levels, fitted on the rows given.
+
+    Levels are looked up in a join instead of a list that every task holds, and vectors are sparse. NULL is a level of its
+    own; a level not seen when fitting has no slot and gives zeros. Levels are compared as text.
+    """
+
+    def __init__(self, rows: DataFrame, cols):
+        self.cols = list(cols)
+        self.levels = category_index(self._as_text(rows), self.cols).select("column_name", "level", "level_index")
+        counts = {r.column_name: r["count"] for r in self.levels.groupBy("column_name").count().collect()}
+        # The slot after the last level is for those not seen, and the encoder drops it.
+        self.unseen = {c: float(counts.get(c, 0)) for c in self.cols}
+        most = rows.sparkSession.createDataFrame([tuple(max(1.0, self.unseen[c]) for c in self.cols)], [self._index(c) for c in self.cols])
+        self.encoder = OneHotEncoder(inputCols=most.columns, outputCols=self.vectors, dropLast=True).fit(most)
+
+    @staticmethod
+    def _index(col: str) -> str:
+        return f"__index_{col}"
+
+    @property
+    def vectors(self) -> list[str]:
+        """The columns that :meth:`encode` adds."""
+        return [f"{c}_levels" for c in self.cols]
+
+    def _as_text(self, df: DataFrame) -> DataFrame:
+        # A mark before every text keeps NULL apart from whatever is stored.
+        return df.select(*[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(c) for c in self.cols])
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """``df`` with a sparse vector for each category. Hot levels are spread over tasks."""
+        out = df
+        for c in self.cols:
+            table = self.levels.where(F.col("column_name") == c).select(F.col("level").alias("__level"), F.col("level_index").alias("__found"))
+            text = F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
+            out = lookup_join(out.withColumn("__level", text), table, ["__level"])
+            unseen = max(1.0, self.unseen[c])
+            out = out.withColumn(self._index(c), F.coalesce(F.col("__found").cast("double"), F.lit(unseen))).drop("__level", "__found")
+        return self.encoder.transform(out).drop(*map(self._index, self.cols))
 
 
 def one_hot(df: DataFrame, col: str, index: DataFrame, out_col: str | None = None) -> DataFrame:

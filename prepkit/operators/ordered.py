@@ -190,6 +190,22 @@ def running_totals(
     )
 
 
+def numbered(df: DataFrame, group: str, order, name: str) -> DataFrame:
+    """Number the rows of each ``group`` from 0 in the given ``order``, as the column ``name`` (a long).
+
+    Rows are dealt by ranges of (group, order) and sorted within them, so no task holds a whole group. Only how many rows
+    of a group each range has is gathered, to know where its numbers begin."""
+    by = [F.col(group), *order]
+    rows = work_table(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("__at", F.monotonically_increasing_id()), "sorted-rows")
+    # The id counts a range's rows from a start that ascends with the ranges.
+    rows = rows.withColumn("__range", F.shiftright("__at", 33))
+    ranges = rows.groupBy(group, "__range").agg(F.count("*").alias("__rows"), F.min("__at").alias("__first"))
+    before = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("__start", F.coalesce(F.sum("__rows").over(before), F.lit(0)) - F.col("__first")).drop("__rows", "__first")
+    joined = null_safe_join(rows, small_table(ranges, label="range-starts"), [group, "__range"], "inner")
+    return joined.withColumn(name, F.col("__at") + F.col("__start")).drop("__at", "__range", "__start")
+
+
 def value_table(df: DataFrame, value_col: str, group_cols=()) -> DataFrame:
     """One row per group and distinct non-missing value ``__v`` with its count ``__n``, written once.
 
