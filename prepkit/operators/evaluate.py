@@ -123,14 +123,14 @@ def binary_counts(df: DataFrame, label_col: str, decision_col: str, group_cols=(
     )
 
 
-def _curve_areas(points: DataFrame, group_cols) -> DataFrame:
+def _curve_areas(points: DataFrame, group_cols, materialized: bool = False) -> DataFrame:
     """ROC and PR trapezoid areas from per-cut-off (pos, neg) counts in descending score order.
 
     Each cut-off's contribution needs only its own counts and the running totals before it:
     ROC adds neg * (tp_before + pos / 2), PR adds (pos / P) * (precision_before + precision) / 2,
-    where the curve starts at recall 0 with the first cut-off's precision.
+    where the curve starts at recall 0 with the first cut-off's precision. ``materialized`` points were just read from storage.
     """
-    cum = running_totals(points, "score", ["pos", "neg"], group_cols, descending=True)
+    cum = running_totals(points, "score", ["pos", "neg"], group_cols, descending=True, materialized=materialized)
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
     prec = tp / (tp + fp)
@@ -171,18 +171,22 @@ def score_decision_counts(df: DataFrame, score_col: str, label_col: str, decisio
     return work_table(counts, "score-counts")
 
 
-def areas_from_counts(counts: DataFrame, group_cols=(), num_bins: int = 0) -> DataFrame:
-    """``(group..., n, positives, auc_roc, auc_pr)`` from a :func:`score_decision_counts` table."""
+def areas_from_counts(counts: DataFrame, group_cols=(), num_bins: int = 0, once: bool = False) -> DataFrame:
+    """``(group..., n, positives, auc_roc, auc_pr)`` from a :func:`score_decision_counts` table.
+
+    If every score stands in it ``once``, without decisions, it is used as written; otherwise it is summed by score first."""
     group_cols = list(group_cols)
-    points = counts.groupBy(*group_cols, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    points = counts.select(*group_cols, "score", "pos", "neg")
+    if not once:
+        points = points.groupBy(*group_cols, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     if num_bins > 0:
-        ranks = running_totals(points.withColumn("__one", F.lit(1)), "score", ["__one"], group_cols, descending=True)
+        ranks = running_totals(points.withColumn("__one", F.lit(1)), "score", ["__one"], group_cols, descending=True, materialized=once)
         grouping = F.ceil(F.col("total___one") / F.lit(num_bins))
         chunk = F.floor((F.col("cum___one") - 1) / grouping)
         points = ranks.groupBy(*group_cols, chunk.alias("__chunk")).agg(
             F.min("score").alias("score"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
         ).drop("__chunk")
-    areas = _curve_areas(points, group_cols)
+    areas = _curve_areas(points, group_cols, once and num_bins == 0)
     sizes = counts.groupBy(*group_cols).agg(
         F.coalesce(F.sum("pos") + F.sum("neg"), F.lit(0)).alias("n"), F.sum("pos").cast("long").alias("positives")
     )
@@ -220,7 +224,7 @@ def curve_areas(df: DataFrame, score_col: str, label_col: str, group_cols=(), nu
     ``(group..., n, positives, auc_roc, auc_pr)``.
     """
     counts = score_decision_counts(df, score_col, label_col, None, group_cols)
-    return areas_from_counts(counts, group_cols, num_bins)
+    return areas_from_counts(counts, group_cols, num_bins, once=True)
 
 
 def binary_report(df: DataFrame, score_col: str, label_col: str, decision_col: str, group_cols=(), num_bins: int = 0) -> DataFrame:

@@ -251,12 +251,11 @@ def account_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_payment_activity_table(payments: DataFrame) -> DataFrame:
     """Per-account payment activity over distinct payments: counts, totals and refund share.
 
-    Payments delivered twice are identical in every column, so copies are removed with a
-    distinct over all columns (keyed by whole rows, so no account concentrates in one task)
-    before a grouped aggregate, which combines partial sums map-side for heavy accounts.
+    Payments delivered twice have one payment_id, so copies are removed by it (which spreads every
+    account over all tasks) before a grouped aggregate, which combines partial sums map-side for heavy accounts.
     Amounts are summed as stored, whatever their currency; missing amounts are skipped.
     """
-    distinct = payments.dropDuplicates()
+    distinct = payments.select("payment_id", "account_id", "merchant_id", "paid_at", "amount").dropDuplicates(["payment_id"])
     amount = F.when(~F.isnan("amount"), F.col("amount"))
     return distinct.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_payments"),

@@ -196,7 +196,7 @@ def run_curve_areas(scores: DataFrame, sink: str, checkpoint: str, available_now
 
     The state holds one row for each version and distinct probability, not for each score, so it stops growing once the
     possible values have been seen. Any coarser state would err without bound for some distribution or order of arrival."""
-    return _write_each_batch(score_counts(scores), sink, checkpoint, lambda counts: areas_from_counts(work_table(counts, "score-counts"), ["model_version"]), available_now)
+    return _write_each_batch(score_counts(scores), sink, checkpoint, lambda counts: areas_from_counts(work_table(counts, "score-counts"), ["model_version"], once=True), available_now)
 
 
 def _finish(query: StreamingQuery) -> None:
