@@ -238,3 +238,25 @@ def binary_report(df: DataFrame, score_col: str, label_col: str, decision_col: s
     counts = score_decision_counts(df, score_col, label_col, decision_col, group_cols)
     areas = areas_from_counts(counts, group_cols, num_bins)
     return null_safe_join(areas, confusion_from_counts(counts, group_cols), group_cols, "left")
+
+
+def area_variances(df: DataFrame, score_col: str, label_col: str, group: str) -> DataFrame:
+    """``(group, auc_roc, variance)``: each group's area under the ROC curve and how much it would vary between samples.
+
+    A row's share is the fraction of the other class's rows that it is ranked rightly against, equal scores counting one half.
+    The shares' mean is the area, and the sample variances of both classes' shares, each divided by its number of rows, add up to the
+    area's variance. An area needs both classes and a variance two rows of each, else it is NULL. Rows with a NULL score or label are skipped.
+    """
+    points = score_decision_counts(df, score_col, label_col, None, [group])
+    cum = running_totals(points, "score", ["pos", "neg"], [group], materialized=True)
+    pos, neg, positives, negatives = (F.col(c) for c in ("pos", "neg", "total_pos", "total_neg"))
+    shares = work_table(cum.select(
+        group, "pos", "neg", F.try_divide(F.col("cum_neg") - neg / 2, negatives).alias("of_pos"), F.try_divide(positives - F.col("cum_pos") + pos / 2, positives).alias("of_neg")), "shares")
+    areas = shares.groupBy(group).agg(F.try_divide(F.sum(F.col("of_pos") * pos), F.sum("pos")).alias("auc_roc"))
+
+    def spread(share: str, n) -> Column:
+        rows = F.sum(n)
+        return F.when(rows > 1, F.sum(n * (F.col(share) - F.col("auc_roc")) ** 2) / (F.greatest(rows, F.lit(2)) - 1) / rows)
+
+    centred = null_safe_join(shares, small_table(areas, label="areas"), [group])
+    return centred.groupBy(group).agg(F.first("auc_roc").alias("auc_roc"), (spread("of_pos", pos) + spread("of_neg", neg)).alias("variance"))

@@ -7,13 +7,15 @@ import math
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepkit.functions.random import uniform_draw
-from prepkit.operators.encoding import FeatureSpec, encode, encode_rows, feature_pipeline, slot_names, usable_rows
-from prepkit.operators.evaluate import binary_counts, decision
+from prepkit.operators.encoding import FeatureSpec, category_levels, encode, encode_rows, feature_pipeline, slot_names, usable_rows
+from prepkit.operators.evaluate import binary_counts, class_one_score, decision
 from prepkit.operators.ordered import small_table, work_table
 from prepkit.operators.parallel import run_parallel
 
@@ -54,6 +56,31 @@ def logistic_importance(spark: SparkSession, model, features: PipelineModel, spe
     return rows.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def score_contributions(features: PipelineModel, model, train: DataFrame, df: DataFrame, spec: FeatureSpec, keep=()) -> DataFrame:
+    """``(keep..., probability, predictor, contribution, rank)``: how much each raw predictor moves a row's log-odds from those of the average ``train`` row.
+
+    For a binary logistic ``model``. A contribution is the sum, over the predictor's slots, of coefficient times (slot - the slot's mean in ``train``);
+    a categorical predictor has one for all its levels. Ranks run from the highest contribution down, ties by name. Every row of ``df`` needs
+    all predictors, and levels that were fitted.
+    """
+    weights = model.coefficients.toArray().tolist()
+    means = encode(features, train, spec).select(Summarizer.mean(F.col("features"))).head()[0].toArray().tolist()
+    slots = vector_to_array("features", "float64")
+    single = [*spec.numerical, *spec.binary]
+    parts = {c: (slots[i] - means[i]) * weights[i] for i, c in enumerate(single)}
+    at = len(single)
+    for c, levels in category_levels(features, spec).items():
+        stop = at + len(levels) - 1
+        average = math.fsum(w * m for w, m in zip(weights[at:stop], means[at:stop]))
+        # The last level has no slot: its row of zeros differs from the average alone.
+        parts[c] = F.create_map(*[F.lit(x) for level, w in zip(levels, [*weights[at:stop], 0.0]) for x in (level, w - average)])[F.col(c)]
+        at = stop
+    scored = model.transform(encode_rows(features, df, spec))
+    ordered = F.sort_array(F.array(*[F.struct((-x).alias("less"), F.lit(c).alias("predictor")) for c, x in parts.items()]))
+    return scored.select(*keep, class_one_score(scored, "probability").alias("probability"), F.posexplode(ordered).alias("at", "part")).select(
+        *keep, "probability", "part.predictor", (-F.col("part.less")).alias("contribution"), (F.col("at") + 1).cast("int").alias("rank"))
+
+
 def fold_column(key: str, folds: int = 3, seed: int = 2021):
     """Fold number 0..folds-1 from a hash of ``key``: the same key always gets the same fold."""
     return F.least(F.floor(uniform_draw("fold", seed, F.col(key)) * folds), F.lit(folds - 1)).cast("int")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.operators import importance as I
-from prepkit.operators.encoding import FeatureSpec, encode, encode_rows, feature_pipeline, split_column, usable_rows
+from prepkit.operators.encoding import FeatureSpec, encode, encode_rows, feature_pipeline, known_levels, split_column, usable_rows
 from prepkit.operators.evaluate import binary_report
 from prepkit.operators.ordered import small_table, work_table
 from prepkit.operators.parallel import run_parallel
@@ -204,7 +204,11 @@ def compare_churn_classifiers(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _fit_all(spark: SparkSession, data_dir: str, estimator):
-    rows = labelled_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return _fit(labelled_rows(spark, data_dir), estimator)
+
+
+def _fit(rows: DataFrame, estimator):
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         features = feature_pipeline(CHURN_SPEC, "standard").fit(rows)
         model = estimator.fit(encode(features, rows, CHURN_SPEC))
@@ -287,3 +291,16 @@ def score_all_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     accounts = read_table(spark, data_dir, "accounts")
     scores = score_or_null(features, model, accounts, CHURN_SPEC, keep=[CHURN_KEY])
     return write_table(scores, f"{folder}/scores")
+
+
+def churn_score_reasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much each predictor raises or lowers an account's churn score, so that staff know why it is at risk.
+
+    The model is that of :func:`score_all_accounts`; accounts that get no score there have no rows. Contributions are log-odds
+    against the average labelled account. Writes the table."""
+    train = labelled_rows(spark, data_dir)
+    features, model = _fit(train, LogisticRegression(labelCol="label"))
+    accounts = usable_rows(read_table(spark, data_dir, "accounts"), CHURN_SPEC)
+    reasons = I.score_contributions(features, model, train, accounts.where(known_levels(accounts, features, CHURN_SPEC)), CHURN_SPEC, keep=[CHURN_KEY])
+    return write_table(
+        reasons.select(CHURN_KEY, "predictor", "contribution", F.col("rank").alias("reason_rank"), "probability"), f"{run_folder(spark, 'churn_score_reasons', out_dir)}/reasons")

@@ -1,4 +1,4 @@
-"""Monitoring of churn models in service."""
+"""Churn models in service: monitoring, calibration of their scores, and comparison with each other."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.functions.dates import utc_date
+from prepkit.operators.calibration import calibrate, calibration_curve
 from prepkit.operators.drift import stability_index
-from prepkit.operators.evaluate import binary_report
-from prepkit.operators.ordered import null_safe_join
+from prepkit.operators.evaluate import area_variances, binary_report
+from prepkit.operators.ordered import null_safe_join, small_table
 from prepkit.session import run_folder
 from prepkit.sources.sinks import write_table
 from prepkit.sources.tables import read_table
 
+# Standard errors to both sides of a difference that make a 95% interval.
+INTERVAL_ERRORS = 1.959964
+
 # Per model version and month: drift from the version's first month, and quality where labels are known.
 SCORE_MONITORING_SQL = """
 WITH s AS (SELECT model_version, date_trunc('month', scored_at AT TIME ZONE 'UTC')::DATE AS month, probability AS p, predicted, label
@@ -52,3 +56,55 @@ def score_monitoring_report(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_table(report.select(
         *by, "n", "psi", "n_labelled", "auc_roc", F.coalesce("precision", F.lit(0.0)).alias("precision"), F.coalesce("recall", F.lit(0.0)).alias("recall"), "brier",
     ), f"{run_folder(spark, 'score_monitoring_report', out_dir)}/report")
+
+
+# The rising curve by its definition: the highest, over all starts at or before a score, of the lowest mean label up to any end at or after it.
+SCORE_CALIBRATION_SQL = """
+WITH d AS (SELECT model_version AS v, probability AS p, count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos
+           FROM score_log WHERE label IS NOT NULL AND NOT isnan(probability) GROUP BY ALL),
+c AS (SELECT *, sum(n) OVER w AS upto, sum(pos) OVER w AS pos_upto FROM d WINDOW w AS (PARTITION BY v ORDER BY p)),
+m AS (SELECT b.v, b.p, min((b.pos_upto - a.pos_upto + a.pos) / (b.upto - a.upto + a.n)) OVER (PARTITION BY a.v, a.p ORDER BY b.p DESC) AS least
+      FROM c a JOIN c b ON a.v = b.v AND b.p >= a.p),
+f AS (SELECT v, p, max(least) AS y FROM m GROUP BY ALL)
+SELECT score_id, model_version, probability,
+       CASE WHEN isnan(probability) THEN NULL WHEN l.y IS NULL THEN h.y WHEN h.y IS NULL OR h.p = l.p THEN l.y
+            ELSE l.y + (h.y - l.y) * (probability - l.p) / (h.p - l.p) END AS calibrated
+FROM score_log ASOF LEFT JOIN f l ON l.v = model_version AND probability >= l.p ASOF LEFT JOIN f h ON h.v = model_version AND probability <= h.p
+"""
+
+
+def score_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every stored churn score as the churn rate observed at such scores of its model, so that scores of different models can be
+    compared and multiplied with money. Writes each version's curve, which ``calibration.calibrate`` applies to new scores, and the calibrated scores."""
+    folder = run_folder(spark, "score_calibration", out_dir)
+    scores = read_table(spark, data_dir, "score_log").select("score_id", "model_version", "probability", "label")
+    curve = write_table(calibration_curve(scores, "probability", "label", "model_version"), f"{folder}/curves")
+    return write_table(calibrate(scores.drop("label"), curve, "probability", "model_version"), f"{folder}/scores")
+
+
+# Differences of ROC areas between model versions, with a 95% interval.
+MODEL_VERSION_COMPARISON_SQL = f"""
+WITH k AS (SELECT model_version AS v, probability AS p, label = 1 AS y FROM score_log WHERE label IS NOT NULL AND NOT isnan(probability)),
+s AS (SELECT v, y, CASE WHEN y THEN (count(*) FILTER (WHERE NOT y) OVER below + count(*) FILTER (WHERE NOT y) OVER upto) / 2 / nullif(count(*) FILTER (WHERE NOT y) OVER whole, 0)
+                  ELSE 1 - (count(*) FILTER (WHERE y) OVER below + count(*) FILTER (WHERE y) OVER upto) / 2 / nullif(count(*) FILTER (WHERE y) OVER whole, 0) END AS share
+      FROM k WINDOW whole AS (PARTITION BY v), upto AS (PARTITION BY v ORDER BY p),
+                    below AS (PARTITION BY v ORDER BY p RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)),
+a AS (SELECT v, avg(share) FILTER (WHERE y) AS auc, var_samp(share) FILTER (WHERE y) / count(*) FILTER (WHERE y) + var_samp(share) FILTER (WHERE NOT y) / count(*) FILTER (WHERE NOT y) AS var
+      FROM s GROUP BY v)
+SELECT a.v AS version_a, b.v AS version_b, a.auc AS auc_a, b.auc AS auc_b, a.auc - b.auc AS difference, sqrt(a.var + b.var) AS std_error,
+       a.auc - b.auc - {INTERVAL_ERRORS} * sqrt(a.var + b.var) AS lower, a.auc - b.auc + {INTERVAL_ERRORS} * sqrt(a.var + b.var) AS upper
+FROM a JOIN a b ON a.v < b.v
+"""
+
+
+def model_version_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every two churn models in service, the difference of their ROC areas with a 95% interval: if it holds no 0, one
+    ranks customers better than the other beyond chance. Writes the table."""
+    scores = read_table(spark, data_dir, "score_log").where("not isnan(probability)").select("model_version", "probability", "label")
+    areas = small_table(area_variances(scores, "probability", "label", "model_version"), label="areas")
+    a, b = (areas.select(*[F.col(c).alias(f"{name}_{side}") for c, name in (("model_version", "version"), ("auc_roc", "auc"), ("variance", "variance"))]) for side in "ab")
+    difference, error = F.col("auc_a") - F.col("auc_b"), F.sqrt(F.col("variance_a") + F.col("variance_b"))
+    return write_table(a.join(b, F.col("version_a") < F.col("version_b")).select(
+        "version_a", "version_b", "auc_a", "auc_b", difference.alias("difference"), error.alias("std_error"),
+        (difference - INTERVAL_ERRORS * error).alias("lower"), (difference + INTERVAL_ERRORS * error).alias("upper"),
+    ), f"{run_folder(spark, 'model_version_comparison', out_dir)}/comparison")
