@@ -9,7 +9,10 @@ meet, and windows are as many as words. So they travel in bulk:
    pieces that a task sends to one bucket are packed into one string.
 2. A task first looks for repeats among its own texts and sends every window once. However often a
    passage occurs, its bucket gets it at most once per task.
-3. Sorting a bucket's windows by fingerprint and position shows exactly which ones occur earlier.
+3. A common phrase may be the minimiser of very many different windows. A first look at some of the texts finds such
+   minimisers, and deals each one's windows to several buckets by their own fingerprints, which keeps equal windows together.
+   It also sets the number of buckets, so that they stay small however large the corpus is.
+4. Sorting a bucket's windows by fingerprint and position shows exactly which ones occur earlier.
    These come back as spans of words, and the texts are cut by them.
 """
 
@@ -21,12 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepkit.llm.words import byte_codes, mix, window_hashes, word_hashes
+from prepkit.operators.ordered import work_table
 from prepkit.sources.tables import read_table
 
 # Words in the runs whose smallest fingerprint is a window's minimiser.
 SEED_WORDS = 5
 # Buckets per shuffle partition; a task sorts one bucket at a time.
 BUCKETS_PER_PARTITION = 8
+# Most windows that a bucket should hold.
+BUCKET_WINDOWS = 1 << 21
+# Share of the texts that are looked at to deal the windows. The result doesn't depend on it.
+LOOK = 0.02
+# Fewest windows of one minimiser, among those looked at, that tell a common one.
+COMMON = 200
 # Texts whose windows a task compares at a time before it sends them.
 TEXTS = 2500
 
@@ -69,7 +79,59 @@ def occurs_earlier(window: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.nd
     return out
 
 
-def _send(size: int, buckets: int):
+def _minimisers(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(window, minimiser, owner, at)``: every window's fingerprint and minimiser, the index of its text, and its first word there."""
+    words, first = word_hashes(texts, _CODES)
+    window = window_hashes(words, size)
+    if not len(window):
+        return window, window, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    owner = np.repeat(np.arange(len(texts)), np.diff(first))[: len(window)]
+    whole = np.arange(len(window)) + size <= first[1:][owner]
+    minimiser = sliding_min(window_hashes(words, SEED_WORDS), size - SEED_WORDS + 1)[whole]
+    return window[whole], minimiser, owner[whole], np.flatnonzero(whole) - first[owner[whole]]
+
+
+def _count_minimisers(size: int):
+    def run(batches):
+        for batch in batches:
+            _, minimiser, _, _ = _minimisers(batch["text"], size)
+            names, n = np.unique(minimiser, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n, pa.int64())], names=["minimiser", "n"])
+
+    return run
+
+
+class Dealing:
+    """How windows are dealt to buckets: by minimiser, and those of a common minimiser to several buckets in a row."""
+
+    def __init__(self, buckets: int, common: dict[int, int]):
+        self.buckets = buckets
+        self.names = np.array(sorted(common), np.uint64)
+        self.parts = np.array([common[m] for m in sorted(common)], np.uint64)
+
+    def bucket(self, minimiser: np.ndarray, window: np.ndarray) -> np.ndarray:
+        out = mix(minimiser) % np.uint64(self.buckets)
+        if len(self.names):
+            at = np.minimum(np.searchsorted(self.names, minimiser), len(self.names) - 1)
+            parts = np.where(self.names[at] == minimiser, self.parts[at], np.uint64(1))
+            out = (out + window % parts) % np.uint64(self.buckets)
+        return out.astype(np.int64)
+
+
+def deal(texts: DataFrame, size: int, least_buckets: int) -> Dealing:
+    """Plan the buckets for ``texts (doc_id, text)`` from the windows of some of them.
+
+    A minimiser is common if it has more windows than a bucket should hold on average; there are fewer of these than buckets."""
+    seen = texts.sample(LOOK, seed=1).select("text").mapInArrow(_count_minimisers(size), "minimiser long, n long").groupBy("minimiser").agg(F.sum("n").alias("n"))
+    seen = work_table(seen, "minimisers")
+    total = seen.agg(F.sum("n")).head()[0] or 0
+    buckets = max(least_buckets, int(total / LOOK / BUCKET_WINDOWS))
+    fair = max(COMMON, total / buckets)
+    common = {r.minimiser % (1 << 64): min(buckets, int(r.n // fair) + 1) for r in seen.where(F.col("n") > fair).collect()}
+    return Dealing(buckets, common)
+
+
+def _send(size: int, dealing: Dealing):
     """Texts to packed pieces: ``(bucket, pieces, windows)``. Pieces without windows are repeats
     already found among the task's own texts."""
 
@@ -77,22 +139,17 @@ def _send(size: int, buckets: int):
         for batch in batches:
             for begin in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(begin, TEXTS).sort_by("doc_id")
-                words, first = word_hashes(part["text"], _CODES)
-                window = window_hashes(words, size)
+                window, minimiser, owner, at = _minimisers(part["text"], size)
                 if not len(window):
                     continue
-                owner = np.repeat(np.arange(part.num_rows), np.diff(first))[: len(window)]
-                whole = np.arange(len(window)) + size <= first[1:][owner]
-                minimiser = sliding_min(window_hashes(words, SEED_WORDS), size - SEED_WORDS + 1)[whole]
-                window, owner = window[whole], owner[whole]
-                at = np.flatnonzero(whole) - first[owner]
                 doc = part["doc_id"].to_numpy()[owner]
                 again = occurs_earlier(window, doc, at)
 
                 known, _ = pieces(doc[again], at[again])
-                window, doc, at, minimiser = window[~again], doc[~again], at[~again], minimiser[~again]
-                sent, start = pieces(doc, at, minimiser)
-                bucket = (mix(minimiser[start]) % np.uint64(buckets)).astype(np.int64)
+                window, doc, at = window[~again], doc[~again], at[~again]
+                bucket = dealing.bucket(minimiser[~again], window)
+                sent, start = pieces(doc, at, bucket)
+                bucket = bucket[start]
                 order = np.argsort(bucket, kind="stable")
                 counts = sent["count"][order].astype(np.int64)
                 shift = start[order] - (np.cumsum(counts) - counts)
@@ -104,7 +161,7 @@ def _send(size: int, buckets: int):
                 rows = [(int(b), sent[i:j].tobytes(), window[k:l].tobytes())
                         for b, i, j, k, l in zip(names, cuts[:-1], cuts[1:], ends[:-1], ends[1:])]
                 if len(known):
-                    rows.append((int(known["doc"][0]) % buckets, known.tobytes(), b""))
+                    rows.append((int(known["doc"][0]) % dealing.buckets, known.tobytes(), b""))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
                     names=["bucket", "pieces", "windows"]) if rows else pa.RecordBatch.from_pylist(
@@ -190,9 +247,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
         raise ValueError(f"windows need at least {SEED_WORDS} words")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = texts.where("doc_id is not null")
     spans = (
-        texts.where("doc_id is not null")
-        .mapInArrow(_send(size, partitions * BUCKETS_PER_PARTITION), "bucket long, pieces binary, windows binary")
+        known.mapInArrow(_send(size, deal(known, size, partitions * BUCKETS_PER_PARTITION)), "bucket long, pieces binary, windows binary")
         .repartition(partitions, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_sort_buckets(size), "doc_id long, start int, stop int")

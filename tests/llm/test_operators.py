@@ -7,9 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import keep_good
+from prepkit.llm import repeated_passages
 from prepkit.llm.chat import chat_examples, conversation_digests
 from prepkit.llm.decontamination import best_match, budget, leaks, without_leaks
 from prepkit.llm.near_duplicates import distinct_documents, near_duplicates
@@ -153,7 +155,11 @@ def test_longest_url_rule_wins(spark):
     assert len(got) == 308 and all(got[100 + n].verdict == "allow" for n in range(300)) and (got[0].host, got[0].path) == ("www.example.net", "/en/1")
 
 
-def test_repeated_windows_match_a_plain_scan(spark):
+@pytest.mark.parametrize("common", [False, True])
+def test_repeated_windows_match_a_plain_scan(spark, monkeypatch, common):
+    if common:  # most minimisers count as common, so that their windows are dealt to several buckets
+        for name, value in {"LOOK": 1.0, "COMMON": 1, "BUCKET_WINDOWS": 8}.items():
+            monkeypatch.setattr(repeated_passages, name, value)
     base = texts(7, 12, 70)
     mixed = [f"{base[n]} {' '.join(base[n + 1].split()[10:45])} {base[n]}" for n in range(6)]
     rows = [r for r in odd_rows([*base, *mixed]) if r[0] is not None]
@@ -290,3 +296,16 @@ def test_a_line_on_few_of_a_large_host_s_documents_stays(spark):
     rows = [(n, "\n".join([heading] * (n % 100 == 0) + [menu] * (n % 5 > 0) + [t])) for n, t in enumerate(base)]
     found = {r.doc_id: r.n_boilerplate_words for r in quality_verdicts(documents(spark, rows)).collect()}
     assert all(n == 5 * (i % 5 > 0) for i, n in found.items())
+
+
+def test_windows_of_a_common_phrase_go_to_several_buckets(spark):
+    phrase = "see the terms of use"
+    rows = [(n, f"{a} {phrase} {b}") for n, (a, b) in enumerate(zip(texts(31, 400, 20), texts(32, 400, 20)))]
+    dealing = repeated_passages.Dealing(64, {})
+    window, minimiser, _, _ = repeated_passages._minimisers(pa.array([t for _, t in rows]), 20)
+    names, counts = np.unique(minimiser, return_counts=True)
+    most = int(names[counts.argmax()])
+    spread = repeated_passages.Dealing(64, {most: 16})
+    mine = minimiser == most
+    assert len(set(dealing.bucket(minimiser[mine], window[mine]))) == 1 and len(set(spread.bucket(minimiser[mine], window[mine]))) == 16
+    assert (dealing.bucket(minimiser[~mine], window[~mine]) == spread.bucket(minimiser[~mine], window[~mine])).all()
