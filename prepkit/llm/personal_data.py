@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers in their us
 number often comes again in a form that no pattern can accept by itself: "+1 (499) 555-6503" and
 later "499 555 6503" or "555-6503". So the number-like tokens of a text form a conditional random field. Each
 token has potentials from its own shape, one from its neighbour, and one from every token that
-ends in the same digits, however far away (a skip edge). Messages are passed until the beliefs settle; a token
+ends in the same digits, however far away (a skip edge). Addresses join the field where the part before
+their @ comes again by itself. Messages are passed until the beliefs settle; a token
 joins the entity of its twin if its belief says so. What patterns found stays as it is.
 
 The potentials are log-odds of counts over all documents, in tables whose size is bounded by the
@@ -40,6 +41,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"\+?\(?[0-9](?:[\x20().-]{0,2}[0-9])+")
+_NAME = re.compile(r"[A-Za-z0-9._%+-]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -130,16 +132,39 @@ def number_tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[in
     return out
 
 
+def address_tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, str, str, int]]:
+    """Tokens, like those of :func:`number_tokens`, for addresses that are named again without their domain, and for these names.
+
+    A plain word or number says too little, so a name has letters and something else. Upper and lower case are alike."""
+    found = [(a, b, text[a:b].partition("@")[0].lower()) for a, b, kind in spans if kind == 0]
+    names = {name for *_, name in found if not name.isalpha() and re.search("[a-z]", name)}
+    if not names:
+        return []
+    again = []
+    for m in _NAME.finditer(text):
+        name = m[0].rstrip(".").lower()
+        if name in names and text[m.end() : m.end() + 1] != "@" and text[max(0, m.start() - 1) : m.start()] != "@":
+            again.append((m.start(), m.start() + len(name), name, "name", 0))
+    repeated = {t[2] for t in again}
+    return again + [(a, b, name, "name", 1) for a, b, name in found if name in repeated]
+
+
+def field_tokens(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, str, str, int]]:
+    """All tokens of the random field, by place."""
+    return sorted(number_tokens(text, spans) + address_tokens(text, spans))
+
+
 def twins(tokens: list[tuple]) -> list[tuple[int, int]]:
     """Skip edges: each token with the previous ones that end in its last ten digits, or in whose
     digits it ends itself. Only the nearest one of each length is linked, and chains of such edges
-    connect all of a number's occurrences, so their count grows with the tokens."""
+    connect all of a number's occurrences, so their count grows with the tokens. Names have to be equal."""
     ends: dict[str, int] = {}  # the last token with this ending
     whole: dict[str, int] = {}  # the last token that is no longer than this
     edges = []
     for n, token in enumerate(tokens):
-        key = token[2][-10:]
-        own = endings(key)
+        number = token[2].isdigit()
+        key = token[2][-10:] if number else token[2]
+        own = endings(key) if number else [key]
         edges += [(k, n) for k in sorted({ends.get(key), *map(whole.get, own)} - {None})]
         ends.update(dict.fromkeys(own, n))
         whole[key] = n
@@ -152,7 +177,7 @@ def _count(batches):
     for batch in batches:
         for text in batch["text"]:
             text = text.as_py() or ""
-            tokens = number_tokens(text, pattern_spans(text))
+            tokens = field_tokens(text, pattern_spans(text))
             counts.update(("shape", t[3], 0, t[4]) for t in tokens)
             counts.update(("next", "", a[4], b[4]) for a, b in zip(tokens, tokens[1:]))
             counts.update(("twin", "", tokens[a][4], tokens[b][4]) for a, b in twins(tokens))
@@ -203,9 +228,9 @@ class Field:
 
     def more_spans(self, text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Tokens without a pattern's label that the field takes for a repeat of personal data."""
-        if not any(s[2] > 1 for s in spans):
+        if all(s[2] == 1 for s in spans):
             return []
-        tokens = number_tokens(text, spans)
+        tokens = field_tokens(text, spans)
         edges = twins(tokens)
         if not any(bool(tokens[a][4]) != bool(tokens[b][4]) for a, b in edges):
             return []

@@ -29,7 +29,7 @@ from prepkit.sources.tables import read_table
 
 # Words in the runs whose smallest fingerprint is a window's minimiser.
 SEED_WORDS = 5
-# Buckets per shuffle partition; a task sorts one bucket at a time.
+# Buckets per task, which sorts one at a time.
 BUCKETS_PER_PARTITION = 8
 # Most windows that a bucket should hold.
 BUCKET_WINDOWS = 1 << 21
@@ -248,9 +248,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known = texts.where("doc_id is not null")
+    dealing = deal(known, size, partitions * BUCKETS_PER_PARTITION)
     spans = (
-        known.mapInArrow(_send(size, deal(known, size, partitions * BUCKETS_PER_PARTITION)), "bucket long, pieces binary, windows binary")
-        .repartition(partitions, "bucket")
+        known.mapInArrow(_send(size, dealing), "bucket long, pieces binary, windows binary")
+        .repartition(dealing.buckets // BUCKETS_PER_PARTITION, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_sort_buckets(size), "doc_id long, start int, stop int")
         .groupBy("doc_id")
