@@ -143,13 +143,15 @@ def running_totals(
     ``cum_<c>`` sums ``c`` over the rows of the same group whose ``order_col`` comes at or
     before this row's (ascending, or descending when asked); ``total_<c>`` sums the whole
     group. ``order_col`` must be numeric, non-NULL and unique within a group (aggregate by it
-    first). ``buckets`` sets how many slices each group is cut into
+    first); NaN counts as the highest value, as in Spark's comparisons. ``buckets`` sets how many slices each group is cut into
     (default: one per ``SLICE_ROWS`` rows of the table, two at least). Pass
     ``materialized=True`` when ``df`` was just read from storage, so it is not written again.
     """
     group_cols = list(group_cols)
     value_cols = list(value_cols)
-    key = (-F.col(order_col) if descending else F.col(order_col)).cast("double")
+    key = F.col(order_col).cast("double")
+    if descending:
+        key = F.when(F.isnan(key), float("-inf")).otherwise(-key)
     base = df.withColumn("__key", key)
     if not materialized:
         base = work_table(base, "sorted-values")

@@ -101,3 +101,10 @@ def test_grouped_areas_agree_between_sliced_and_one_window_paths(spark):
     assert set(sliced) == set(whole) == {"big", "small", None}
     for g in whole:
         assert sliced[g] == pytest.approx(whole[g], rel=1e-12)
+
+
+def test_a_score_that_is_not_a_number_ranks_highest(spark):
+    nan = float("nan")
+    for first, area in ((1, 1.0), (0, 0.0)):
+        rows = spark.createDataFrame([(nan, first), (0.9, 1 - first), (0.1, 1 - first)], "p double, y int")
+        assert E.curve_areas(rows, "p", "y").head().auc_roc == area
