@@ -25,7 +25,7 @@ from prepkit.llm.words import text_bytes
 from prepkit.sources.tables import read_table
 
 # Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 # Texts encoded at a time.
 TEXTS = 500
 # Bytes from which a word is encoded by itself.
