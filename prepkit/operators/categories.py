@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.operators.joins import lookup_join
-from prepkit.operators.ordered import null_safe_join, numbered, small_table
+from prepkit.operators.ordered import null_safe_join, numbered, small_table, work_table
 
 
 def category_index(df: DataFrame, cols) -> DataFrame:
@@ -34,21 +34,19 @@ def category_index(df: DataFrame, cols) -> DataFrame:
 class LevelEncoder:
     """One-hot slots for categories with any number of levels, fitted on the rows given.
 
-    Levels are looked up in a join instead of a list that every task holds, and vectors are sparse. NULL is a level of its
+    Levels are looked up in a join instead of a list that every task holds. NULL is a level of its
     own; a level not seen when fitting has no slot and gives zeros. Levels are compared as text.
     """
 
     def __init__(self, rows: DataFrame, cols):
         self.cols = list(cols)
-        self.levels = category_index(self._as_text(rows), self.cols).select("column_name", "level", "level_index")
-        counts = {r.column_name: r["count"] for r in self.levels.groupBy("column_name").count().collect()}
-        # The slot after the last level is for those not seen, and the encoder drops it.
-        self.unseen = {c: float(counts.get(c, 0)) for c in self.cols}
-        most = rows.sparkSession.createDataFrame([tuple(max(1.0, self.unseen[c]) for c in self.cols)], [self._index(c) for c in self.cols])
-        self.encoder = OneHotEncoder(inputCols=most.columns, outputCols=self.vectors, dropLast=True).fit(most)
+        self.levels = work_table(category_index(self._as_text(rows), self.cols), "levels")
+        found = {r.column_name: r["count"] for r in self.levels.groupBy("column_name").count().collect()}
+        self.counts = {c: found.get(c, 0) for c in self.cols}
 
     @staticmethod
-    def _index(col: str) -> str:
+    def index_of(col: str) -> str:
+        """The column in which :meth:`index` puts the level indexes of ``col``."""
         return f"__index_{col}"
 
     @property
@@ -60,16 +58,25 @@ class LevelEncoder:
         # A mark before every text keeps NULL apart from whatever is stored.
         return df.select(*[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(c) for c in self.cols])
 
-    def encode(self, df: DataFrame) -> DataFrame:
-        """``df`` with a sparse vector for each category. Hot levels are spread over tasks."""
+    def index(self, df: DataFrame) -> DataFrame:
+        """``df`` with each category's level index, 0 for the most frequent; NULL for a level not seen. Hot levels are spread over tasks."""
         out = df
         for c in self.cols:
-            table = self.levels.where(F.col("column_name") == c).select(F.col("level").alias("__level"), F.col("level_index").alias("__found"))
+            table = self.levels.where(F.col("column_name") == c).select(F.col("level").alias("__level"), F.col("level_index").alias(self.index_of(c)))
             text = F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
-            out = lookup_join(out.withColumn("__level", text), table, ["__level"])
-            unseen = max(1.0, self.unseen[c])
-            out = out.withColumn(self._index(c), F.coalesce(F.col("__found").cast("double"), F.lit(unseen))).drop("__level", "__found")
-        return self.encoder.transform(out).drop(*map(self._index, self.cols))
+            out = lookup_join(out.withColumn("__level", text), table, ["__level"]).drop("__level")
+        return out
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """``df`` with a sparse vector for each category.
+
+        MLlib describes every slot of a vector in the schema, on the driver. For a column with very many levels, use :meth:`index`."""
+        # The slot after the last level is for those not seen, and the encoder drops it.
+        unseen = {self.index_of(c): float(max(1, n)) for c, n in self.counts.items()}
+        most = df.sparkSession.createDataFrame([tuple(unseen.values())], list(unseen))
+        encoder = OneHotEncoder(inputCols=most.columns, outputCols=self.vectors, dropLast=True).fit(most)
+        indexed = self.index(df).withColumns({i: F.coalesce(F.col(i).cast("double"), F.lit(x)) for i, x in unseen.items()})
+        return encoder.transform(indexed).drop(*unseen)
 
 
 def one_hot(df: DataFrame, col: str, index: DataFrame, out_col: str | None = None) -> DataFrame:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.functions.vectors import probability_of
 from prepkit.operators.categories import LevelEncoder
 from prepkit.operators.evaluate import curve_areas
+from prepkit.operators.level_model import LevelRegression
 from prepkit.operators.ordered import work_table
 from prepkit.plans.payments import with_euro_amounts
 from prepkit.session import run_folder
@@ -30,7 +28,7 @@ def predict_payment_failures(spark: SparkSession, data_dir: str, out_dir: str |
 
     A logistic regression learns from the payments before: payer, merchant, channel and currency as categories with all their
     levels, and the amount in euro. A missing category is a level of its own; a payer or merchant not seen before adds
-    nothing, and a missing amount counts as the mean. Writes the levels and the model, the scored payments, and their ROC and precision-recall areas."""
+    nothing, and a missing amount counts as the mean. Writes the levels with their weights, the rest of the model, the scored payments, and their ROC and precision-recall areas."""
     folder = run_folder(spark, "payment_failure_model", out_dir)
     payments = read_table(spark, data_dir, "payments").select("payment_id", "account_id", "merchant_id", "paid_at", "channel", "currency", "amount", "status")
     ended = payments.where(F.col("status").isin("settled", "failed", "reversed"))
@@ -43,13 +41,12 @@ def predict_payment_failures(spark: SparkSession, data_dir: str, out_dir: str |
     scaled = F.coalesce((F.col("amount_eur") - F.lit(amount["mean"])) / F.lit(amount["spread"] or 1.0), F.lit(0.0))
 
     encoder = LevelEncoder(past, CATEGORIES)
-    assembler = VectorAssembler(inputCols=["scaled_amount", *encoder.vectors], outputCol="features")
-    encoded = work_table(assembler.transform(encoder.encode(rows.withColumn("scaled_amount", scaled))).select("payment_id", "label", "past", "features"), "encoded-payments")
-    # Slots are used as they are: scaled by their deviation, rare levels would escape the penalty.
-    model = LogisticRegression(regParam=PENALTY, standardization=False).fit(encoded.where("past"))
-    write_table(encoder.levels, f"{folder}/levels")
-    write_table(spark.createDataFrame([(amount["mean"], amount["spread"])], "mean double, spread double"), f"{folder}/amount_scale")
-    model.write().overwrite().save(f"{folder}/model")
-    scored = write_table(model.transform(encoded.where("not past")).select("payment_id", "label", probability_of(F.col("probability")).alias("probability")), f"{folder}/scored")
+    encoded = work_table(encoder.index(rows.withColumn("scaled_amount", scaled)).select(
+        "payment_id", "label", "past", "scaled_amount", *map(encoder.index_of, CATEGORIES)), "encoded-payments")
+    model = LevelRegression(encoded.where("past"), "label", "scaled_amount", encoder, PENALTY)
+    write_table(encoder.levels.join(model.weights, ["column_name", "level_index"]), f"{folder}/levels")
+    write_table(spark.createDataFrame(
+        [(amount["mean"], amount["spread"], model.number_weight, model.intercept)], "mean double, spread double, amount_weight double, intercept double"), f"{folder}/model")
+    scored = write_table(model.score(encoded.where("not past")).select("payment_id", "label", "probability"), f"{folder}/scored")
     write_table(curve_areas(scored, "probability", "label"), f"{folder}/areas")
     return scored

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from prepkit.functions.vectors import vector_to_dense
-from prepkit.operators import ordered
+from prepkit.operators import level_model, ordered
 from prepkit.operators.categories import LevelEncoder, category_index
 from prepkit.operators.ordered import numbered
 from prepkit.plans import failures
@@ -66,3 +69,35 @@ def test_later_payments_influence_no_probability(spark, data_root, out_dir):
     expected = {r.payment_id for r in payments.where(later & F.col("status").isin("settled", "failed", "reversed")).select("payment_id").distinct().collect()}
     assert before.keys() == expected and after.keys() == {i for i in expected if i % 3}
     assert all(r.probability == pytest.approx(before[i].probability, abs=1e-6) and 0 < r.probability < 1 for i, r in after.items())
+
+
+def test_regression_on_levels_equals_one_held_whole(spark, monkeypatch):
+    # Small blocks: there are several, and the most frequent payers are too large for one.
+    monkeypatch.setattr(level_model, "BLOCK_ROWS", 200)
+    rng = random.Random(3)
+    rows = [(int(rng.random() < (0.7 if payer % 3 else 0.2)), rng.gauss(0, 1), payer, rng.choice(["a", "b", None]))
+            for payer in (int(rng.paretovariate(0.5)) % 300 for _ in range(1500))]
+    df = spark.createDataFrame(rows, "label int, x double, payer int, kind string")
+    encoder = LevelEncoder(df, ["kind", "payer"])
+    model = level_model.LevelRegression(encoder.index(df), "label", "x", encoder, 0.01)
+    found = model.score(encoder.index(df)).select("payer", "kind", "x", "probability").collect()
+
+    features = VectorAssembler(inputCols=["x", *encoder.vectors], outputCol="features").transform(encoder.encode(df))
+    whole = LogisticRegression(regParam=0.01, standardization=False, tol=1e-12, maxIter=500).fit(features)
+    expected = {(r.payer, r.kind, r.x): r.probability[1] for r in whole.transform(features).collect()}
+    assert len(found) == len(rows) and all(r.probability == pytest.approx(expected[r.payer, r.kind, r.x], abs=1e-5) for r in found)
+    assert model.weights.count() == sum(encoder.counts.values())
+    new = spark.createDataFrame([(0.0, -1, "new")], "x double, payer int, kind string")
+    assert model.score(encoder.index(new)).head().probability == pytest.approx(1 / (1 + math.exp(-model.intercept)))
+
+
+def test_the_schema_does_not_list_the_payers(spark, data_root, monkeypatch):
+    written = {}
+
+    def kept(df, label):
+        written[label] = df.schema.json()
+        return ordered.work_table(df, label)
+
+    monkeypatch.setattr(failures, "work_table", kept)
+    failures.predict_payment_failures(spark, f"{data_root}/sf0.001")
+    assert len(written["encoded-payments"]) < 2000
