@@ -21,7 +21,7 @@ from prepkit.operators.parallel import run_parallel
 
 
 # Rows per permutation bucket: each bucket is shuffled inside one task.
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 100_000
 
 
 def tree_importance(spark: SparkSession, model, features: PipelineModel, spec: FeatureSpec,
@@ -99,8 +99,8 @@ def permute_columns(df: DataFrame, cols, key: str, repeats: int = 3, seed: int =
                     buckets: int | None = None, keep=()) -> DataFrame:
     """Pair each row with the ``cols`` of another row, one shared permutation per repeat.
 
-    For repeat r, rows are hashed into ``buckets`` (by default one per million rows, so no
-    task shuffles more than about that many). Inside a bucket, rows are ranked twice by two
+    For repeat r, rows are hashed into ``buckets`` (by default one per ``ROWS_PER_BUCKET`` rows),
+    and there are at least as many tasks as buckets, so that what a task sorts doesn't grow with the table. Inside a bucket, rows are ranked twice by two
     independent hashes of the key, and the row at rank i under the first order takes the
     values of the row at rank i under the second. That is a bijection, so each row is a
     source exactly once; it is reproducible on any partitioning, and about one row per bucket
@@ -116,6 +116,12 @@ def permute_columns(df: DataFrame, cols, key: str, repeats: int = 3, seed: int =
     reps = reps.withColumn(
         "__bucket", F.floor(uniform_draw("permute-bucket", seed, F.col("rep"), F.col(key)) * buckets).cast("int")
     )
+    tasks = repeats * buckets
+
+    def dealt(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.repartition(tasks, *by) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
+
+    reps = dealt(reps, "rep", "__bucket")
     part = Window.partitionBy("rep", "__bucket")
     ranked = reps.select(
         "*",
@@ -124,7 +130,8 @@ def permute_columns(df: DataFrame, cols, key: str, repeats: int = 3, seed: int =
     )
     targets = ranked.select(key, "rep", "__bucket", F.col("__target").alias("__rank"), *[f"own_{c}" for c in keep])
     sources = ranked.select("rep", "__bucket", F.col("__source").alias("__rank"), *cols)
-    joined = targets.join(sources, ["rep", "__bucket", "__rank"])
+    place = ["rep", "__bucket", "__rank"]
+    joined = dealt(targets, *place).join(dealt(sources, *place), place)
     return joined.select(key, F.col("rep").cast("int").alias("rep"), *cols, *[f"own_{c}" for c in keep])
 
 

@@ -99,6 +99,14 @@ def test_permutation_is_a_bijection_per_repeat(spark):
     assert reps[0] != reps[1] != reps[2]
 
 
+def test_a_permutation_of_more_rows_has_more_tasks(spark):
+    df = spark.range(400).withColumn("x", F.col("id"))
+    assert I.permutation_buckets(1_000_000) == 10
+    out = I.permute_columns(df, ["x"], "id", repeats=3, buckets=10)
+    assert out.rdd.getNumPartitions() == 30
+    assert sorted((r.rep, r.x) for r in out.collect()) == [(rep, i) for rep in range(3) for i in range(400)]
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     rows = spark.range(0, 3000).select(
