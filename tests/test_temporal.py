@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from prepkit.operators import ordered
+from prepkit.operators import ordered, temporal
 from prepkit.operators.drift import stability_index
 from prepkit.operators.temporal import activity_as_known, join_in_force, totals_before
 from prepkit.plans.payments import with_euro_amounts
@@ -53,7 +53,25 @@ def test_totals_before_follow_time_then_turn(spark):
         assert (r.before_v or 0) == sum(before)
 
 
-def test_activity_counts_only_what_was_known(spark):
+def test_an_event_is_stored_once_and_gives_two_changes(spark, monkeypatch):
+    written = []
+
+    def kept(df, label):
+        written.append(ordered.work_table(df, label))
+        return written[-1]
+
+    monkeypatch.setattr(temporal, "work_table", kept)
+    noon = datetime(2025, 3, 1, 12)
+    events = spark.createDataFrame([(i, noon, i % 7) for i in range(100)], "k int, at timestamp, item int")
+    moments = spark.createDataFrame([(i, noon + timedelta(hours=1)) for i in range(100)], "k int, moment timestamp")
+    found = activity_as_known(moments, events, "k", "moment", "at", "at", 3, {"n": F.lit(1).cast("long")}, {"items": "item"})
+    assert all((r.n, r["items"]) == (1, 1) for r in found.collect())
+    assert sum(t.count() for t in written) == 100 + 100 + 2 * 100
+
+
+@pytest.mark.parametrize("key_rows", [1_000_000, 5])
+def test_activity_counts_only_what_was_known(spark, monkeypatch, key_rows):
+    monkeypatch.setattr(temporal, "KEY_ROWS", key_rows)
     rng = random.Random(7)
     noon = datetime(2025, 3, 1, 12)
     hours = lambda n: noon + timedelta(hours=n)
